@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scrutin.schemas import CANDIDATE_SCHEMA, COMMUNE_SCHEMA
+from scrutin.schemas import CANDIDATE_SCHEMA, COMMUNE_COLUMNS
 from scrutin.session import fresh_folder
 from scrutin.sinks.files import same_multiset, write_csv, write_json_lines
 from scrutin.sources.dimensions import (
@@ -55,4 +55,4 @@ def export_communes(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = usable_communes(communes_table(spark, data_dir), require_rows=True)
     path = f"{fresh_folder(spark, 'export-communes')}/communes"
     write_json_lines(usable, path)
-    return read_communes_json(spark, path).select(*COMMUNE_SCHEMA.fieldNames())
+    return read_communes_json(spark, path).select(*COMMUNE_COLUMNS)

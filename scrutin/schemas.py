@@ -89,6 +89,9 @@ COMMUNE_SCHEMA = T.StructType(
     ]
 )
 
+# Column order of the commune dimension once loaded.
+COMMUNE_COLUMNS = ["code", "nom", "codeDepartement", "codeRegion", "population"]
+
 COMMUNE_SOURCE_SCHEMA = T.StructType(
     COMMUNE_SCHEMA.fields
     + [

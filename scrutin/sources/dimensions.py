@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scrutin.schemas import (
     CANDIDATE_SCHEMA,
+    COMMUNE_COLUMNS,
     COMMUNE_SCHEMA,
     COMMUNE_SOURCE_SCHEMA,
     DEPARTMENT_SOURCE_SCHEMA,
@@ -83,7 +84,7 @@ def usable_communes(communes: DataFrame, require_rows: bool = False) -> DataFram
         & F.col("nom").isNotNull()
         & (F.col("nom") != "")
     ).select(*COMMUNE_SCHEMA.fieldNames())
-    out = one_row_per_key(kept, "code").select(*COMMUNE_SCHEMA.fieldNames())
+    out = one_row_per_key(kept, "code").select(*COMMUNE_COLUMNS)
     if require_rows and kept.isEmpty():
         raise ValueError("no commune has both a code and a name")
     return out
