@@ -42,15 +42,16 @@ _KNOWN = "_known_candidate"
 
 def parse_messages(records: DataFrame) -> DataFrame:
     """Add ``payload`` (UTF-8 text), ``fields`` (top-level names, NULL unless a
-    JSON object) and ``wire`` (the declared fields, typed) to each record."""
+    JSON object) and ``wire`` (the declared fields, typed) to each record.
+
+    ``wire`` is only meaningful where ``fields`` is set; it is left unguarded
+    so that Catalyst prunes the decoded schema to the fields a query uses.
+    """
     text = J.payload_text(F.col("value"))
     return (
         records.withColumn("payload", text)
         .withColumn("fields", J.object_fields(F.col("payload")))
-        .withColumn(
-            "wire",
-            F.when(F.col("fields").isNotNull(), F.from_json(F.col("payload"), WIRE_SCHEMA)),
-        )
+        .withColumn("wire", F.from_json(F.col("payload"), WIRE_SCHEMA))
     )
 
 
@@ -97,10 +98,18 @@ def classify_messages(records: DataFrame, known_ids: DataFrame) -> DataFrame:
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset): exact copies of a message once.
 
-    Use after projecting to the needed columns so the shuffle carries only
-    those; the key is near-unique, so partitions stay even under skew.
+    Rows that share a message key are byte-for-byte copies, so every column
+    derived from them is equal too and a plain ``distinct`` over the projected
+    columns keeps one per key. That is a hash aggregate with map-side
+    pre-aggregation (no sort, unlike ``dropDuplicates``, whose ``first``
+    buffers force a sort-based aggregate). Project to the needed columns
+    first so the shuffle carries only those; the key is near-unique, so
+    partitions stay even under skew.
     """
-    return df.dropDuplicates(MESSAGE_KEY)
+    missing = [k for k in MESSAGE_KEY if k not in df.columns]
+    if missing:
+        raise ValueError(f"message key columns missing: {missing}")
+    return df.distinct()
 
 
 def outcomes(classified: DataFrame) -> DataFrame:

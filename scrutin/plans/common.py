@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scrutin.operators import quality as Q
+from scrutin.schemas import MESSAGE_KEY
 from scrutin.session import bounded_broadcast, ensure_utc
 from scrutin.sources.dimensions import (
     candidate_ids,
@@ -34,6 +35,13 @@ def classified_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.classify_messages(vote_records(spark, data_dir), known_candidate_ids(spark, data_dir))
 
 
-def valid_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded valid votes, each message once (batch)."""
-    return Q.distinct_messages(Q.valid_events(classified_votes(spark, data_dir)))
+def valid_votes(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Decoded valid votes, each message once (batch).
+
+    Only ``columns`` (plus the message key) are decoded and shuffled by the
+    de-duplication; all event columns when omitted.
+    """
+    events = Q.valid_events(classified_votes(spark, data_dir))
+    if columns is not None:
+        events = events.select(*MESSAGE_KEY, *[c for c in columns if c not in MESSAGE_KEY])
+    return Q.distinct_messages(events)

@@ -209,25 +209,26 @@ def late_vote_windows(
 
 def votes_by_city_record_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute counts windowed on message arrival time (batch)."""
-    valid = valid_votes(spark, data_dir).select("city_code", "candidate_id", "timestamp")
+    valid = valid_votes(spark, data_dir, ["city_code", "candidate_id", "timestamp"])
     return C.votes_by_city_minute(valid, F.col("timestamp"))
 
 
 def enrich_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid votes completed with the commune and candidate fields they lack."""
-    valid = valid_votes(spark, data_dir).select(
-        "topic",
-        "partition",
-        "offset",
-        "fields",
-        "city_code",
-        "city_name",
-        "department_code",
-        "region_code",
-        "candidate_id",
-        "candidate_name",
-        "candidate_party",
-        "candidate_block",
+    valid = valid_votes(
+        spark,
+        data_dir,
+        [
+            "fields",
+            "city_code",
+            "city_name",
+            "department_code",
+            "region_code",
+            "candidate_id",
+            "candidate_name",
+            "candidate_party",
+            "candidate_block",
+        ],
     )
     enriched = enrich(valid, commune_dimension(spark, data_dir), candidate_dimension(spark, data_dir))
     return enriched_columns(enriched)

@@ -81,11 +81,10 @@ def decode_vote_events(spark: SparkSession, data_dir: str, trigger: dict | None
 def archive_votes_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive valid events as JSON Lines and read the archive back typed."""
     path = f"{fresh_folder(spark, 'archive')}/votes"
-    archive_events(valid_votes(spark, data_dir), path)
+    archive_events(valid_votes(spark, data_dir, VOTE_FIELDS), path)
     return read_event_archive(spark, path).select(*VOTE_FIELDS)
 
 
 def ingest_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of message time minus event time over valid votes."""
-    valid = valid_votes(spark, data_dir).select("timestamp", "event_time")
-    return lag_quantiles(valid)
+    return lag_quantiles(valid_votes(spark, data_dir, ["timestamp", "event_time"]))
