@@ -29,3 +29,8 @@ def share(n: Column, total: Column) -> Column:
 def intensity(s: Column) -> Column:
     """Map opacity growing with the leader's share: 0.35 .. 0.90."""
     return F.lit(0.35) + F.lit(0.55) * s
+
+
+def thousands(n: Column) -> Column:
+    """Integer with comma thousands separators, e.g. ``228,000``."""
+    return F.format_number(n, 0)

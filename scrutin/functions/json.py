@@ -79,3 +79,14 @@ def compact_json(*fields: tuple[str, Column]) -> Column:
     return F.to_json(
         F.struct(*[c.alias(name) for name, c in fields]), {"ignoreNullFields": "false"}
     )
+
+
+def with_field(text: Column, name: str, value: Column) -> Column:
+    """JSON object text with field ``name`` set to ``value`` (a string),
+    every other field kept with its JSON type; NULL unless ``text`` is an
+    object."""
+    fields = F.from_json(text, "map<string,variant>")
+    kept = F.map_filter(fields, lambda k, _: k != F.lit(name))
+    as_variant = F.call_function("variant_get", F.parse_json(F.to_json(F.array(value))), F.lit("$[0]"))
+    added = F.create_map(F.lit(name), as_variant)
+    return F.to_json(F.map_concat(kept, added))

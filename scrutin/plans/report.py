@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scrutin.functions.counts import thousands
+from scrutin.functions.labels import block_color, party_color
 from scrutin.functions.time import iso_utc, minute_label
 from scrutin.operators import report as R
 from scrutin.operators import serving as V
@@ -15,7 +17,7 @@ from scrutin.schemas import CITY_MINUTE_KEY, CITY_MINUTE_SCHEMA, DEPARTMENT_BLOC
 from scrutin.session import ensure_utc, fresh_folder
 from scrutin.sinks.keyed import KeyedTable
 from scrutin.sources.dimensions import departments_table, flatten_departments
-from scrutin.sources.records import stream_records
+from scrutin.sources.records import stream_table
 from scrutin.sources.serving import city_minute_counts, department_block_counts
 from scrutin.streaming.refresh import latest_snapshot, start_report_refresh
 
@@ -169,10 +171,19 @@ def dashboard_panels(
     ranking = R.candidate_ranking(city_minute, candidates)
     rows = V.row_counts({"city_minute_counts": city_minute, "department_block_counts": department_blocks})
     panels = [
-        _panel(total, "total_valid_votes", [F.lit(1)], F.lit("total"), F.lit("Total votes"), c("total_votes")),
+        _panel(
+            total, "total_valid_votes", [F.lit(1)], F.lit("total"), F.lit("Total votes"), c("total_votes"),
+            thousands(c("total_votes")),
+        ),
         _panel(top, "top_candidate", [F.lit(1)], c("candidate_id"), c("candidate_name"), c("votes")),
-        _panel(blocks, "votes_by_block", [F.desc("votes"), "block"], c("block"), c("label"), c("votes")),
-        _panel(parties, "votes_by_party", [F.desc("votes"), "party"], c("party"), c("party"), c("votes")),
+        _panel(
+            blocks, "votes_by_block", [F.desc("votes"), "block"], c("block"), c("label"), c("votes"),
+            block_color(c("block")),
+        ),
+        _panel(
+            parties, "votes_by_party", [F.desc("votes"), "party"], c("party"), c("party"), c("votes"),
+            party_color(c("party")),
+        ),
         _panel(minutes, "votes_per_minute", ["minute"], iso_utc(c("minute")), minute_label(c("minute")), c("votes")),
         _panel(
             summary, "department_summary", [F.desc("votes"), "department_code"],
@@ -218,10 +229,10 @@ def report_refresh_stream(spark: SparkSession, data_dir: str, every: str | None
     ensure_utc(spark)
     root = fresh_folder(spark, "report-refresh")
     table = KeyedTable(spark, f"{root}/report", REFRESH_SCHEMA, ["panel", "position"])
-    changes = stream_records(spark, data_dir, "city_minute_counts.parquet", schema=CITY_MINUTE_SCHEMA).select(
+    changes = stream_table(spark, data_dir, "city_minute_counts", CITY_MINUTE_SCHEMA).select(
         F.lit(1).alias("tick")
     ).unionByName(
-        stream_records(spark, data_dir, "department_block_counts.parquet", schema=DEPARTMENT_BLOCK_SCHEMA).select(
+        stream_table(spark, data_dir, "department_block_counts", DEPARTMENT_BLOCK_SCHEMA).select(
             F.lit(1).alias("tick")
         )
     )

@@ -70,7 +70,7 @@ def decode_vote_events(spark: SparkSession, data_dir: str, trigger: dict | None
     ensure_utc(spark)
     root = fresh_folder(spark, "decode")
     schema = T.StructType(MESSAGE_FIELDS + list(VOTE_SCHEMA.fields))
-    table = KeyedTable(spark, f"{root}/events", schema, MESSAGE_KEY)
+    table = KeyedTable(spark, f"{root}/events", schema, MESSAGE_KEY, identical_versions=True)
     parsed = Q.parse_messages(stream_table(spark, data_dir, "vote_records"))
     decoded = parsed.where(F.col("fields").isNotNull()).select(*MESSAGE_KEY, *Q.event_columns())
     writer = decoded.writeStream.foreachBatch(table.write_batch).option("checkpointLocation", f"{root}/checkpoint")

@@ -39,7 +39,10 @@ class KeyedTable:
     """A serving table keyed by ``keys`` holding the latest ``values``.
 
     ``order`` names the columns that rank versions; they are stored with
-    each row. ``batch_id`` is always available as an order column.
+    each row. ``batch_id`` is always available as an order column. With
+    ``identical_versions`` every version of a key is known to hold the same
+    values (outputs keyed by message, where a replay re-derives the same
+    row), and reads use a hash ``distinct`` instead of ranking versions.
     """
 
     def __init__(
@@ -50,12 +53,14 @@ class KeyedTable:
         keys: list[str],
         order: list[str] | None = None,
         order_schema: T.StructType | None = None,
+        identical_versions: bool = False,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = keys
         self.order = order or ["batch_id"]
+        self.identical_versions = identical_versions
         extra = [f for f in (order_schema.fields if order_schema else []) if f.name != "batch_id"]
         self._stored = T.StructType(list(schema.fields) + extra)
 
@@ -104,6 +109,8 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """Current state: one row per key, the latest version."""
+        if self.identical_versions:
+            return self.versions().select(*self.columns).distinct()
         return latest_per_key(self.versions(), self.keys, self.order).select(*self.columns)
 
     def compact(self) -> int | None:

@@ -40,9 +40,20 @@ def stream_records(
     return reader.parquet(folder)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Streaming read of one named table of a data folder (``<name>.parquet``)."""
-    return stream_records(spark, data_dir.rstrip("/"), file_glob=f"{name}.parquet")
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema=RECORD_SCHEMA) -> DataFrame:
+    """Streaming read of one named table of a data folder: ``<name>.parquet``
+    as a single file, or as a folder of part files that keeps growing."""
+    path = table_path(data_dir, name)
+    if _is_folder(spark, path):
+        return stream_records(spark, path, schema=schema)
+    return stream_records(spark, data_dir.rstrip("/"), file_glob=f"{name}.parquet", schema=schema)
 
 
 def kafka_records(

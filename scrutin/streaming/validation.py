@@ -48,7 +48,7 @@ class ValidationTables:
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> "ValidationTables":
         def table(name, schema):
-            return KeyedTable(spark, f"{root}/{name}", schema, MESSAGE_KEY)
+            return KeyedTable(spark, f"{root}/{name}", schema, MESSAGE_KEY, identical_versions=True)
 
         return cls(
             outcomes=table("outcomes", OUTCOME_SCHEMA),
