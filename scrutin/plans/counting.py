@@ -256,12 +256,20 @@ def publish_count_changelog(spark: SparkSession, data_dir: str, trigger: dict |
         "department": (_department_counts(run), K.department_records),
         "city_minute": (_minute_counts(run), K.city_minute_records),
     }
-    tables = []
+    tables, queries = [], []
     for name, (counts, encode) in topics.items():
         table = run.table(f"changelog/{name}", RECORD_TEXT_SCHEMA, ["topic", "key"])
-        S.start_update_query(counts.transform(encode), table, run.checkpoint(name), trigger).awaitTermination()
-        tables.append(table.read())
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t)
+        queries.append(S.start_update_query(counts.transform(encode), table, run.checkpoint(name), trigger))
+        tables.append(table)
+    try:
+        for q in queries:  # the four aggregations run side by side on the cluster
+            q.awaitTermination()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+    reads = [t.read() for t in tables]
+    out = reads[0]
+    for r in reads[1:]:
+        out = out.unionByName(r)
     return out

@@ -135,3 +135,33 @@ def test_late_votes_are_dropped_after_the_bound(spark, scratch):
     got = {r.window_start: r.votes_in_minute for r in table.read().collect()}
     base = 1773568800000
     assert got == {base: 2, base + 9 * 60000: 1, base + 10 * 60000: 1, base + 11 * 60000: 1}
+
+
+def test_count_streams_survive_restart_replay_and_copies(spark, odd_dir, scratch):
+    from streams import hide, land_in_files, reveal
+
+    from scrutin.plans.counting import CANDIDATE_COUNT_SCHEMA
+
+    landing = os.path.join(scratch, "landing")
+    files = land_in_files(odd_dir, "vote_records", landing, parts=3, copies_from_previous=40)
+    held = hide(files[1:], os.path.join(scratch, "held"))
+    ids = spark.read.parquet(f"{odd_dir}/candidates.parquet").select("candidate_id").where("candidate_id is not null").distinct()
+    table = KeyedTable(spark, os.path.join(scratch, "t"), CANDIDATE_COUNT_SCHEMA, ["candidate_id"])
+    ckpt = os.path.join(scratch, "ckpt")
+
+    def run():
+        valid = S.valid_vote_stream(stream_records(spark, landing, max_files_per_trigger=1), ids)
+        S.start_update_query(C.votes_by_candidate(valid), table, ckpt).awaitTermination()
+
+    run()
+    reveal(held)
+    run()
+    commits = os.path.join(ckpt, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
+    run()
+    want = {}
+    for _, o, _ in B.valid_votes(B.load(odd_dir, "vote_records"), B.load(odd_dir, "candidates")):
+        want[o["candidate_id"]] = want.get(o["candidate_id"], 0) + 1
+    assert {r.candidate_id: r.total_votes for r in table.read().collect()} == want
