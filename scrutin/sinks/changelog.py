@@ -74,6 +74,15 @@ def city_minute_records(counts: DataFrame) -> DataFrame:
     )
 
 
+def event_records(events: DataFrame, key: str = "city_code", unknown: str = "UNKNOWN") -> DataFrame:
+    """Events as keyed JSON records: the key is the ``key`` column, or
+    ``unknown`` when it is NULL or empty; the value holds every column,
+    nulls included."""
+    k = F.coalesce(F.nullif(F.col(key), F.lit("")), F.lit(unknown))
+    value = F.to_json(F.struct(*[F.col(c) for c in events.columns]), {"ignoreNullFields": "false"})
+    return events.select(k.alias("key"), value.alias("value"))
+
+
 def to_kafka_rows(records: DataFrame) -> DataFrame:
     """Binary key/value columns (plus ``topic``) as Spark's Kafka sink expects."""
     return records.select(

@@ -72,6 +72,19 @@ def read_communes_json(spark: SparkSession, path: str, multi_line: bool = False)
     return spark.read.schema(COMMUNE_SCHEMA).option("multiLine", multi_line).json(path)
 
 
+def read_communes_file(
+    spark: SparkSession, path: str, fallback: str | None = None, multi_line: bool = True
+) -> DataFrame:
+    """Commune JSON from ``path`` when it exists, else from ``fallback`` (for
+    example a small sample shipped with the code)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    exists = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    if not exists and fallback is None:
+        raise FileNotFoundError(path)
+    return read_communes_json(spark, path if exists else fallback, multi_line)
+
+
 def usable_communes(communes: DataFrame, require_rows: bool = False) -> DataFrame:
     """Communes with a non-empty code and name, one row per code, centre dropped.
 

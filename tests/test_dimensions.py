@@ -65,3 +65,27 @@ def test_bounded_broadcast_falls_back_above_the_bound(spark):
 
     assert hinted(spark.range(1000).join(bounded_broadcast(spark.range(5), 10), "id"))
     assert not hinted(spark.range(1000).join(bounded_broadcast(spark.range(50), 10), "id"))
+
+
+def test_commune_reader_falls_back_to_sample(spark, scratch):
+    from scrutin.sources.dimensions import read_communes_file
+
+    sample = f"{scratch}/sample.json"
+    with open(sample, "w", encoding="utf-8") as f:
+        f.write('[{"nom": "Ambérieu-en-Bugey", "code": "01004", "codeDepartement": "01", "codeRegion": "84", "population": 14514}]')
+    rows = read_communes_file(spark, f"{scratch}/missing.json", fallback=sample).collect()
+    assert [(r.code, r.nom) for r in rows] == [("01004", "Ambérieu-en-Bugey")]
+    with pytest.raises(FileNotFoundError):
+        read_communes_file(spark, f"{scratch}/missing.json")
+
+
+def test_event_records_keyed_by_commune(spark):
+    from scrutin.sinks.changelog import event_records
+
+    df = spark.createDataFrame([("01004", "a"), ("", "b"), (None, None)], "city_code string, vote_id string")
+    got = [tuple(r) for r in event_records(df).collect()]
+    assert got == [
+        ("01004", '{"city_code":"01004","vote_id":"a"}'),
+        ("UNKNOWN", '{"city_code":"","vote_id":"b"}'),
+        ("UNKNOWN", '{"city_code":null,"vote_id":null}'),
+    ]
