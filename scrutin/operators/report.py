@@ -37,9 +37,34 @@ def commune_totals(city_minute: DataFrame) -> DataFrame:
     return city_minute.groupBy("city_code").agg(_votes().alias("votes"))
 
 
+# ``grouping_id`` of each grouping set of ``serving_rollup`` (a set bit marks
+# a rolled-up column, in the order candidate_id, city_code, minute_bucket).
+BY_CANDIDATE, BY_COMMUNE, BY_MINUTE_BUCKET, OVERALL = 3, 5, 6, 7
+
+
+def serving_rollup(city_minute: DataFrame) -> DataFrame:
+    """Vote sums and row counts per candidate, per commune, per minute bucket
+    and overall, in one scan and one shuffle (``GROUPING SETS``). ``grain``
+    tells the sets apart. Every report panel can start from this frame, and
+    Spark reuses the single exchange wherever the frame appears in a plan."""
+    return city_minute.groupingSets(
+        [["candidate_id"], ["city_code"], ["minute_bucket"], []], "candidate_id", "city_code", "minute_bucket"
+    ).agg(_votes().alias("votes"), F.count(F.lit(1)).alias("rows"), F.grouping_id().alias("grain"))
+
+
+def rollup_grain(rollup: DataFrame, grain: int, key: str | None = None) -> DataFrame:
+    """The rows of one grouping set: ``key`` and ``votes``."""
+    rows = rollup.where(F.col("grain") == grain)
+    return rows.select(key, "votes") if key else rows.select("votes", "rows")
+
+
 def votes_by_block(city_minute: DataFrame, candidates: DataFrame) -> DataFrame:
     """Votes per political block with display labels, largest first."""
-    per_candidate = add_candidate_columns(candidate_totals(city_minute), candidates)
+    return blocks_from_totals(candidate_totals(city_minute), candidates)
+
+
+def blocks_from_totals(per_candidate: DataFrame, candidates: DataFrame) -> DataFrame:
+    per_candidate = add_candidate_columns(per_candidate, candidates)
     return (
         per_candidate.withColumn("block", normalize_block(F.col("block")))
         .groupBy("block")
@@ -51,7 +76,11 @@ def votes_by_block(city_minute: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def votes_by_party(city_minute: DataFrame, candidates: DataFrame) -> DataFrame:
     """Votes per party (an unknown candidate is its own party), largest first."""
-    per_candidate = add_candidate_columns(candidate_totals(city_minute), candidates)
+    return parties_from_totals(candidate_totals(city_minute), candidates)
+
+
+def parties_from_totals(per_candidate: DataFrame, candidates: DataFrame) -> DataFrame:
+    per_candidate = add_candidate_columns(per_candidate, candidates)
     return (
         per_candidate.groupBy("party")
         .agg(F.sum("votes").cast("long").alias("votes"))
@@ -62,11 +91,18 @@ def votes_by_party(city_minute: DataFrame, candidates: DataFrame) -> DataFrame:
 def votes_per_minute(city_minute: DataFrame) -> DataFrame:
     """Votes per minute instant; epoch-ms and ISO spellings of one minute merge,
     unparsable buckets are left out, gaps are not filled."""
+    per_bucket = city_minute.groupBy("minute_bucket").agg(_votes().alias("votes"))
+    return minutes_from_buckets(per_bucket)
+
+
+def minutes_from_buckets(per_bucket: DataFrame) -> DataFrame:
+    """Merge per-bucket sums into per-instant sums (buckets are few: one per
+    minute and spelling, so parsing after the aggregation is cheap)."""
     return (
-        city_minute.select(parse_bucket(F.col("minute_bucket")).alias("minute"), "votes_count")
+        per_bucket.select(parse_bucket(F.col("minute_bucket")).alias("minute"), "votes")
         .where(F.col("minute").isNotNull())
         .groupBy("minute")
-        .agg(_votes().alias("votes"))
+        .agg(F.sum("votes").cast("long").alias("votes"))
         .orderBy("minute")
     )
 
@@ -74,7 +110,11 @@ def votes_per_minute(city_minute: DataFrame) -> DataFrame:
 def top_candidate(city_minute: DataFrame, candidates: DataFrame) -> DataFrame:
     """The candidate with the most votes (ties: smallest id) as one row; an
     empty table gives (NULL, 'N/A', 0)."""
-    best = candidate_totals(city_minute).agg(
+    return top_candidate_from_totals(candidate_totals(city_minute), candidates)
+
+
+def top_candidate_from_totals(per_candidate: DataFrame, candidates: DataFrame) -> DataFrame:
+    best = per_candidate.agg(
         F.min_by(F.col("candidate_id"), F.struct(-F.col("votes"), F.col("candidate_id"))).alias(
             "candidate_id"
         ),
@@ -90,8 +130,12 @@ def top_candidate(city_minute: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def candidate_ranking(city_minute: DataFrame, candidates: DataFrame) -> DataFrame:
     """Every candidate present in the table by descending votes."""
+    return ranking_from_totals(candidate_totals(city_minute), candidates)
+
+
+def ranking_from_totals(per_candidate: DataFrame, candidates: DataFrame) -> DataFrame:
     return (
-        add_candidate_columns(candidate_totals(city_minute), candidates)
+        add_candidate_columns(per_candidate, candidates)
         .select("candidate_id", "candidate_name", "votes")
         .orderBy(F.desc("votes"), F.asc("candidate_id"))
     )
@@ -99,7 +143,11 @@ def candidate_ranking(city_minute: DataFrame, candidates: DataFrame) -> DataFram
 
 def top_communes(city_minute: DataFrame, communes: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` communes with the most votes, named after the cut-off."""
-    top = commune_totals(city_minute).orderBy(F.desc("votes"), F.asc("city_code")).limit(k)
+    return top_communes_from_totals(commune_totals(city_minute), communes, k)
+
+
+def top_communes_from_totals(per_commune: DataFrame, communes: DataFrame, k: int = 10) -> DataFrame:
+    top = per_commune.orderBy(F.desc("votes"), F.asc("city_code")).limit(k)
     return (
         add_commune_names(top, communes)
         .select("city_code", "commune_name", "votes")

@@ -159,17 +159,31 @@ def dashboard_panels(
 ) -> DataFrame:
     """Every panel of the election-night report as one long-form frame."""
     c = F.col
-    total = R.total_valid_votes(city_minute)
-    top = R.top_candidate(city_minute, candidates)
-    blocks = R.votes_by_block(city_minute, candidates)
-    parties = R.votes_by_party(city_minute, candidates)
-    minutes = R.votes_per_minute(city_minute)
+    rollup = R.serving_rollup(city_minute)
+    per_candidate = R.rollup_grain(rollup, R.BY_CANDIDATE, "candidate_id")
+    per_commune = R.rollup_grain(rollup, R.BY_COMMUNE, "city_code")
+    overall = R.rollup_grain(rollup, R.OVERALL).agg(
+        F.coalesce(F.sum("votes"), F.lit(0)).cast("long").alias("total_votes"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("city_rows"),
+    )
+    total = overall.select("total_votes")
+    top = R.top_candidate_from_totals(per_candidate, candidates)
+    blocks = R.blocks_from_totals(per_candidate, candidates)
+    parties = R.parties_from_totals(per_candidate, candidates)
+    minutes = R.minutes_from_buckets(R.rollup_grain(rollup, R.BY_MINUTE_BUCKET, "minute_bucket"))
     summary = R.department_summary(department_blocks)
     layer = R.department_map_layer(shapes, department_blocks)
-    fallback = R.map_fallback_communes(city_minute, department_blocks, communes)
-    communes_top = R.top_communes(city_minute, communes)
-    ranking = R.candidate_ranking(city_minute, candidates)
-    rows = V.row_counts({"city_minute_counts": city_minute, "department_block_counts": department_blocks})
+    communes_top = R.top_communes_from_totals(per_commune, communes)
+    fallback = (
+        R.top_communes_from_totals(per_commune, communes, 15)
+        if department_blocks.isEmpty()
+        else R.top_communes_from_totals(per_commune, communes, 15).limit(0)
+    )
+    ranking = R.ranking_from_totals(per_candidate, candidates)
+    dept_rows = department_blocks.agg(F.count(F.lit(1)).alias("row_count"))
+    rows = overall.select(F.lit("city_minute_counts").alias("table_name"), F.col("city_rows").alias("row_count")).unionByName(
+        dept_rows.select(F.lit("department_block_counts").alias("table_name"), "row_count")
+    )
     panels = [
         _panel(
             total, "total_valid_votes", [F.lit(1)], F.lit("total"), F.lit("Total votes"), c("total_votes"),

@@ -64,11 +64,24 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+_CHECKED = "_scrutin_broadcast_checked"
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows. Above the bound the frame
-    is returned unchanged and Catalyst plans a shuffled join instead.
+    is returned unchanged and Catalyst plans a shuffled join instead. The
+    outcome is remembered on the frame, so a dimension used by several
+    lookups of one report is checked once.
     """
+    memo = getattr(df, _CHECKED, None)
+    if memo is not None:
+        rows, bound, source = memo  # rows is exact when rows <= bound
+        if rows <= bound or max_rows <= bound:
+            return F.broadcast(source) if rows <= max_rows else source
     n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    out = F.broadcast(df) if n <= max_rows else df
+    for frame in (df, out):
+        setattr(frame, _CHECKED, (n, max_rows, df))
+    return out

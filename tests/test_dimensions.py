@@ -89,3 +89,10 @@ def test_event_records_keyed_by_commune(spark):
         ("UNKNOWN", '{"city_code":"","vote_id":"b"}'),
         ("UNKNOWN", '{"city_code":null,"vote_id":null}'),
     ]
+
+
+def test_bounded_broadcast_memo_respects_a_tighter_bound(spark):
+    df = spark.range(50)
+    assert bounded_broadcast(df, 100) is not df
+    plan = spark.range(1000).join(bounded_broadcast(df, 10), "id")
+    assert "broadcast" not in plan._jdf.queryExecution().logical().toString().lower()
