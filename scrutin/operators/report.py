@@ -260,3 +260,30 @@ def commune_turnout(city_minute: DataFrame, communes: DataFrame) -> DataFrame:
             (null_as_zero(F.col("votes")).cast("double") / F.col("population")).alias("turnout"),
         )
     )
+
+
+def department_turnout(city_minute: DataFrame, communes: DataFrame) -> DataFrame:
+    """Valid votes per department over the population of its communes.
+
+    Votes reach a department through the commune that cast them, so communes
+    are joined after aggregating votes per commune; communes without a
+    department or population stay out of both sums.
+    """
+    located = communes.where(F.col("codeDepartement").isNotNull() & (F.col("population") > 0)).select(
+        F.col("code").alias("city_code"), F.col("codeDepartement").alias("department_code"), "population"
+    )
+    per_commune = commune_totals(city_minute)
+    return (
+        located.join(per_commune, "city_code", "left")
+        .groupBy("department_code")
+        .agg(
+            F.sum(null_as_zero(F.col("votes"))).cast("long").alias("votes"),
+            F.sum("population").cast("long").alias("population"),
+        )
+        .select(
+            "department_code",
+            "votes",
+            "population",
+            (F.col("votes").cast("double") / F.col("population")).alias("turnout"),
+        )
+    )

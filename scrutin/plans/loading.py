@@ -29,3 +29,25 @@ def load_city_minute_serving(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_department_block_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Department-block serving table after loading the department changelog."""
     return run_serving_load(spark, data_dir).department_block.read()
+
+
+def compact_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the changelog, then fold each serving table's version log into a
+    key-clustered snapshot; report stored versions before and rows after.
+
+    Compaction bounds what every later read scans while loading runs all
+    day; the served state must be the same before and after.
+    """
+    tables = run_serving_load(spark, data_dir)
+    parts = []
+    for name, table in (
+        ("votes_by_city_minute", tables.city_minute),
+        ("votes_by_candidate_city", tables.candidate_city),
+        ("votes_by_department_block", tables.department_block),
+    ):
+        before = table.versions().count()
+        table.compact()
+        parts.append((name, before, table.versions().count(), table.read().count()))
+    return spark.createDataFrame(
+        parts, "table_name string, versions_before long, versions_after long, rows long"
+    )

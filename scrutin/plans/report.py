@@ -104,6 +104,11 @@ def commune_turnout(spark, data_dir):
     return R.commune_turnout(_cm(spark, data_dir), commune_dimension(spark, data_dir))
 
 
+def department_turnout(spark, data_dir):
+    """Valid votes per department over the population of its communes."""
+    return R.department_turnout(_cm(spark, data_dir), commune_dimension(spark, data_dir))
+
+
 def city_history(spark, data_dir, city: str | None = None, n: int = 100):
     return V.city_history(_cm(spark, data_dir), city, n)
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from scrutin.operators import quality as Q
 from scrutin.operators.lag import lag_quantiles
-from scrutin.plans.common import known_candidate_ids, valid_votes
+from scrutin.plans.common import classified_votes, known_candidate_ids, valid_votes
 from scrutin.schemas import MESSAGE_KEY, VOTE_FIELDS, VOTE_SCHEMA
 from scrutin.session import ensure_utc, fresh_folder
 from scrutin.sinks.files import archive_events, read_event_archive
@@ -20,18 +20,41 @@ from scrutin.streaming.validation import MESSAGE_FIELDS, ValidationTables, start
 
 def run_validation(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> ValidationTables:
     """Run the validation stream over ``vote_records`` and return its outputs."""
+    tables, _ = _run_validation(spark, data_dir, trigger)
+    return tables
+
+
+def _run_validation(spark, data_dir, trigger=None):
     ensure_utc(spark)
     root = fresh_folder(spark, "validation")
     tables = ValidationTables.at(spark, f"{root}/out")
-    query = start_validation(
-        stream_table(spark, data_dir, "vote_records"),
-        known_candidate_ids(spark, data_dir),
-        tables,
-        f"{root}/checkpoint",
-        trigger,
-    )
+    records = stream_table(spark, data_dir, "vote_records")
+    query = start_validation(records, known_candidate_ids(spark, data_dir), tables, f"{root}/checkpoint", trigger)
     query.awaitTermination()
-    return tables
+    return tables, query
+
+
+def validation_stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-micro-batch counters observed by the running validation job
+    (messages, valid, rejected, quarantined), as its monitoring feed.
+
+    The counters are Spark's observed metrics: each is aggregated on the
+    executors and only one small row per batch reaches the driver.
+    """
+    _, query = _run_validation(spark, data_dir)
+    rows = [
+        (p["batchId"], p["numInputRows"], *[int(p["observedMetrics"]["validation"][k]) for k in _COUNTERS])
+        for p in query.recentProgress
+        if "validation" in (p.get("observedMetrics") or {})
+    ]
+    return spark.createDataFrame(rows, METRICS_SCHEMA)
+
+
+_COUNTERS = ["messages", "valid", "rejected", "quarantined"]
+METRICS_SCHEMA = T.StructType(
+    [T.StructField("batch_id", T.LongType()), T.StructField("input_rows", T.LongType())]
+    + [T.StructField(k, T.LongType()) for k in _COUNTERS]
+)
 
 
 def validate_vote_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,14 +77,20 @@ def quarantine_malformed_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_validation(spark, data_dir).quarantined.read()
 
 
+def message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of every distinct message, classified by the same operator as
+    the validation stream but over a batch read of the whole table."""
+    return Q.distinct_messages(Q.outcomes(classified_votes(spark, data_dir)))
+
+
 def validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, valid, rejected and quarantined message counts."""
-    return Q.validation_counts(run_validation(spark, data_dir).outcomes.read())
+    return Q.validation_counts(message_outcomes(spark, data_dir))
 
 
 def rejection_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected votes and rejection rate among validated (non-quarantined) votes."""
-    return Q.rejection_kpis(Q.validation_counts(run_validation(spark, data_dir).outcomes.read()))
+    return Q.rejection_kpis(Q.validation_counts(message_outcomes(spark, data_dir)))
 
 
 def decode_vote_events(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:

@@ -109,3 +109,12 @@ def test_stream_restart_replay_and_compaction(spark, sf_small, scratch):
     tables.city_minute.compact()
     got = {(r.city_code, r.minute_bucket, r.candidate_id): r.votes_count for r in tables.city_minute.read().collect()}
     assert got == city
+
+
+def test_compaction_report_keeps_state(spark, odd_dir):
+    rows = {r.table_name: r for r in loading.compact_serving_tables(spark, odd_dir).collect()}
+    city, dept = B.load_changelog(B.load(odd_dir, "count_changelog"))
+    assert rows["votes_by_city_minute"].rows == len(city) == rows["votes_by_candidate_city"].rows
+    assert rows["votes_by_department_block"].rows == len(dept)
+    for r in rows.values():
+        assert r.versions_after == r.rows <= r.versions_before

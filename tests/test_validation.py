@@ -204,3 +204,21 @@ def test_lag_quantiles_within_rank_error(spark, odd_dir):
         target = math.ceil(q * n)
         lo, hi = max(1, math.floor(target - 0.001 * n)), min(n, math.ceil(target + 0.001 * n))
         assert round(v, 6) in lags[lo - 1 : hi], q
+
+
+def test_batch_counters_match_bruteforce(spark, odd_dir):
+    recs, cands = B.load(odd_dir, "vote_records"), B.load(odd_dir, "candidates")
+    want = B.validation_counts(recs, cands)
+    assert validation.validation_counts(spark, odd_dir).first().asDict() == want
+    kpi = validation.rejection_kpis(spark, odd_dir).first()
+    assert (kpi.valid_votes, kpi.rejected_votes) == (want["valid"], want["rejected"])
+    assert kpi.rejection_rate == pytest.approx(want["rejected"] / (want["valid"] + want["rejected"]))
+
+
+def test_stream_metrics_add_up(spark, sf_small):
+    rows = validation.validation_stream_metrics(spark, sf_small).collect()
+    assert rows
+    for r in rows:
+        assert r.messages == r.valid + r.rejected + r.quarantined == r.input_rows
+    total = sum(r.messages for r in rows)
+    assert total == spark.read.parquet(f"{sf_small}/vote_records.parquet").count()
