@@ -7,7 +7,7 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import datetime, timezone
 
 import pyarrow.parquet as pq

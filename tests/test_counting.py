@@ -6,7 +6,6 @@ import os
 
 import bruteforce as B
 from scrutin.operators import counts as C
-from scrutin.operators import quality as Q
 from scrutin.plans import counting
 from scrutin.schemas import RECORD_SCHEMA
 from scrutin.sinks import changelog as K

@@ -4,7 +4,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 import bruteforce as B
 from streams import hide, land_in_files, reveal
