@@ -221,3 +221,44 @@ def test_stream_metrics_add_up(spark, sf_small):
         assert r.messages == r.valid + r.rejected + r.quarantined == r.input_rows
     total = sum(r.messages for r in rows)
     assert total == spark.read.parquet(f"{sf_small}/vote_records.parquet").count()
+
+
+def _expected_event(obj):
+    return tuple(
+        (obj.get(f) if isinstance(obj.get(f), bool) else None) if f == "signature_ok" else B.as_text(obj.get(f))
+        for f in B.VOTE_FIELDS
+    )
+
+
+def test_feeds_match_bruteforce_row_for_row(spark, odd_dir):
+    recs, cands = B.load(odd_dir, "vote_records"), B.load(odd_dir, "candidates")
+    ids = B.known_ids(cands)
+    msgs = B.messages(recs)
+    tables = validation.run_validation(spark, odd_dir)
+
+    want_valid, want_rejected, want_quarantined = {}, {}, {}
+    reject_fields = ["vote_id", "election_id", "event_time", "city_code", "polling_station_id", "candidate_id",
+                     "channel", "signature_ok", "voter_hash", "ingestion_ts"]
+    for k, r in msgs.items():
+        obj = B.decode(r["value"])
+        outcome, reason = B.classify(obj, ids)
+        if outcome == "quarantined":
+            want_quarantined[k] = (r["key"], r["value"])
+        elif outcome == "valid":
+            city = obj.get("city_code")
+            key = city if isinstance(city, str) and city != "" else "UNKNOWN"
+            want_valid[k] = (key, r["value"].decode("utf-8"))
+        else:
+            event = dict(zip(B.VOTE_FIELDS, _expected_event(obj)))
+            want_rejected[k] = tuple(event[f] for f in reject_fields) + (reason,)
+
+    got_valid = {(r.topic, r.partition, r.offset): (r.key, r.value) for r in tables.valid.read().collect()}
+    assert got_valid == want_valid
+    got_rejected = {(r[0], r[1], r[2]): tuple(r[3:]) for r in tables.rejected.read().collect()}
+    assert got_rejected == want_rejected
+    got_q = {(r.topic, r.partition, r.offset): (r.key, r.value) for r in tables.quarantined.read().collect()}
+    assert got_q == want_quarantined
+
+    want_decoded = {k: _expected_event(B.decode(r["value"])) for k, r in msgs.items() if B.decode(r["value"]) is not None}
+    got_decoded = {(r[0], r[1], r[2]): tuple(r[3:]) for r in validation.decode_vote_events(spark, odd_dir).collect()}
+    assert got_decoded == want_decoded
