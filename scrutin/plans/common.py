@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scrutin.operators import quality as Q
 from scrutin.schemas import MESSAGE_KEY
-from scrutin.session import bounded_broadcast, ensure_utc
+from scrutin.session import bounded_broadcast, ensure_utc, spread_small_input
 from scrutin.sources.dimensions import (
     candidate_ids,
     candidates_table,
@@ -32,7 +32,8 @@ def commune_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def classified_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vote message of the table, parsed and classified (batch)."""
     ensure_utc(spark)
-    return Q.classify_messages(vote_records(spark, data_dir), known_candidate_ids(spark, data_dir))
+    records = spread_small_input(vote_records(spark, data_dir))
+    return Q.classify_messages(records, known_candidate_ids(spark, data_dir))
 
 
 def valid_votes(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:

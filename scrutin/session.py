@@ -84,3 +84,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     for frame in (df, out):
         setattr(frame, _CHECKED, (n, max_rows, df))
     return out
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has
+    task slots (a small file, or one large row group) over all of them.
+
+    Per-message decoding is CPU-bound, so a one-task scan would leave every
+    other core idle. The round-robin shuffle happens only for such small
+    inputs; a large input already splits into many more partitions than
+    there are slots and is returned unchanged, with no extra shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df

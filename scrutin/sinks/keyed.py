@@ -6,7 +6,8 @@ each key:
 
 ``<root>/log/batch_id=N/``   rows written by micro-batch N (overwritten
                              whole if the batch is replayed, so a replay
-                             changes nothing)
+                             changes nothing); read only once Spark's
+                             ``_SUCCESS`` marker shows the write committed
 ``<root>/snapshot/upto=N/``  optional compaction of every batch <= N,
                              clustered by key for pushdown on key filters
 
@@ -88,18 +89,25 @@ class KeyedTable:
         ]
         return max(done) if done else None
 
+    def committed_batches(self) -> list[int]:
+        """Ids of the logged micro-batches whose write has committed."""
+        log = f"{self.root}/log"
+        ids = [int(n.split("=", 1)[1]) for n in _fs_listing(self.spark, log) if n.startswith("batch_id=")]
+        return sorted(i for i in ids if "_SUCCESS" in _fs_listing(self.spark, f"{log}/batch_id={i}"))
+
     def versions(self) -> DataFrame:
-        """Every stored version (snapshot rows plus newer log batches)."""
+        """Every stored version: the newest complete snapshot plus the
+        committed log batches after it."""
         log_schema = T.StructType(list(self._stored.fields) + [T.StructField("batch_id", T.LongType())])
         parts = []
         upto = self._snapshot_upto()
         if upto is not None:
             parts.append(self.spark.read.schema(log_schema).parquet(f"{self.root}/snapshot/upto={upto}"))
-        if _fs_listing(self.spark, f"{self.root}/log"):
-            log = self.spark.read.schema(log_schema).parquet(f"{self.root}/log")
-            if upto is not None:
-                log = log.where(F.col("batch_id") > upto)
-            parts.append(log)
+        batches = [i for i in self.committed_batches() if upto is None or i > upto]
+        if batches:
+            log = f"{self.root}/log"
+            paths = [f"{log}/batch_id={i}" for i in batches]
+            parts.append(self.spark.read.schema(log_schema).option("basePath", log).parquet(*paths))
         if not parts:
             return self.spark.createDataFrame([], log_schema)
         out = parts[0]

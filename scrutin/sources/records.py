@@ -49,11 +49,20 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema=RECORD_SCHEMA) -> DataFrame:
     """Streaming read of one named table of a data folder: ``<name>.parquet``
-    as a single file, or as a folder of part files that keeps growing."""
+    as a folder of part files that keeps growing, or as a single file.
+
+    A single file is a bounded input; when it splits into fewer partitions
+    than there are task slots, its micro-batch is spread over all of them
+    (see ``spread_small_input``) before any per-message work.
+    """
     path = table_path(data_dir, name)
     if _is_folder(spark, path):
         return stream_records(spark, path, schema=schema)
-    return stream_records(spark, data_dir.rstrip("/"), file_glob=f"{name}.parquet", schema=schema)
+    stream = stream_records(spark, data_dir.rstrip("/"), file_glob=f"{name}.parquet", schema=schema)
+    slots = spark.sparkContext.defaultParallelism
+    if spark.read.schema(schema).parquet(path).rdd.getNumPartitions() < slots:
+        stream = stream.repartition(slots)
+    return stream
 
 
 def kafka_records(
