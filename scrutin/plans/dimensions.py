@@ -1,4 +1,4 @@
-"""Dimension jobs: load, flatten and snapshot the reference tables."""
+"""Dimension jobs: load, flatten and snapshot the dimension tables."""
 
 from __future__ import annotations
 

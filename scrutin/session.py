@@ -95,5 +95,14 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     inputs; a large input already splits into many more partitions than
     there are slots and is returned unchanged, with no extra shuffle.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    slots, parts = input_partitions(df)
+    return df.repartition(slots) if parts is not None and parts < slots else df
+
+
+def input_partitions(df: DataFrame) -> tuple[int, int | None]:
+    """(task slots of the cluster, partitions of ``df``'s plan); the count is
+    None where the session cannot plan it up front (e.g. Spark Connect)."""
+    try:
+        return df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local SparkContext
+        return 0, None

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scrutin.schemas import RECORD_SCHEMA
-from scrutin.session import table_path
+from scrutin.session import input_partitions, table_path
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -59,10 +59,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema=RECORD_SC
     if _is_folder(spark, path):
         return stream_records(spark, path, schema=schema)
     stream = stream_records(spark, data_dir.rstrip("/"), file_glob=f"{name}.parquet", schema=schema)
-    slots = spark.sparkContext.defaultParallelism
-    if spark.read.schema(schema).parquet(path).rdd.getNumPartitions() < slots:
-        stream = stream.repartition(slots)
-    return stream
+    slots, parts = input_partitions(spark.read.schema(schema).parquet(path))
+    return stream.repartition(slots) if parts is not None and parts < slots else stream
 
 
 def kafka_records(

@@ -1,5 +1,6 @@
 """Property tests: random JSON payloads classified by Spark and by the
-row-at-a-time reference must agree; report invariants hold on real tables."""
+row-at-a-time version in tests/bruteforce.py must agree; report invariants
+hold on the test tables."""
 
 import json
 
@@ -34,7 +35,7 @@ raw = st.one_of(
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(raw, min_size=1, max_size=40))
-def test_classification_matches_reference(spark, messages):
+def test_classification_matches_row_at_a_time_version(spark, messages):
     ids = spark.createDataFrame([("C01",), ("C02",)], "candidate_id string")
     rows = [(b"k", v, "t", 0, i, None) for i, v in enumerate(messages)]
     got = {
