@@ -161,10 +161,16 @@ def dashboard_panels(
     candidates: DataFrame,
     communes: DataFrame,
     shapes: DataFrame,
+    rollup: DataFrame | None = None,
 ) -> DataFrame:
-    """Every panel of the election-night report as one long-form frame."""
+    """Every panel of the election-night report as one long-form frame.
+
+    ``rollup`` is ``serving_rollup(city_minute)``; pass it persisted to have
+    the commune-minute table scanned exactly once (panels prune different
+    columns from it, so without persistence Spark may rescan per panel).
+    """
     c = F.col
-    rollup = R.serving_rollup(city_minute)
+    rollup = rollup if rollup is not None else R.serving_rollup(city_minute)
     per_candidate = R.rollup_grain(rollup, R.BY_CANDIDATE, "candidate_id")
     per_commune = R.rollup_grain(rollup, R.BY_COMMUNE, "city_code")
     overall = R.rollup_grain(rollup, R.OVERALL).agg(
@@ -255,8 +261,18 @@ def report_refresh_stream(spark: SparkSession, data_dir: str, every: str | None
             F.lit(1).alias("tick")
         )
     )
-    query = start_report_refresh(
-        changes, lambda: election_dashboard(spark, data_dir), table, f"{root}/checkpoint", every
-    )
+    held = []
+
+    def build_report() -> DataFrame:
+        inputs = _dashboard_inputs(spark, data_dir)
+        rollup = R.serving_rollup(inputs[0]).persist()
+        held.append(rollup)
+        return dashboard_panels(*inputs, rollup=rollup)
+
+    def release() -> None:
+        while held:
+            held.pop().unpersist()
+
+    query = start_report_refresh(changes, build_report, table, f"{root}/checkpoint", every, after_write=release)
     query.awaitTermination()
     return latest_snapshot(table).select(*PANEL_COLUMNS, "refresh_id")

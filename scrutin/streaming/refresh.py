@@ -24,13 +24,20 @@ def start_report_refresh(
     table: KeyedTable,
     checkpoint: str,
     every: str | None = "30 seconds",
+    after_write: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Rebuild the report at most once per ``every`` while changes arrive;
-    ``every=None`` processes what is available once and stops."""
+    ``every=None`` processes what is available once and stops.
+    ``after_write`` runs once each snapshot is stored (for example to release
+    data persisted by ``build_report``)."""
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        report = build_report().withColumn("refresh_id", F.lit(batch_id).cast("long"))
-        table.write_batch(report, batch_id)
+        try:
+            report = build_report().withColumn("refresh_id", F.lit(batch_id).cast("long"))
+            table.write_batch(report, batch_id)
+        finally:
+            if after_write is not None:
+                after_write()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = changes.select(F.lit(1).alias("tick")).writeStream.foreachBatch(refresh)
