@@ -90,3 +90,22 @@ def to_kafka_rows(records: DataFrame) -> DataFrame:
         F.encode(F.col("key"), "UTF-8").alias("key"),
         F.encode(F.col("value"), "UTF-8").alias("value"),
     )
+
+
+def start_kafka_publish(records, bootstrap_servers: str, checkpoint: str, trigger: dict | None = None):
+    """Publish a streaming frame of (topic, key, value) records to Kafka.
+
+    Each row goes to the topic named in its ``topic`` column, so one query
+    can feed several topics. Needs the ``spark-sql-kafka`` package; delivery
+    is at least once, which the keyed readers of these topics tolerate since
+    a repeated version replaces itself.
+    """
+    from scrutin.streaming import with_trigger
+
+    writer = (
+        to_kafka_rows(records)
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("checkpointLocation", checkpoint)
+    )
+    return with_trigger(writer, trigger).start()
