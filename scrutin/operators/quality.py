@@ -116,7 +116,7 @@ def outcomes(classified: DataFrame) -> DataFrame:
     return classified.select(*MESSAGE_KEY, "outcome", "error_reason")
 
 
-def record_key(classified: DataFrame) -> Column:
+def record_key() -> Column:
     """Commune code when it is a non-empty JSON string, else ``UNKNOWN``."""
     city = F.col("wire.city_code")
     text = wire_field("city_code")
@@ -126,7 +126,7 @@ def record_key(classified: DataFrame) -> Column:
 def valid_feed(classified: DataFrame) -> DataFrame:
     """Valid messages re-keyed by commune, payload forwarded unchanged."""
     return classified.where(F.col("outcome") == VALID).select(
-        *MESSAGE_KEY, record_key(classified).alias("key"), F.col("payload").alias("value")
+        *MESSAGE_KEY, record_key().alias("key"), F.col("payload").alias("value")
     )
 
 

@@ -125,16 +125,18 @@ def running_votes_by_department_block(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        counts_table.write_batch(batch, batch_id)
-        serving.write_batch(
-            batch.where(F.col("department_code") != "").select(
-                "department_code",
-                F.col("candidate_block").alias("block"),
-                F.col("total_votes").alias("votes_count"),
-            ),
-            batch_id,
-        )
-        batch.unpersist()
+        try:
+            counts_table.write_batch(batch, batch_id)
+            serving.write_batch(
+                batch.where(F.col("department_code") != "").select(
+                    "department_code",
+                    F.col("candidate_block").alias("block"),
+                    F.col("total_votes").alias("votes_count"),
+                ),
+                batch_id,
+            )
+        finally:
+            batch.unpersist()
 
     writer = (
         _department_counts(run)
@@ -181,9 +183,11 @@ def votes_by_city_minute(spark: SparkSession, data_dir: str, trigger: dict | Non
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = _serving_rows(batch).persist()
-        city_table.write_batch(rows, batch_id)
-        candidate_table.write_batch(rows, batch_id)
-        rows.unpersist()
+        try:
+            city_table.write_batch(rows, batch_id)
+            candidate_table.write_batch(rows, batch_id)
+        finally:
+            rows.unpersist()
 
     writer = (
         _minute_counts(run)

@@ -64,9 +64,11 @@ def load_batch(batch: DataFrame, batch_id: int, tables: ServingTables) -> None:
         city = L.latest_per_key(
             L.normalize_city_updates(L.city_records(cleaned)), CITY_MINUTE_KEY, keep_order=True
         ).persist()
-        tables.city_minute.write_batch(city, batch_id)
-        tables.candidate_city.write_batch(city, batch_id)
-        city.unpersist()
+        try:
+            tables.city_minute.write_batch(city, batch_id)
+            tables.candidate_city.write_batch(city, batch_id)
+        finally:
+            city.unpersist()
         dept = L.latest_per_key(
             L.normalize_department_updates(L.department_records(cleaned)), DEPARTMENT_BLOCK_KEY, keep_order=True
         )
