@@ -10,7 +10,7 @@ overwrites its own output, so nothing is counted twice.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -22,7 +22,35 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
+def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> "_Starter":
     """Apply a trigger given as keyword arguments, e.g. ``{"availableNow": True}``
-    or ``{"processingTime": "30 seconds"}``."""
-    return writer.trigger(**(trigger or {"availableNow": True}))
+    (the default) or ``{"processingTime": "30 seconds"}``; call ``start()`` on
+    the result."""
+    trigger = trigger or {"availableNow": True}
+    return _Starter(writer.trigger(**trigger), bool(trigger.get("availableNow")))
+
+
+class _Starter:
+    """Starts a configured writer. A bounded run (``availableNow``) skips the
+    maintenance-only micro-batches Spark adds after the data to advance
+    watermarks: in update mode they evict state but emit nothing, so a run
+    that ends there gives the same results without them. The setting is
+    restored as soon as the query has started (each query copies the session
+    configuration when it starts), so other queries are unaffected."""
+
+    def __init__(self, writer: DataStreamWriter, bounded: bool):
+        self.writer, self.bounded = writer, bounded
+
+    def start(self) -> StreamingQuery:
+        spark = SparkSession.getActiveSession()
+        if not self.bounded or spark is None:
+            return self.writer.start()
+        previous = spark.conf.get(NO_DATA_BATCHES, "true")
+        spark.conf.set(NO_DATA_BATCHES, "false")
+        try:
+            return self.writer.start()
+        finally:
+            spark.conf.set(NO_DATA_BATCHES, previous)
