@@ -56,9 +56,19 @@ def parse_messages(records: DataFrame) -> DataFrame:
 
 
 def wire_field(name: str) -> Column:
-    """Declared event field as its declared type (strings as text)."""
+    """Declared event field as its declared type.
+
+    A JSON string gives its text; any other JSON value in a string field
+    gives its JSON text as written (``0.0`` stays ``0.0``), which for the
+    VARIANT-decoded fields is read from the payload only on that rare branch.
+    """
     c = F.col(f"wire.{name}")
-    return J.variant_text(c) if name in VARIANT_FIELDS else c
+    if name not in VARIANT_FIELDS:
+        return c
+    return F.when(J.is_json_string(c), J.variant_text(c)).when(
+        c.isNotNull() & ~F.call_function("is_variant_null", c),
+        F.get_json_object(F.col("payload"), f"$.{name}"),
+    )
 
 
 def event_columns() -> list[Column]:
