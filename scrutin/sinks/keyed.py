@@ -89,10 +89,14 @@ class KeyedTable:
         ]
         return max(done) if done else None
 
-    def committed_batches(self) -> list[int]:
-        """Ids of the logged micro-batches whose write has committed."""
+    def committed_batches(self, after: int | None = None) -> list[int]:
+        """Ids of the logged micro-batches whose write has committed, only
+        those above ``after`` (batches folded into a snapshot are not
+        inspected, so a read costs one listing per batch since the last
+        compaction)."""
         log = f"{self.root}/log"
         ids = [int(n.split("=", 1)[1]) for n in _fs_listing(self.spark, log) if n.startswith("batch_id=")]
+        ids = [i for i in ids if after is None or i > after]
         return sorted(i for i in ids if "_SUCCESS" in _fs_listing(self.spark, f"{log}/batch_id={i}"))
 
     def versions(self) -> DataFrame:
@@ -103,7 +107,7 @@ class KeyedTable:
         upto = self._snapshot_upto()
         if upto is not None:
             parts.append(self.spark.read.schema(log_schema).parquet(f"{self.root}/snapshot/upto={upto}"))
-        batches = [i for i in self.committed_batches() if upto is None or i > upto]
+        batches = self.committed_batches(after=upto)
         if batches:
             log = f"{self.root}/log"
             paths = [f"{log}/batch_id={i}" for i in batches]
