@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scrutin.functions.counts import thousands
-from scrutin.functions.labels import block_color, party_color
-from scrutin.functions.time import iso_utc, minute_label
+from scrutin.functions.labels import block_color, block_label, normalize_block, party_color
+from scrutin.functions.time import iso_utc, minute_label, parse_bucket
 from scrutin.operators import report as R
 from scrutin.operators import serving as V
 from scrutin.plans.common import candidate_dimension, commune_dimension
 from scrutin.schemas import CITY_MINUTE_KEY, CITY_MINUTE_SCHEMA, DEPARTMENT_BLOCK_SCHEMA
-from scrutin.session import ensure_utc, fresh_folder
+from scrutin.session import bounded_broadcast, ensure_utc, fresh_folder
 from scrutin.sinks.keyed import KeyedTable
 from scrutin.sources.dimensions import departments_table, flatten_departments
 from scrutin.sources.records import stream_table
@@ -155,78 +155,152 @@ def _panel(df: DataFrame, name: str, order: list, item, label, value, detail=Non
     )
 
 
-def dashboard_panels(
+# Row limits of the top-k panels.
+PANEL_LIMITS = {"top_candidate": 1, "top_communes": 10, "map_fallback_communes": 15}
+# Panels listed in item order rather than by descending value.
+ITEM_ORDERED_PANELS = ("votes_per_minute", "serving_row_counts")
+
+
+def commune_minute_panels(
+    spark: SparkSession,
     city_minute: DataFrame,
     department_blocks: DataFrame,
     candidates: DataFrame,
     communes: DataFrame,
-    shapes: DataFrame,
-    rollup: DataFrame | None = None,
 ) -> DataFrame:
-    """Every panel of the election-night report as one long-form frame.
-
-    ``rollup`` is ``serving_rollup(city_minute)``; pass it persisted to have
-    the commune-minute table scanned exactly once (panels prune different
-    columns from it, so without persistence Spark may rescan per panel).
+    """The panels built on the commune-minute table, from one rollup.
+
+    ``serving_rollup`` scans the table once; each rollup row is looked up
+    against the broadcast dimensions and exploded into the panel entries it
+    contributes to (a candidate row feeds the block, party, ranking and
+    headline panels, a commune row the top-commune panels, a minute-bucket
+    row the time series). One aggregation merges entries per (panel, item)
+    and one window numbers the rows of each panel. Because the rollup is
+    referenced once, Spark executes it once.
     """
     c = F.col
-    rollup = rollup if rollup is not None else R.serving_rollup(city_minute)
-    per_candidate = R.rollup_grain(rollup, R.BY_CANDIDATE, "candidate_id")
-    per_commune = R.rollup_grain(rollup, R.BY_COMMUNE, "city_code")
-    overall = R.rollup_grain(rollup, R.OVERALL).agg(
-        F.coalesce(F.sum("votes"), F.lit(0)).cast("long").alias("total_votes"),
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("city_rows"),
+    cand = bounded_broadcast(
+        candidates.select(
+            c("candidate_id").alias("_cid"),
+            c("candidate_name").alias("_name"),
+            c("party").alias("_party"),
+            c("political_block").alias("_block"),
+        )
     )
-    total = overall.select("total_votes")
-    top = R.top_candidate_from_totals(per_candidate, candidates)
-    blocks = R.blocks_from_totals(per_candidate, candidates)
-    parties = R.parties_from_totals(per_candidate, candidates)
-    minutes = R.minutes_from_buckets(R.rollup_grain(rollup, R.BY_MINUTE_BUCKET, "minute_bucket"))
-    summary = R.department_summary(department_blocks)
-    layer = R.department_map_layer(shapes, department_blocks)
-    communes_top = R.top_communes_from_totals(per_commune, communes)
-    fallback = (
-        R.top_communes_from_totals(per_commune, communes, 15)
-        if department_blocks.isEmpty()
-        else R.top_communes_from_totals(per_commune, communes, 15).limit(0)
+    com = bounded_broadcast(communes.select(c("code").alias("_code"), c("nom").alias("_nom")))
+    rows = (
+        R.serving_rollup(city_minute)
+        .join(cand, c("candidate_id") == c("_cid"), "left")
+        .join(com, c("city_code") == c("_code"), "left")
     )
-    ranking = R.ranking_from_totals(per_candidate, candidates)
-    dept_rows = department_blocks.agg(F.count(F.lit(1)).alias("row_count"))
-    rows = overall.select(F.lit("city_minute_counts").alias("table_name"), F.col("city_rows").alias("row_count")).unionByName(
-        dept_rows.select(F.lit("department_block_counts").alias("table_name"), "row_count")
+
+    def entry(panel, item, label, value):
+        return F.struct(
+            F.lit(panel).alias("panel"),
+            item.cast("string").alias("item"),
+            label.cast("string").alias("label"),
+            value.cast("long").alias("value"),
+        )
+
+    cid, city, votes = c("candidate_id"), c("city_code"), c("votes")
+    name = F.coalesce(c("_name"), cid)
+    party = F.coalesce(c("_party"), cid)
+    block = normalize_block(F.coalesce(c("_block"), F.lit("autre")))
+    nom = F.coalesce(c("_nom"), city)
+    minute = parse_bucket(c("minute_bucket"))
+    per_candidate = [
+        entry("votes_by_block", block, block_label(block), votes),
+        entry("votes_by_party", party, party, votes),
+        entry("candidate_ranking", cid, name, votes),
+        entry("top_candidate", cid, name, votes),
+    ]
+    per_commune = [entry("top_communes", city, nom, votes)]
+    if department_blocks.isEmpty():
+        per_commune.append(entry("map_fallback_communes", city, nom, votes))
+    overall = [
+        entry("total_valid_votes", F.lit("total"), F.lit("Total votes"), votes),
+        entry("serving_row_counts", F.lit("city_minute_counts"), F.lit("city_minute_counts"), c("rows")),
+    ]
+    entries = (
+        F.when(c("grain") == R.BY_CANDIDATE, F.array(*per_candidate))
+        .when(c("grain") == R.BY_COMMUNE, F.array(*per_commune))
+        .when(
+            (c("grain") == R.BY_MINUTE_BUCKET) & minute.isNotNull(),
+            F.array(entry("votes_per_minute", iso_utc(minute), minute_label(minute), votes)),
+        )
+        .when(c("grain") == R.OVERALL, F.array(*overall))
     )
-    panels = [
-        _panel(
-            total, "total_valid_votes", [F.lit(1)], F.lit("total"), F.lit("Total votes"), c("total_votes"),
-            thousands(c("total_votes")),
-        ),
-        _panel(top, "top_candidate", [F.lit(1)], c("candidate_id"), c("candidate_name"), c("votes")),
-        _panel(
-            blocks, "votes_by_block", [F.desc("votes"), "block"], c("block"), c("label"), c("votes"),
-            block_color(c("block")),
-        ),
-        _panel(
-            parties, "votes_by_party", [F.desc("votes"), "party"], c("party"), c("party"), c("votes"),
-            party_color(c("party")),
-        ),
-        _panel(minutes, "votes_per_minute", ["minute"], iso_utc(c("minute")), minute_label(c("minute")), c("votes")),
+    exploded = rows.select(F.explode(entries).alias("e")).select("e.*")
+    # Entries that exist even when the table is empty: a zero total, a zero
+    # row count, the "N/A" headline (it loses to any real candidate), and the
+    # row count of the department table.
+    empty_table = spark.createDataFrame(
+        [
+            ("total_valid_votes", "total", "Total votes", 0),
+            ("serving_row_counts", "city_minute_counts", "city_minute_counts", 0),
+            ("top_candidate", None, "N/A", 0),
+        ],
+        "panel string, item string, label string, value long",
+    )
+    department_rows = department_blocks.agg(F.count(F.lit(1)).alias("value")).select(
+        F.lit("serving_row_counts").alias("panel"),
+        F.lit("department_block_counts").alias("item"),
+        F.lit("department_block_counts").alias("label"),
+        "value",
+    )
+    merged = (
+        exploded.unionByName(empty_table)
+        .unionByName(department_rows)
+        .groupBy("panel", "item")
+        .agg(F.max("label").alias("label"), F.sum("value").alias("value"))
+    )
+    order = F.when(c("panel").isin(*ITEM_ORDERED_PANELS), F.lit(0)).otherwise(-c("value"))
+    position = F.row_number().over(Window.partitionBy("panel").orderBy(order, F.asc_nulls_last("item")))
+    limit = F.try_element_at(F.create_map(*[F.lit(x) for kv in PANEL_LIMITS.items() for x in kv]), c("panel"))
+    detail = (
+        F.when(c("panel") == "total_valid_votes", thousands(c("value")))
+        .when(c("panel") == "votes_by_block", block_color(c("item")))
+        .when(c("panel") == "votes_by_party", party_color(c("item")))
+    )
+    return (
+        merged.withColumn("position", position)
+        .where(limit.isNull() | (c("position") <= limit))
+        .select(
+            "panel",
+            c("position").cast("int").alias("position"),
+            "item",
+            "label",
+            c("value").cast("double").alias("value"),
+            detail.cast("string").alias("detail"),
+        )
+    )
+
+
+def dashboard_panels(
+    city_minute: DataFrame,
+    department_blocks: DataFrame,
+    candidates: DataFrame,
+    communes: DataFrame,
+    shapes: DataFrame,
+) -> DataFrame:
+    """Every panel of the election-night report as one long-form frame:
+    the commune-minute panels (one scan of that table) plus the department
+    table and map (from the department-block table)."""
+    c = F.col
+    spark = city_minute.sparkSession
+    summary = R.department_summary(department_blocks)
+    layer = R.department_map_layer(shapes, department_blocks)
+    return commune_minute_panels(spark, city_minute, department_blocks, candidates, communes).unionByName(
         _panel(
             summary, "department_summary", [F.desc("votes"), "department_code"],
             c("department_code"), c("leader_label"), c("votes"),
-        ),
+        )
+    ).unionByName(
         _panel(
             layer, "department_map", ["code", "nom", "block"], c("code"), c("nom"), c("intensity"),
             F.concat_ws("|", c("color"), c("block"), c("share").cast("string")),
-        ),
-        _panel(fallback, "map_fallback_communes", [F.desc("votes"), "city_code"], c("city_code"), c("commune_name"), c("votes")),
-        _panel(communes_top, "top_communes", [F.desc("votes"), "city_code"], c("city_code"), c("commune_name"), c("votes")),
-        _panel(ranking, "candidate_ranking", [F.desc("votes"), "candidate_id"], c("candidate_id"), c("candidate_name"), c("votes")),
-        _panel(rows, "serving_row_counts", ["table_name"], c("table_name"), c("table_name"), c("row_count")),
-    ]
-    out = panels[0]
-    for p in panels[1:]:
-        out = out.unionByName(p)
-    return out
+        )
+    )
 
 
 def _dashboard_inputs(spark: SparkSession, data_dir: str) -> tuple:
@@ -261,18 +335,8 @@ def report_refresh_stream(spark: SparkSession, data_dir: str, every: str | None
             F.lit(1).alias("tick")
         )
     )
-    held = []
-
-    def build_report() -> DataFrame:
-        inputs = _dashboard_inputs(spark, data_dir)
-        rollup = R.serving_rollup(inputs[0]).persist()
-        held.append(rollup)
-        return dashboard_panels(*inputs, rollup=rollup)
-
-    def release() -> None:
-        while held:
-            held.pop().unpersist()
-
-    query = start_report_refresh(changes, build_report, table, f"{root}/checkpoint", every, after_write=release)
+    query = start_report_refresh(
+        changes, lambda: election_dashboard(spark, data_dir), table, f"{root}/checkpoint", every
+    )
     query.awaitTermination()
     return latest_snapshot(table).select(*PANEL_COLUMNS, "refresh_id")
