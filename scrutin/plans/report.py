@@ -324,7 +324,9 @@ def report_refresh_stream(spark: SparkSession, data_dir: str, every: str | None
     """Recompute the dashboard from current serving state whenever the serving
     tables change (at most once per ``every``, e.g. ``"30 seconds"``), keeping
     each refresh as a snapshot; returns the latest snapshot. Without ``every``
-    the refresh runs once over what is available."""
+    the refresh runs once over what is available; with it the call blocks
+    while the stream runs, so services start it in the background with
+    ``scrutin.streaming.refresh.start_report_refresh`` instead."""
     ensure_utc(spark)
     root = fresh_folder(spark, "report-refresh")
     table = KeyedTable(spark, f"{root}/report", REFRESH_SCHEMA, ["panel", "position"])
