@@ -29,19 +29,6 @@ def event_instant(event_time: Column, fallback: Column) -> Column:
     return F.coalesce(parse_instant(event_time), fallback)
 
 
-def epoch_millis(ts: Column) -> Column:
-    return F.unix_millis(ts)
-
-
-def minute_start_millis(ts: Column) -> Column:
-    """Start of the tumbling one-minute window holding ``ts``, in epoch ms.
-
-    Windows are aligned to whole UTC minutes, start included, end excluded.
-    """
-    ms = F.unix_millis(ts)
-    return ms - F.pmod(ms, F.lit(MINUTE_MS))
-
-
 def parse_bucket(text: Column) -> Column:
     """Serving ``minute_bucket`` text -> TIMESTAMP.
 

@@ -160,10 +160,10 @@ def valid_events(classified: DataFrame) -> DataFrame:
     )
 
 
-def decoded_events(classified: DataFrame) -> DataFrame:
-    """Every JSON-object message decoded to the sixteen event columns; no
-    quality rule applied."""
-    return classified.where(F.col("outcome") != QUARANTINED).select(*MESSAGE_KEY, *event_columns())
+def decoded_events(parsed: DataFrame) -> DataFrame:
+    """Every JSON-object message of ``parse_messages`` output decoded to the
+    sixteen event columns; no quality rule applied."""
+    return parsed.where(F.col("fields").isNotNull()).select(*MESSAGE_KEY, *event_columns())
 
 
 def validation_counts(outcome_rows: DataFrame) -> DataFrame:

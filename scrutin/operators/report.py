@@ -45,19 +45,14 @@ BY_CANDIDATE, BY_COMMUNE, BY_MINUTE_BUCKET, OVERALL = 3, 5, 6, 7
 def serving_rollup(city_minute: DataFrame) -> DataFrame:
     """Vote sums and row counts per candidate, per commune, per minute bucket
     and overall, in one scan and one shuffle (``GROUPING SETS``). ``grain``
-    tells the sets apart. Every report panel can start from this frame, and
-    Spark reuses the single exchange wherever the frame appears in a plan."""
+    tells the sets apart. Reference it once per plan: branches that use
+    different columns of it are pruned differently, and each would then run
+    its own scan."""
     return city_minute.groupingSets(
         [["candidate_id"], ["city_code"], ["minute_bucket"], []], "candidate_id", "city_code", "minute_bucket"
     ).agg(_votes().alias("votes"), F.count(F.lit(1)).alias("rows"), F.grouping_id().alias("grain"))
 
 
-def rollup_grain(rollup: DataFrame, grain: int, key: str | None = None) -> DataFrame:
-    """The rows of one grouping set: ``key`` and ``votes``."""
-    rows = rollup.where(F.col("grain") == grain)
-    return rows.select(key, "votes") if key else rows.select("votes", "rows")
-
-
 def votes_by_block(city_minute: DataFrame, candidates: DataFrame) -> DataFrame:
     """Votes per political block with display labels, largest first."""
     return blocks_from_totals(candidate_totals(city_minute), candidates)

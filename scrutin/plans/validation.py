@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scrutin.operators import quality as Q
@@ -100,8 +99,7 @@ def decode_vote_events(spark: SparkSession, data_dir: str, trigger: dict | None
     root = fresh_folder(spark, "decode")
     schema = T.StructType(MESSAGE_FIELDS + list(VOTE_SCHEMA.fields))
     table = KeyedTable(spark, f"{root}/events", schema, MESSAGE_KEY, identical_versions=True)
-    parsed = Q.parse_messages(stream_table(spark, data_dir, "vote_records"))
-    decoded = parsed.where(F.col("fields").isNotNull()).select(*MESSAGE_KEY, *Q.event_columns())
+    decoded = Q.decoded_events(Q.parse_messages(stream_table(spark, data_dir, "vote_records")))
     writer = decoded.writeStream.foreachBatch(table.write_batch).option("checkpointLocation", f"{root}/checkpoint")
     with_trigger(writer, trigger).start().awaitTermination()
     return table.read()

@@ -96,3 +96,21 @@ def test_bounded_broadcast_memo_respects_a_tighter_bound(spark):
     assert bounded_broadcast(df, 100) is not df
     plan = spark.range(1000).join(bounded_broadcast(df, 10), "id")
     assert "broadcast" not in plan._jdf.queryExecution().logical().toString().lower()
+
+
+def test_geojson_collection_reader(spark, scratch):
+    from scrutin.sources.dimensions import flatten_departments, read_department_collection
+
+    # A made-up two-shape collection; one feature has no code.
+    path = f"{scratch}/departements.geojson"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(
+            '{"type": "FeatureCollection", "features": ['
+            '{"type": "Feature", "properties": {"code": "2A", "nom": "Corse-du-Sud"}, '
+            '"geometry": {"type": "Polygon", "coordinates": [[[8.5, 41.5], [9.0, 41.5], [8.5, 42.0], [8.5, 41.5]]]}},'
+            '{"type": "Feature", "properties": {"nom": "Sans code"}, "geometry": null}]}'
+        )
+    rows = flatten_departments(read_department_collection(spark, path)).collect()
+    assert [(r.code, r.nom) for r in rows] == [("2A", "Corse-du-Sud"), (None, "Sans code")]
+    assert rows[0].geometry == '{"type": "Polygon", "coordinates": [[[8.5, 41.5], [9.0, 41.5], [8.5, 42.0], [8.5, 41.5]]]}'
+    assert rows[1].geometry is None

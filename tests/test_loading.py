@@ -118,3 +118,11 @@ def test_compaction_report_keeps_state(spark, odd_dir):
     assert rows["votes_by_department_block"].rows == len(dept)
     for r in rows.values():
         assert r.versions_after == r.rows <= r.versions_before
+
+
+def test_merge_changelogs_keeps_each_topic(spark):
+    a = records(spark, [(CITY, b"k", b'{"CITY_CODE_V":"01004","CANDIDATE_ID_V":"C01","VOTES_IN_MINUTE":1}')])
+    b = records(spark, [(DEPT, b"k", b'{"DEPARTMENT_CODE_V":"13","BLOCK_V":"droite","TOTAL_VOTES":2}')])
+    merged = L.merge_changelogs(a, b)
+    assert sorted(r.topic for r in merged.collect()) == sorted([CITY, DEPT])
+    assert dept_state(spark, [(DEPT, b"k", b'{"DEPARTMENT_CODE_V":"13","BLOCK_V":"droite","TOTAL_VOTES":2}')]) == {("13", "droite"): 2}
