@@ -20,6 +20,7 @@ from scrutin.sources.dimensions import departments_table, flatten_departments
 from scrutin.sources.records import stream_table
 from scrutin.sources.serving import city_minute_counts, department_block_counts
 from scrutin.streaming.refresh import latest_snapshot, start_report_refresh
+from scrutin.streaming.service import start_election_night
 
 
 def _cm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,6 +321,26 @@ def election_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard_panels(*_dashboard_inputs(spark, data_dir))
 
 
+def live_election_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The election-night report computed end to end from raw messages: start
+    every continuous query over ``vote_records`` (validation, running counts,
+    per-minute and department serving tables), let them drain the input, and
+    build the dashboard from the serving tables they maintain."""
+    ensure_utc(spark)
+    candidates = candidate_dimension(spark, data_dir)
+    communes = commune_dimension(spark, data_dir)
+    night = start_election_night(
+        spark,
+        stream_table(spark, data_dir, "vote_records"),
+        candidates,
+        communes,
+        fresh_folder(spark, "election-night"),
+    )
+    night.await_all()
+    shapes = flatten_departments(departments_table(spark, data_dir))
+    return dashboard_panels(night.city_minute.read(), night.department_block.read(), candidates, communes, shapes)
+
+
 def report_refresh_stream(spark: SparkSession, data_dir: str, every: str | None = None) -> DataFrame:
     """Recompute the dashboard from current serving state whenever the serving
     tables change (at most once per ``every``, e.g. ``"30 seconds"``), keeping
