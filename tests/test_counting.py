@@ -15,6 +15,9 @@ from scrutin.streaming import counts as S
 from scrutin.plans.counting import MINUTE_COUNT_SCHEMA
 
 
+# Rows built inline in this file are made up for the test.
+
+
 def test_minute_window_bounds(spark):
     rows = [
         ("2026-03-15T10:00:59.999Z",),

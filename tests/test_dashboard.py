@@ -8,6 +8,9 @@ from scrutin.plans.report import dashboard_panels
 from scrutin.schemas import CANDIDATE_SCHEMA, CITY_MINUTE_SCHEMA, DEPARTMENT_BLOCK_SCHEMA
 
 
+# Hand-built tables below are made up for the test.
+
+
 def panels(df):
     out = {}
     for r in df.orderBy("panel", "position").collect():

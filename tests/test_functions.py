@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from scrutin.functions import counts, json as J, keys, labels, time as TM
 
 
+# Inputs are made up for the test, including deliberately invalid UTF-8 keys.
+
+
 def one(spark, col, data, schema="x string"):
     return [r[0] for r in spark.createDataFrame([(d,) for d in data], schema).select(col).collect()]
 

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from scrutin.sinks.keyed import KeyedTable
 
+# Keys and counts are made up for the test.
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
 
 

@@ -12,6 +12,7 @@ from scrutin.schemas import RECORD_SCHEMA
 from scrutin.sources.records import stream_records
 from scrutin.streaming.loading import ServingTables, start_serving_load
 
+# Changelog records below, including the malformed ones, are made up for the test.
 T0 = dt.datetime(2026, 3, 15, 10, 0, 0)
 
 
