@@ -44,8 +44,9 @@ def parse_messages(records: DataFrame) -> DataFrame:
     """Add ``payload`` (UTF-8 text), ``fields`` (top-level names, NULL unless a
     JSON object) and ``wire`` (the declared fields, typed) to each record.
 
-    ``wire`` is only meaningful where ``fields`` is set; it is left unguarded
-    so that Catalyst prunes the decoded schema to the fields a query uses.
+    ``wire`` is only meaningful where ``fields`` is set. It is one parse of
+    the payload against the declared schema, shared by every field a query
+    reads.
     """
     text = J.payload_text(F.col("value"))
     return (
@@ -59,8 +60,9 @@ def wire_field(name: str) -> Column:
     """Declared event field as its declared type.
 
     A JSON string gives its text; any other JSON value in a string field
-    gives its JSON text as written (``0.0`` stays ``0.0``), which for the
-    VARIANT-decoded fields is read from the payload only on that rare branch.
+    gives its JSON text, numbers as parsed (``1.50`` gives ``1.5``, ``0.0``
+    stays ``0.0``) and containers compact. For the VARIANT-decoded fields that
+    text is read from the payload, only on that rare branch.
     """
     c = F.col(f"wire.{name}")
     if name not in VARIANT_FIELDS:
