@@ -26,16 +26,27 @@ DEFAULT_DEDUPE_HORIZON = "1 hour"
 DEFAULT_LATENESS = "24 hours"
 
 
-def _once(df: DataFrame, horizon: str) -> DataFrame:
+def _once(df: DataFrame, horizon: str | None) -> DataFrame:
+    """Each message once. With a ``horizon`` the de-duplication state only
+    spans that much message time behind the newest message seen: keys older
+    than that are evicted, so a copy arriving after its key left the state
+    would count again. With ``None`` every message key is remembered, which
+    is exact but lets state grow with the stream."""
+    if horizon is None:
+        return df.dropDuplicates(MESSAGE_KEY)
     return df.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(MESSAGE_KEY)
 
 
-def valid_vote_stream(records: DataFrame, known_ids: DataFrame, horizon: str = DEFAULT_DEDUPE_HORIZON) -> DataFrame:
+def valid_vote_stream(
+    records: DataFrame, known_ids: DataFrame, horizon: str | None = DEFAULT_DEDUPE_HORIZON
+) -> DataFrame:
     """Decoded valid votes, each message once."""
     return _once(Q.valid_events(Q.classify_messages(records, known_ids)), horizon)
 
 
-def rejected_vote_stream(records: DataFrame, known_ids: DataFrame, horizon: str = DEFAULT_DEDUPE_HORIZON) -> DataFrame:
+def rejected_vote_stream(
+    records: DataFrame, known_ids: DataFrame, horizon: str | None = DEFAULT_DEDUPE_HORIZON
+) -> DataFrame:
     classified = Q.classify_messages(records, known_ids)
     rejected = classified.where(F.col("outcome") == Q.REJECTED).select(*MESSAGE_KEY, "timestamp", "error_reason")
     return _once(rejected, horizon)
@@ -46,7 +57,7 @@ def enriched_vote_stream(
     known_ids: DataFrame,
     communes: DataFrame,
     candidates: DataFrame,
-    horizon: str = DEFAULT_DEDUPE_HORIZON,
+    horizon: str | None = DEFAULT_DEDUPE_HORIZON,
 ) -> DataFrame:
     """Valid votes with commune and candidate fields filled (stream-static joins)."""
     return enrich_votes(valid_vote_stream(records, known_ids, horizon), communes, candidates)

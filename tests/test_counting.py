@@ -167,3 +167,31 @@ def test_count_streams_survive_restart_replay_and_copies(spark, odd_dir, scratch
     for _, o, _ in B.valid_votes(B.load(odd_dir, "vote_records"), B.load(odd_dir, "candidates")):
         want[o["candidate_id"]] = want.get(o["candidate_id"], 0) + 1
     assert {r.candidate_id: r.total_votes for r in table.read().collect()} == want
+
+
+def test_dedupe_horizon_never_drops_a_message(spark, scratch):
+    # Three landing files; made-up votes. File b1 holds a message three hours
+    # behind the newest one, file b2 a copy of the first message.
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+
+    def row(offset, hour):
+        value = json.dumps({"vote_id": f"v{offset}", "signature_ok": True, "candidate_id": "C01", "city_code": "01004"}).encode()
+        return (b"01004", value, "vote_events_raw", 0, offset, dt.datetime(2026, 3, 15, hour, 0, 0))
+
+    for name, rows in (("b0", [row(0, 8), row(1, 11)]), ("b1", [row(2, 8)]), ("b2", [row(0, 8)])):
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, name))
+    ids = spark.createDataFrame([("C01",)], "candidate_id string")
+    from scrutin.plans.counting import CANDIDATE_COUNT_SCHEMA
+
+    def total(horizon, name):
+        table = KeyedTable(spark, os.path.join(scratch, name), CANDIDATE_COUNT_SCHEMA, ["candidate_id"])
+        valid = S.valid_vote_stream(stream_records(spark, landing, max_files_per_trigger=1), ids, horizon)
+        S.start_update_query(C.votes_by_candidate(valid), table, os.path.join(scratch, name + "-ckpt")).awaitTermination()
+        return {r.candidate_id: r.total_votes for r in table.read().collect()}
+
+    # Exact: every message once, the late one included, the copy ignored.
+    assert total(None, "exact") == {"C01": 3}
+    # One-hour horizon: the late message is not dropped; a copy is only
+    # recognised while its key is still held, so it may count again later.
+    assert total("1 hour", "bounded")["C01"] in (3, 4)
