@@ -38,7 +38,11 @@ def validation_stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     (messages, valid, rejected, quarantined), as its monitoring feed.
 
     The counters are Spark's observed metrics: each is aggregated on the
-    executors and only one small row per batch reaches the driver.
+    executors and only one small row per batch reaches the driver. They are
+    read from the query's recent progress, which keeps the last
+    ``spark.sql.streaming.numRecentProgressUpdates`` batches (100 by
+    default); a monitoring service attaches a ``StreamingQueryListener``
+    to the long-running query instead.
     """
     _, query = _run_validation(spark, data_dir)
     rows = [
