@@ -133,8 +133,8 @@ class KeyedTable:
         """
         versions = self.versions()
         upto = versions.agg(F.max("batch_id")).first()[0]
-        if upto is None:
-            return None
+        if upto is None or upto == self._snapshot_upto():
+            return upto  # nothing logged, or nothing new since the last snapshot
         state = latest_per_key(versions, self.keys, self.order, keep_order=True)
         (
             state.repartitionByRange(*self.keys)

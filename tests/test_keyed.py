@@ -34,6 +34,7 @@ def test_compaction_keeps_state_and_later_batches_win(spark, scratch):
     table.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], SCHEMA), 0)
     table.write_batch(spark.createDataFrame([("a", 3)], SCHEMA), 1)
     assert table.compact() == 1
+    assert table.compact() == 1  # nothing new: the snapshot is kept as is
     assert state(table) == {"a": 3, "b": 1}
     assert table.versions().count() == 2
     table.write_batch(spark.createDataFrame([("b", 5)], SCHEMA), 2)
