@@ -195,3 +195,9 @@ def test_dedupe_horizon_never_drops_a_message(spark, scratch):
     # One-hour horizon: the late message is not dropped; a copy is only
     # recognised while its key is still held, so it may count again later.
     assert total("1 hour", "bounded")["C01"] in (3, 4)
+
+
+def test_late_vote_windows_job_keeps_everything_within_one_batch(spark, sf_small):
+    late = {tuple(r) for r in counting.late_vote_windows(spark, sf_small).collect()}
+    exact = {tuple(r) for r in counting.votes_by_city_minute(spark, sf_small).collect()}
+    assert late == exact
