@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrutin.llm import packing, quality, simhash, toxicity
+from scrutin.llm import language, licenses, packing, pieces, quality, rules, simhash, toxicity
 from scrutin.llm.tables import documents, fold_of, labelled_sample
 from scrutin.session import table_path
 
@@ -55,3 +55,36 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's tokens go in training sequences of 2048 tokens."""
     return packing.pack(packing.token_pieces(documents(spark, data_dir), vocabulary("word_bpe_49k.json")))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in each document."""
+    docs = documents(spark, data_dir)
+    return licenses.license_notices(docs, licenses.prepare(docs))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from the languages recorded for
+    documents outside the held-out third."""
+    docs = documents(spark, data_dir)
+    held_out = fold_of(F.col("doc_id"), 3) == 1
+    model = language.fit_language(docs.filter(~held_out))
+    told = docs.select("doc_id", held_out.alias("held_out"), language.language(F.col("text"), model).alias("told"))
+    return told.select("doc_id", "held_out", F.col("told.lang").alias("lang_pred"), "told.score", "told.accepted")
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for each document. Of documents
+    that were labelled good, up to 50,000 are the trusted text."""
+    docs = documents(spark, data_dir)
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    good = labels.filter("quality = 1 and doc_id is not null").select("doc_id").distinct()
+    trusted = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rules.TRUSTED_ROWS).withColumn("trusted", F.lit(True))
+    return rules.quality_rules(docs, rules.fit_ratio(docs.join(F.broadcast(trusted), "doc_id", "left")))
+
+
+def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of each document and what they decode to, as digests."""
+    docs = documents(spark, data_dir)
+    found = pieces.encoded(F.col("text"), vocabulary("piece_bpe_32k.model"))
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
