@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrutin.llm import language, licenses, packing, pieces, quality, rules, simhash, toxicity
-from scrutin.llm.tables import documents, fold_of, labelled_sample
+from scrutin.llm import language, licenses, packing, pieces, quality, rules, scoring, search, simhash, toxicity
+from scrutin.llm.tables import documents, fold_of, labelled_sample, ship_package
 from scrutin.session import table_path
 
 
@@ -88,3 +88,17 @@ def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     found = pieces.encoded(F.col("text"), vocabulary("piece_bpe_32k.model"))
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding."""
+    ship_package(spark)
+    return search.nearest(spark.read.parquet(table_path(data_dir, "embeddings")), "vec_id % 20 = 0")
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under a word model of the documents outside
+    the held-out fifth."""
+    held_out = fold_of(F.col("doc_id"), 5) == 1
+    scored = scoring.score_texts(documents(spark, data_dir).withColumn("train", ~held_out))
+    return scored.withColumn("train", ~F.col("train")).withColumnRenamed("train", "held_out")
