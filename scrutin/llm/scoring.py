@@ -20,11 +20,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from scrutin.llm import text as tx
 from scrutin.llm.tables import stored
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 RANGE_WORDS = 1 << 21
 PRIOR = 20.0
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text
@@ -77,6 +78,13 @@ def _blocks(docs: DataFrame) -> DataFrame:
     return stored(docs.select("doc_id", "text", "train").mapInArrow(read, schema).withColumn("block", F.monotonically_increasing_id()), "tokens")
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Blocks one at a time; a batch can hold several, and each is large."""
+    for batch in batches:
+        for at in range(batch.num_rows):
+            yield batch.slice(at, 1).to_pylist()[0]
+
+
 def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(tokens, their pairs, where texts begin, distinct hashes of both, train)."""
     tokens = np.cumsum(_values(row["words"], np.uint64), dtype=np.uint64)[_values(row["tokens"], np.uint32)]
@@ -104,21 +112,20 @@ def score_texts(docs: DataFrame, prior: float = PRIOR) -> DataFrame:
     ranges = max(16, int(total // RANGE_WORDS) + 1)
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                tokens, pairs, of_text, keys, train = _unpacked(row)
-                learned = np.repeat(train, np.diff(of_text))
-                single = np.zeros(len(keys), bool)
-                single[np.searchsorted(keys, tokens)] = True
-                counts = np.bincount(np.searchsorted(keys, np.concatenate([tokens[learned], pairs[learned]])), minlength=len(keys))
-                cuts = _cuts(keys, ranges)
-                steps = [_planes(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(cuts, cuts[1:])]
-                # The lowest bit tells words from pairs.
-                held = [_planes((counts[a:b] * 2 + single[a:b]).astype(np.uint32)) for a, b in zip(cuts, cuts[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["block"]] * ranges), pa.array(np.arange(ranges)), pa.array(steps, pa.binary()), pa.array(held, pa.binary())],
-                    ["block", "range", "keys", "counts"],
-                )
+        for row in _rows(batches):
+            tokens, pairs, of_text, keys, train = _unpacked(row)
+            learned = np.repeat(train, np.diff(of_text))
+            single = np.zeros(len(keys), bool)
+            single[np.searchsorted(keys, tokens)] = True
+            counts = np.bincount(np.searchsorted(keys, np.concatenate([tokens[learned], pairs[learned]])), minlength=len(keys))
+            cuts = _cuts(keys, ranges)
+            steps = [_planes(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(cuts, cuts[1:])]
+            # The lowest bit tells words from pairs.
+            held = [_planes((counts[a:b] * 2 + single[a:b]).astype(np.uint32)) for a, b in zip(cuts, cuts[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row["block"]] * ranges), pa.array(np.arange(ranges)), pa.array(steps, pa.binary()), pa.array(held, pa.binary())],
+                ["block", "range", "keys", "counts"],
+            )
 
     def counted(table: pa.Table) -> pa.Table:
         keys = [np.cumsum(_values(k.as_py(), np.uint64), dtype=np.uint64) for k in table["keys"]]
@@ -143,27 +150,27 @@ def score_texts(docs: DataFrame, prior: float = PRIOR) -> DataFrame:
     train_tokens, distinct = (int(x or 0) for x in answers.agg(F.sum("n"), F.sum("v")).first())
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                tokens, pairs, of_text, keys, _ = _unpacked(row)
-                counts = np.concatenate([_values(a["counts"], np.uint64) for a in row["answers"]]).astype(float)
-                own = counts[np.searchsorted(keys, tokens)]
-                single = (own + 0.5) / (train_tokens + 0.5 * (distinct + 1))
-                state = np.roll(own, 1)  # how often the word before is known
-                state[of_text[:-1]] = counts[np.searchsorted(keys, END)]
-                arc = counts[np.searchsorted(keys, pairs)]
-                weight = np.log10((arc + prior * single) / (state + prior))
-                texts = np.repeat(np.arange(len(of_text) - 1), np.diff(of_text))
-                n = len(of_text) - 1
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(row["doc_ids"], batch.schema.field("doc_ids").type.value_type), pa.array(row["train"], pa.bool_()),
-                        pa.array(np.diff(of_text)), pa.array(np.bincount(texts, own > 0, n).astype(np.int64)), pa.array(np.full(n, train_tokens)),
-                        pa.array(np.bincount(texts, np.log10(single), n)), pa.array(np.bincount(texts, weight, n)),
-                    ],
-                    ["doc_id", "train", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
-                )
-
+        for row in _rows(batches):
+            tokens, pairs, of_text, keys, _ = _unpacked(row)
+            counts = np.concatenate([_values(a["counts"], np.uint64) for a in row["answers"]]).astype(float)
+            own = counts[np.searchsorted(keys, tokens)]
+            single = (own + 0.5) / (train_tokens + 0.5 * (distinct + 1))
+            state = np.roll(own, 1)  # how often the word before is known
+            state[of_text[:-1]] = counts[np.searchsorted(keys, END)]
+            arc = counts[np.searchsorted(keys, pairs)]
+            weight = np.log10((arc + prior * single) / (state + prior))
+            texts = np.repeat(np.arange(len(of_text) - 1), np.diff(of_text))
+            n = len(of_text) - 1
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(row["doc_ids"], id_type), pa.array(row["train"], pa.bool_()),
+                    pa.array(np.diff(of_text)), pa.array(np.bincount(texts, own > 0, n).astype(np.int64)), pa.array(np.full(n, train_tokens)),
+                    pa.array(np.bincount(texts, np.log10(single), n)), pa.array(np.bincount(texts, weight, n)),
+                ],
+                ["doc_id", "train", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
+            )
+
+    id_type = to_arrow_type(docs.schema["doc_id"].dataType)
     given = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("range", "counts"))).alias("answers"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
