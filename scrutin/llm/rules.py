@@ -82,7 +82,7 @@ def ngram_slots(block: tx.Block) -> tuple[np.ndarray, np.ndarray]:
 def fit_ratio(texts: DataFrame) -> np.ndarray:
     """For each slot the log of its frequency in trusted texts over that in all
     texts, from every row of ``texts(text, trusted)``. Each task sends one row a
-    slot. Without trusted texts all ratios are 0."""
+    slot. Slots that no text has, and all without trusted texts, have ratio 0."""
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, SLOTS), np.int64)
@@ -102,12 +102,14 @@ def fit_ratio(texts: DataFrame) -> np.ndarray:
         .agg(F.sum("everywhere").alias("everywhere"), F.sum("trusted").alias("trusted"))
         .toPandas()
     )
-    everywhere, trusted = np.ones(SLOTS), np.ones(SLOTS)
-    everywhere[rows["slot"].to_numpy(np.int64)] += rows["everywhere"].to_numpy(float)
-    trusted[rows["slot"].to_numpy(np.int64)] += rows["trusted"].to_numpy(float)
-    if not rows["trusted"].sum():
-        return np.zeros(SLOTS)
-    return np.log(trusted / trusted.sum()) - np.log(everywhere / everywhere.sum())
+    ratio = np.zeros(SLOTS)
+    if rows["trusted"].sum():
+        everywhere = rows["everywhere"].to_numpy(float) / rows["everywhere"].sum()
+        trusted = rows["trusted"].to_numpy(float) / rows["trusted"].sum()
+        # A hundredth of all texts is mixed into the trusted ones, so a slot that
+        # they lack counts as much in a small corpus as in a large one.
+        ratio[rows["slot"].to_numpy(np.int64)] = np.log(0.99 * trusted / everywhere + 0.01)
+    return ratio
 
 
 def target_likeness(text: Column, ratio: np.ndarray) -> Column:

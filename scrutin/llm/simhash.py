@@ -94,6 +94,12 @@ def anchors(prints: np.ndarray, most_bits: int) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(keys), np.concatenate(rows)
 
 
+def _differing(a: np.ndarray, b: np.ndarray | np.int64) -> np.ndarray:
+    """Number of differing bits; of signed numbers numpy would count those of
+    the absolute value."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def spanning_links(prints: np.ndarray, most_bits: int) -> list[tuple[int, np.ndarray]]:
     """Links that join all fingerprints connected by steps of at most
     ``most_bits``: one fewer than there are fingerprints, not all pairs."""
@@ -102,7 +108,7 @@ def spanning_links(prints: np.ndarray, most_bits: int) -> list[tuple[int, np.nda
         reached, prints = [prints[0]], prints[1:]
         while reached and len(prints):
             one = reached.pop()
-            near = np.bitwise_count(prints ^ one) <= most_bits
+            near = _differing(prints, one) <= most_bits
             if near.any():
                 found.append((one, prints[near]))
                 reached.extend(prints[near])
@@ -119,7 +125,7 @@ def _compared(most_bits: int, most_rows: int):
         cuts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         sizes = np.diff(np.append(cuts, len(key)))
         two = cuts[sizes == 2]
-        near = two[np.bitwise_count(prints[two] ^ prints[two + 1]) <= most_bits]
+        near = two[_differing(prints[two], prints[two + 1]) <= most_bits]
         yield prints[near], prints[near + 1]
         for at, size in zip(cuts[sizes > 2], sizes[sizes > 2]):
             for one, others in spanning_links(prints[at : at + size], most_bits):
