@@ -22,12 +22,16 @@ def payload_text(value: Column) -> Column:
 
 
 def object_fields(text: Column) -> Column:
-    """Top-level field names when ``text`` is a JSON object, else NULL.
+    """Top-level field names when ``text`` is one JSON object, else NULL.
 
     Arrays, scalars, ``null``, empty or malformed text all give NULL, so this
-    doubles as the "is a JSON object" test.
-    """
-    return F.json_object_keys(text)
+    doubles as the "is a JSON object" test. Spark's own key reader stops at the
+    closing brace and allows single quotes; parsing the text as the only element
+    of an array also rules out what follows the object and every other departure
+    from JSON. A repeated field name is allowed (see ``ensure_utc``)."""
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    second = F.try_variant_get(alone, "$[1]", "variant")
+    return F.when(alone.isNotNull() & second.isNull() & text.rlike(r"\A[ \t\r\n]*\{"), F.json_object_keys(text))
 
 
 def has_field(fields: Column, name: str) -> Column:
@@ -50,6 +54,15 @@ def variant_text(v: Column) -> Column:
     return F.call_function("variant_get", v, F.lit("$"), F.lit("string"))
 
 
+def number_as_received(text: Column, name: str, parsed: Column) -> Column:
+    """``parsed``, or where that is a number which parsing may have respelled
+    (``1e5`` as ``100000.0``), the number after field ``name`` in the JSON
+    ``text``. Whole numbers keep their digits, so the text is rarely searched."""
+    respelled = parsed.rlike(r"\A-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?\z") & parsed.rlike("[.E]")
+    found = F.regexp_extract(text, rf'"{name}"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(respelled & (found != ""), found).otherwise(parsed)
+
+
 def is_falsy(v: Column) -> Column:
     """Truthiness test of a decoded JSON value.
 

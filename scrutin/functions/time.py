@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 instants with a "Z" or numeric offset, optional 1-9 digit fraction:
-# 2026-03-15T07:03:20.704698Z, 2026-03-15T08:03:58+01:00, 2026-03-15T07:03:58+0100
+# ISO-8601 instants with a "Z" or numeric offset, optional seconds and 1-9 digit
+# fraction: 2026-03-15T07:03:20.704698Z, 2026-03-15T08:03+01:00, ...:58+0100, ...:58+01
 ISO_INSTANT_PATTERNS = (
-    "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX",
-    "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XX",
+    "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX",
+    "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XX",
+    "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]X",
 )
 
+# The last millisecond of the year 9999; larger numbers are no epoch milliseconds.
+LAST_MILLISECOND = 253_402_300_799_999
+
 MINUTE_MS = 60_000
 
 
@@ -33,9 +37,11 @@ def parse_bucket(text: Column) -> Column:
     """Serving ``minute_bucket`` text -> TIMESTAMP.
 
     Digits only are epoch milliseconds; otherwise an ISO-8601 instant; any
-    other text (``""``, ``None``, ``1773558180000.0``) gives NULL.
+    other text (``""``, ``None``, ``1773558180000.0``) gives NULL, and so do
+    digits beyond the year 9999.
     """
-    millis = F.when(text.rlike(r"^[0-9]+$"), F.timestamp_millis(text.try_cast("long")))
+    number = F.when(text.rlike(r"^[0-9]+$"), text.try_cast("long"))
+    millis = F.timestamp_millis(F.when(number <= LAST_MILLISECOND, number))
     return F.coalesce(millis, parse_instant(text))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scrutin.functions import json as J
 from scrutin.functions.counts import to_count
@@ -96,10 +97,12 @@ def latest_per_key(
     updates: DataFrame, keys: list[str], order: list[str] | None = None, keep_order: bool = False
 ) -> DataFrame:
     """Current state of a versioned table: per key, the row whose ``order``
-    columns are largest (the order columns are kept with ``keep_order``). A
-    hash aggregate, so map-side partial maxima shrink the shuffle when one
-    key holds many versions."""
+    columns are largest (the order columns are kept with ``keep_order``).
+    Map-side partial maxima shrink the shuffle when one key holds many versions.
+    One number ordered by one column needs no sort: it is a hash aggregate."""
     order = order or VERSION_ORDER
     values = [c for c in updates.columns if c not in keys and (keep_order or c not in order)]
+    if len(order) == 1 and len(values) == 1 and updates.schema[values[0]].dataType in (T.LongType(), T.IntegerType()):
+        return updates.groupBy(*keys).agg(F.max_by(values[0], order[0]).alias(values[0]))
     latest = F.max_by(F.struct(*values), F.struct(*order)).alias("_v")
     return updates.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -22,9 +22,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scrutin.functions import json as J
-from scrutin.schemas import MESSAGE_KEY, REJECT_FIELDS, VARIANT_FIELDS, VOTE_FIELDS, WIRE_SCHEMA
+from scrutin.schemas import MESSAGE_KEY, REJECT_FIELDS, VARIANT_FIELDS, VOTE_FIELDS, VOTE_SCHEMA, WIRE_SCHEMA
 
 VALID = "valid"
 REJECTED = "rejected"
@@ -60,17 +61,16 @@ def wire_field(name: str) -> Column:
     """Declared event field as its declared type.
 
     A JSON string gives its text; any other JSON value in a string field
-    gives its JSON text, numbers as parsed (``1.50`` gives ``1.5``, ``0.0``
-    stays ``0.0``) and containers compact. For the VARIANT-decoded fields that
-    text is read from the payload, only on that rare branch.
+    gives its JSON text: numbers as received, containers compact. For the
+    VARIANT-decoded fields that text is read from the payload, only on that rare
+    branch.
     """
     c = F.col(f"wire.{name}")
-    if name not in VARIANT_FIELDS:
-        return c
-    return F.when(J.is_json_string(c), J.variant_text(c)).when(
-        c.isNotNull() & ~F.call_function("is_variant_null", c),
-        F.get_json_object(F.col("payload"), f"$.{name}"),
-    )
+    if name in VARIANT_FIELDS:
+        other = J.number_as_received(F.col("payload"), name, F.get_json_object(F.col("payload"), f"$.{name}"))
+        present = c.isNotNull() & ~F.call_function("is_variant_null", c)
+        return F.when(J.is_json_string(c), J.variant_text(c)).when(present, other)
+    return J.number_as_received(F.col("payload"), name, c) if VOTE_SCHEMA[name].dataType == T.StringType() else c
 
 
 def event_columns() -> list[Column]:
@@ -149,6 +149,20 @@ def rejected_feed(classified: DataFrame) -> DataFrame:
     )
 
 
+def rejected_records(classified: DataFrame) -> DataFrame:
+    """Rejected messages keyed by commune, the payload as received but for an
+    ``error_reason`` before its closing brace. A payload that has such a field
+    already is written anew with the reason in its place."""
+    reason = F.concat(F.lit('"error_reason": "'), F.col("error_reason"), F.lit('"}$1'))
+    added = F.when(F.size("fields") > 0, F.concat(F.lit(", "), reason)).otherwise(reason)
+    value = F.when(J.has_field(F.col("fields"), "error_reason"), J.with_field(F.col("payload"), "error_reason", F.col("error_reason")))
+    return classified.where(F.col("outcome") == REJECTED).select(
+        *MESSAGE_KEY,
+        record_key().alias("key"),
+        F.coalesce(value, F.regexp_replace("payload", r"\}([ \t\r\n]*)\z", added)).alias("value"),
+    )
+
+
 def quarantined_feed(classified: DataFrame) -> DataFrame:
     """Malformed messages with their raw key and value bytes."""
     return classified.where(F.col("outcome") == QUARANTINED).select(*MESSAGE_KEY, "key", "value")
@@ -194,12 +208,9 @@ def rejection_kpis(counts: DataFrame) -> DataFrame:
     )
 
 
-def observe_validation(classified: DataFrame, name: str = "validation") -> DataFrame:
-    """Attach per-batch counters, visible in the streaming query progress."""
-    return classified.observe(
-        name,
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("outcome") == VALID).alias("valid"),
-        F.count_if(F.col("outcome") == REJECTED).alias("rejected"),
-        F.count_if(F.col("outcome") == QUARANTINED).alias("quarantined"),
-    )
+def batch_metrics(classified: DataFrame) -> DataFrame:
+    """One row: rows read and the counters of ``validation_counts``."""
+    per_message = classified.groupBy(*MESSAGE_KEY, "outcome").agg(F.count(F.lit(1)).alias("_copies"))
+    rows = F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("input_rows")
+    counters = {o: F.count_if(F.col("outcome") == o).alias(o) for o in (VALID, REJECTED, QUARANTINED)}
+    return per_message.agg(rows, F.count(F.lit(1)).alias("messages"), *counters.values())

@@ -56,17 +56,19 @@ RECORD_TEXT_SCHEMA = T.StructType(
         T.StructField("value", T.StringType()),
     ]
 )
+MINUTE_ORDER = T.StructType([T.StructField("window_start", T.LongType())])
 
 
 class _Run:
-    """Folders and inputs of one run of a counting job."""
+    """Folders and inputs of one run of a counting job. A job that is given the
+    ``folder`` of an earlier run goes on from where that stopped."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, purpose: str):
+    def __init__(self, spark: SparkSession, data_dir: str, purpose: str, folder: str | None = None):
         ensure_utc(spark)
         use_rocksdb_state(spark)
         self.spark = spark
         self.data_dir = data_dir
-        self.root = fresh_folder(spark, purpose)
+        self.root = folder or fresh_folder(spark, purpose)
         self.ids = known_candidate_ids(spark, data_dir)
 
     def records(self) -> DataFrame:
@@ -98,28 +100,28 @@ def _minute_counts(run: _Run) -> DataFrame:
     return S.minute_counts_stream(S.valid_vote_stream(run.records(), run.ids))
 
 
-def running_votes_by_candidate(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
+def running_votes_by_candidate(spark: SparkSession, data_dir: str, trigger: dict | None = None, folder: str | None = None) -> DataFrame:
     """Streaming count of valid votes per candidate (latest state)."""
-    run = _Run(spark, data_dir, "votes-by-candidate")
+    run = _Run(spark, data_dir, "votes-by-candidate", folder)
     table = run.table("counts", CANDIDATE_COUNT_SCHEMA, ["candidate_id"])
     S.start_update_query(_candidate_counts(run), table, run.checkpoint("counts"), trigger).awaitTermination()
     return table.read()
 
 
-def running_rejections_by_reason(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
+def running_rejections_by_reason(spark: SparkSession, data_dir: str, trigger: dict | None = None, folder: str | None = None) -> DataFrame:
     """Streaming count of rejected votes per first failing rule."""
-    run = _Run(spark, data_dir, "rejections-by-reason")
+    run = _Run(spark, data_dir, "rejections-by-reason", folder)
     table = run.table("counts", REASON_COUNT_SCHEMA, ["error_reason"])
     S.start_update_query(_reason_counts(run), table, run.checkpoint("counts"), trigger).awaitTermination()
     return table.read()
 
 
 def running_votes_by_department_block(
-    spark: SparkSession, data_dir: str, trigger: dict | None = None
+    spark: SparkSession, data_dir: str, trigger: dict | None = None, folder: str | None = None
 ) -> DataFrame:
     """Streaming valid-vote count per department and block, also upserted into
     the department-block serving table (without the empty department)."""
-    run = _Run(spark, data_dir, "votes-by-department-block")
+    run = _Run(spark, data_dir, "votes-by-department-block", folder)
     counts_table = run.table("counts", DEPARTMENT_COUNT_SCHEMA, ["department_code", "candidate_block"])
     serving = run.table("votes_by_department_block", DEPARTMENT_BLOCK_SCHEMA, DEPARTMENT_BLOCK_KEY)
 
@@ -175,10 +177,10 @@ def _from_serving(table: KeyedTable) -> DataFrame:
     )
 
 
-def votes_by_city_minute(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
+def votes_by_city_minute(spark: SparkSession, data_dir: str, trigger: dict | None = None, folder: str | None = None) -> DataFrame:
     """Streaming per-minute event-time counts upserted into the commune-first
     and candidate-first serving tables; returns the commune-first table."""
-    run = _Run(spark, data_dir, "votes-by-city-minute")
+    run = _Run(spark, data_dir, "votes-by-city-minute", folder)
     city_table, candidate_table = _minute_tables(run)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -200,11 +202,11 @@ def votes_by_city_minute(spark: SparkSession, data_dir: str, trigger: dict | Non
 
 
 def late_vote_windows(
-    spark: SparkSession, data_dir: str, lateness: str = S.DEFAULT_LATENESS, trigger: dict | None = None
+    spark: SparkSession, data_dir: str, lateness: str = S.DEFAULT_LATENESS, trigger: dict | None = None, folder: str | None = None
 ) -> DataFrame:
     """Streaming per-minute counts that retire a window once the event-time
     watermark passes it, dropping votes that arrive later."""
-    run = _Run(spark, data_dir, "late-vote-windows")
+    run = _Run(spark, data_dir, "late-vote-windows", folder)
     table = run.table("counts", MINUTE_COUNT_SCHEMA, ["city_code", "candidate_id", "window_start"])
     counts = S.late_minute_counts_stream(run.records(), run.ids, lateness)
     S.start_update_query(counts, table, run.checkpoint("counts"), trigger).awaitTermination()
@@ -250,10 +252,13 @@ def department_leader_from_votes(spark: SparkSession, data_dir: str) -> DataFram
     return department_leaders(blocks)
 
 
-def publish_count_changelog(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
+def publish_count_changelog(spark: SparkSession, data_dir: str, trigger: dict | None = None, folder: str | None = None) -> DataFrame:
     """Publish the four running aggregates as keyed changelog records and
-    return the last version of each key."""
-    run = _Run(spark, data_dir, "count-changelog")
+    return the last version of each key.
+
+    A commune and candidate have one key and a record for each minute. All of
+    them are written; the one shown is the newest version of the newest minute."""
+    run = _Run(spark, data_dir, "count-changelog", folder)
     topics = {
         "candidate": (_candidate_counts(run), K.candidate_records),
         "reason": (_reason_counts(run), K.reason_records),
@@ -262,8 +267,11 @@ def publish_count_changelog(spark: SparkSession, data_dir: str, trigger: dict |
     }
     tables, queries = [], []
     for name, (counts, encode) in topics.items():
-        table = run.table(f"changelog/{name}", RECORD_TEXT_SCHEMA, ["topic", "key"])
-        queries.append(S.start_update_query(counts.transform(encode), table, run.checkpoint(name), trigger))
+        order = [f.name for f in MINUTE_ORDER] if name == "city_minute" else []
+        path = f"{run.root}/changelog/{name}"
+        table = KeyedTable(spark, path, RECORD_TEXT_SCHEMA, ["topic", "key"], [*order, "batch_id"], MINUTE_ORDER)
+        table = table if order else run.table(f"changelog/{name}", RECORD_TEXT_SCHEMA, ["topic", "key"])
+        queries.append(S.start_update_query(encode(counts, *order), table, run.checkpoint(name), trigger))
         tables.append(table)
     try:
         for q in queries:  # the four aggregations run side by side on the cluster

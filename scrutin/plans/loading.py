@@ -9,10 +9,11 @@ from scrutin.sources.records import stream_table
 from scrutin.streaming.loading import ServingTables, start_serving_load
 
 
-def run_serving_load(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> ServingTables:
-    """Stream ``count_changelog`` into the three serving tables."""
+def run_serving_load(spark: SparkSession, data_dir: str, trigger: dict | None = None, folder: str | None = None) -> ServingTables:
+    """Stream ``count_changelog`` into the three serving tables. Given the
+    ``folder`` of an earlier run, it loads only what came since."""
     ensure_utc(spark)
-    root = fresh_folder(spark, "serving-load")
+    root = folder or fresh_folder(spark, "serving-load")
     tables = ServingTables.at(spark, f"{root}/serving")
     query = start_serving_load(
         stream_table(spark, data_dir, "count_changelog"), tables, f"{root}/checkpoint", trigger

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scrutin.functions.counts import thousands
-from scrutin.functions.labels import block_color, block_label, normalize_block, party_color
+from scrutin.functions.labels import block_color, block_label, normalize_block
 from scrutin.functions.time import iso_utc, minute_label, parse_bucket
 from scrutin.operators import report as R
+from scrutin.operators.quality import rejection_kpis, validation_counts
 from scrutin.operators import serving as V
 from scrutin.plans.common import candidate_dimension, commune_dimension
 from scrutin.schemas import CITY_MINUTE_KEY, CITY_MINUTE_SCHEMA, DEPARTMENT_BLOCK_SCHEMA
@@ -158,6 +159,7 @@ def _panel(df: DataFrame, name: str, order: list, item, label, value, detail=Non
 
 # Row limits of the top-k panels.
 PANEL_LIMITS = {"top_candidate": 1, "top_communes": 10, "map_fallback_communes": 15}
+PANEL_PARTS = 256
 # Panels listed in item order rather than by descending value.
 ITEM_ORDERED_PANELS = ("votes_per_minute", "serving_row_counts")
 
@@ -195,12 +197,13 @@ def commune_minute_panels(
         .join(com, c("city_code") == c("_code"), "left")
     )
 
-    def entry(panel, item, label, value):
+    def entry(panel, item, label, value, block=None):
         return F.struct(
             F.lit(panel).alias("panel"),
             item.cast("string").alias("item"),
             label.cast("string").alias("label"),
             value.cast("long").alias("value"),
+            (F.lit(None) if block is None else block).cast("string").alias("block"),
         )
 
     cid, city, votes = c("candidate_id"), c("city_code"), c("votes")
@@ -211,7 +214,7 @@ def commune_minute_panels(
     minute = parse_bucket(c("minute_bucket"))
     per_candidate = [
         entry("votes_by_block", block, block_label(block), votes),
-        entry("votes_by_party", party, party, votes),
+        entry("votes_by_party", party, party, votes, block),
         entry("candidate_ranking", cid, name, votes),
         entry("top_candidate", cid, name, votes),
     ]
@@ -250,21 +253,29 @@ def commune_minute_panels(
         "value",
     )
     merged = (
-        exploded.unionByName(empty_table)
-        .unionByName(department_rows)
+        exploded.unionByName(empty_table, allowMissingColumns=True)
+        .unionByName(department_rows, allowMissingColumns=True)
         .groupBy("panel", "item")
-        .agg(F.max("label").alias("label"), F.sum("value").alias("value"))
+        .agg(F.max("label").alias("label"), F.sum("value").alias("value"), F.max("block").alias("block"))
     )
     order = F.when(c("panel").isin(*ITEM_ORDERED_PANELS), F.lit(0)).otherwise(-c("value"))
-    position = F.row_number().over(Window.partitionBy("panel").orderBy(order, F.asc_nulls_last("item")))
+    ranked = [order, F.asc_nulls_last("item")]
+    position = F.row_number().over(Window.partitionBy("panel").orderBy(*ranked))
+    # The first of a panel are among the first of its parts, so no task ranks
+    # every commune.
+    part = F.pmod(F.xxhash64("item"), F.lit(PANEL_PARTS))
+    in_part = F.row_number().over(Window.partitionBy("panel", "_part").orderBy(*ranked))
     limit = F.try_element_at(F.create_map(*[F.lit(x) for kv in PANEL_LIMITS.items() for x in kv]), c("panel"))
     detail = (
         F.when(c("panel") == "total_valid_votes", thousands(c("value")))
         .when(c("panel") == "votes_by_block", block_color(c("item")))
-        .when(c("panel") == "votes_by_party", party_color(c("item")))
+        .when(c("panel") == "votes_by_party", block_color(c("block")))
     )
     return (
-        merged.withColumn("position", position)
+        merged.withColumn("_part", part)
+        .withColumn("_in_part", in_part)
+        .where(limit.isNull() | (c("_in_part") <= limit))
+        .withColumn("position", position)
         .where(limit.isNull() | (c("position") <= limit))
         .select(
             "panel",
@@ -321,6 +332,17 @@ def election_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard_panels(*_dashboard_inputs(spark, data_dir))
 
 
+def rejection_panel(outcomes: DataFrame) -> DataFrame:
+    """Rejected votes and their share of all validated votes."""
+    kpis = rejection_kpis(validation_counts(outcomes))
+    entries = F.array(
+        F.struct(F.lit(1).alias("position"), F.lit("rejected_votes").alias("item"), F.lit("Rejected votes").alias("label"), F.col("rejected_votes").cast("double").alias("value")),
+        F.struct(F.lit(2).alias("position"), F.lit("rejection_rate").alias("item"), F.lit("Rejection rate").alias("label"), F.col("rejection_rate").alias("value")),
+    )
+    rows = kpis.select(F.explode(entries).alias("e")).select(F.lit("rejections").alias("panel"), "e.*")
+    return rows.withColumn("detail", F.lit(None).cast("string"))
+
+
 def live_election_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The election-night report computed end to end from raw messages: start
     every continuous query over ``vote_records`` (validation, running counts,
@@ -338,7 +360,8 @@ def live_election_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     night.await_all()
     shapes = flatten_departments(departments_table(spark, data_dir))
-    return dashboard_panels(night.city_minute.read(), night.department_block.read(), candidates, communes, shapes)
+    panels = dashboard_panels(night.city_minute.read(), night.department_block.read(), candidates, communes, shapes)
+    return panels.unionByName(rejection_panel(night.validation.outcomes.read()))
 
 
 def report_refresh_stream(spark: SparkSession, data_dir: str, every: str | None = None) -> DataFrame:

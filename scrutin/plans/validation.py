@@ -17,47 +17,22 @@ from scrutin.streaming import with_trigger
 from scrutin.streaming.validation import MESSAGE_FIELDS, ValidationTables, start_validation
 
 
-def run_validation(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> ValidationTables:
-    """Run the validation stream over ``vote_records`` and return its outputs."""
-    tables, _ = _run_validation(spark, data_dir, trigger)
-    return tables
-
-
-def _run_validation(spark, data_dir, trigger=None):
+def run_validation(spark: SparkSession, data_dir: str, trigger: dict | None = None, folder: str | None = None) -> ValidationTables:
+    """Run the validation stream over ``vote_records`` and return its outputs.
+    Given the ``folder`` of an earlier run, it reads only what came since."""
     ensure_utc(spark)
-    root = fresh_folder(spark, "validation")
+    root = folder or fresh_folder(spark, "validation")
     tables = ValidationTables.at(spark, f"{root}/out")
     records = stream_table(spark, data_dir, "vote_records")
-    query = start_validation(records, known_candidate_ids(spark, data_dir), tables, f"{root}/checkpoint", trigger)
-    query.awaitTermination()
-    return tables, query
+    ids = known_candidate_ids(spark, data_dir)
+    start_validation(records, ids, tables, f"{root}/checkpoint", trigger).awaitTermination()
+    return tables
 
 
 def validation_stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-micro-batch counters observed by the running validation job
-    (messages, valid, rejected, quarantined), as its monitoring feed.
-
-    The counters are Spark's observed metrics: each is aggregated on the
-    executors and only one small row per batch reaches the driver. They are
-    read from the query's recent progress, which keeps the last
-    ``spark.sql.streaming.numRecentProgressUpdates`` batches (100 by
-    default); a monitoring service attaches a ``StreamingQueryListener``
-    to the long-running query instead.
-    """
-    _, query = _run_validation(spark, data_dir)
-    rows = [
-        (p["batchId"], p["numInputRows"], *[int(p["observedMetrics"]["validation"][k]) for k in _COUNTERS])
-        for p in query.recentProgress
-        if "validation" in (p.get("observedMetrics") or {})
-    ]
-    return spark.createDataFrame(rows, METRICS_SCHEMA)
-
-
-_COUNTERS = ["messages", "valid", "rejected", "quarantined"]
-METRICS_SCHEMA = T.StructType(
-    [T.StructField("batch_id", T.LongType()), T.StructField("input_rows", T.LongType())]
-    + [T.StructField(k, T.LongType()) for k in _COUNTERS]
-)
+    """Counters of every micro-batch of the validation job (rows read, messages,
+    valid, rejected, quarantined), as its monitoring feed."""
+    return run_validation(spark, data_dir).metrics.read().withColumnRenamed("batch", "batch_id")
 
 
 def validate_vote_stream(spark: SparkSession, data_dir: str) -> DataFrame:

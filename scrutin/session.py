@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -16,11 +15,13 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC.
+    """Pin the session time zone to UTC and let JSON objects repeat a field name.
 
     Window bounds, epoch-millisecond conversions and report labels are all
-    expressed in UTC; a session in another zone would shift labels only.
+    expressed in UTC; a session in another zone would shift labels only. Of a
+    repeated field the last value counts, as for most JSON readers.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
@@ -56,11 +57,9 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared root for one run of a job."""
-    path = f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A new, unique folder name under the shared root for one run of a job.
+    Spark creates the folder with the first write to it."""
+    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 _CHECKED = "_scrutin_broadcast_checked"

@@ -20,8 +20,8 @@ from scrutin.operators.changelog import (
 )
 
 
-def _records(df: DataFrame, topic: str, key, value) -> DataFrame:
-    return df.select(F.lit(topic).alias("topic"), key.alias("key"), value.alias("value"))
+def _records(df: DataFrame, topic: str, key, value, *kept: str) -> DataFrame:
+    return df.select(F.lit(topic).alias("topic"), key.alias("key"), value.alias("value"), *kept)
 
 
 def candidate_records(counts: DataFrame) -> DataFrame:
@@ -58,7 +58,8 @@ def department_records(counts: DataFrame) -> DataFrame:
     )
 
 
-def city_minute_records(counts: DataFrame) -> DataFrame:
+def city_minute_records(counts: DataFrame, *kept: str) -> DataFrame:
+    """Records of per-minute counts; columns named in ``kept`` stay beside them."""
     c = F.col
     return _records(
         counts,
@@ -71,6 +72,7 @@ def city_minute_records(counts: DataFrame) -> DataFrame:
             ("WINDOW_END", c("window_end")),
             ("VOTES_IN_MINUTE", c("votes_in_minute")),
         ),
+        *kept,
     )
 
 

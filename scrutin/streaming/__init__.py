@@ -23,7 +23,6 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> "_Starter":
@@ -37,17 +36,10 @@ def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> "_Starter":
 class _Starter:
     """Starts a configured writer.
 
-    A bounded run (``availableNow``) differs from a long-running one in two
-    settings, both restored as soon as the query has started (each query
-    copies the session configuration when it starts, so other queries are
-    unaffected):
-
-    * it skips the maintenance-only micro-batches Spark adds after the data
-      to advance watermarks: in update mode they evict state but emit
-      nothing, so a run that ends there gives the same results without them;
-    * a new stateful query gets at most as many state partitions as the
-      cluster has task slots (more would only add state stores to open and
-      commit; a restarted query keeps the count in its checkpoint).
+    A bounded run (``availableNow``) skips the maintenance-only micro-batches
+    that Spark adds after the data to advance watermarks: in update mode they
+    evict state but emit nothing. The setting is restored as soon as the query
+    has started, since each query copies the session's configuration.
     """
 
     def __init__(self, writer: DataStreamWriter, bounded: bool):
@@ -58,10 +50,6 @@ class _Starter:
         if not self.bounded or spark is None:
             return self.writer.start()
         settings = {NO_DATA_BATCHES: "false"}
-        slots = _task_slots(spark)
-        partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
-        if slots and slots < partitions:
-            settings[SHUFFLE_PARTITIONS] = str(slots)
         previous = {k: spark.conf.get(k) for k in settings}
         for k, v in settings.items():
             spark.conf.set(k, v)
@@ -71,9 +59,3 @@ class _Starter:
             for k, v in previous.items():
                 spark.conf.set(k, v)
 
-
-def _task_slots(spark: SparkSession) -> int | None:
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:  # sessions without a local SparkContext
-        return None

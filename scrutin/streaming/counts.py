@@ -1,8 +1,7 @@
 """Running counts kept by stateful streaming aggregations.
 
-Valid (or rejected) messages are de-duplicated on their message key within a
-horizon of message time, so a replayed landing is counted once while the
-de-duplication state stays bounded. Each aggregation runs in ``update`` mode:
+Valid (or rejected) messages are de-duplicated on their message key, so a
+replayed landing is counted once and no vote is lost, however late it comes. Each aggregation runs in ``update`` mode:
 every micro-batch emits the groups whose count changed, and the keyed table
 keeps the latest version of each group.
 """
@@ -20,32 +19,28 @@ from scrutin.schemas import MESSAGE_KEY
 from scrutin.sinks.keyed import KeyedTable
 from scrutin.streaming import with_trigger
 
-# Copies of one message are expected within this much message time.
-DEFAULT_DEDUPE_HORIZON = "1 hour"
 # Late-data bound of the windowed counts that retire old windows.
 DEFAULT_LATENESS = "24 hours"
 
 
 def _once(df: DataFrame, horizon: str | None) -> DataFrame:
-    """Each message once. With a ``horizon`` the de-duplication state only
-    spans that much message time behind the newest message seen: keys older
-    than that are evicted, so a copy arriving after its key left the state
-    would count again. With ``None`` every message key is remembered, which
-    is exact but lets state grow with the stream."""
+    """Each message once. Every message key is remembered, on disk in RocksDB,
+    which is exact. A ``horizon`` bounds that state but loses votes: a message
+    further behind the newest one than this is dropped, copy or not."""
     if horizon is None:
         return df.dropDuplicates(MESSAGE_KEY)
     return df.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(MESSAGE_KEY)
 
 
 def valid_vote_stream(
-    records: DataFrame, known_ids: DataFrame, horizon: str | None = DEFAULT_DEDUPE_HORIZON
+    records: DataFrame, known_ids: DataFrame, horizon: str | None = None
 ) -> DataFrame:
     """Decoded valid votes, each message once."""
     return _once(Q.valid_events(Q.classify_messages(records, known_ids)), horizon)
 
 
 def rejected_vote_stream(
-    records: DataFrame, known_ids: DataFrame, horizon: str | None = DEFAULT_DEDUPE_HORIZON
+    records: DataFrame, known_ids: DataFrame, horizon: str | None = None
 ) -> DataFrame:
     classified = Q.classify_messages(records, known_ids)
     rejected = classified.where(F.col("outcome") == Q.REJECTED).select(*MESSAGE_KEY, "timestamp", "error_reason")
@@ -57,7 +52,7 @@ def enriched_vote_stream(
     known_ids: DataFrame,
     communes: DataFrame,
     candidates: DataFrame,
-    horizon: str | None = DEFAULT_DEDUPE_HORIZON,
+    horizon: str | None = None,
 ) -> DataFrame:
     """Valid votes with commune and candidate fields filled (stream-static joins)."""
     return enrich_votes(valid_vote_stream(records, known_ids, horizon), communes, candidates)
@@ -89,9 +84,12 @@ def late_minute_counts_stream(
     drop later arrivals for it.
 
     One event-time watermark serves both the de-duplication of copies (which
-    share their event time) and the retirement of windows.
+    share their event time) and the retirement of windows. A device clock that
+    runs ahead must not move it for everyone: an event time more than
+    ``lateness`` after the message's own time gives way to the latter.
     """
     valid = Q.valid_events(Q.classify_messages(records, known_ids))
-    timed = valid.withColumn("_vote_ts", C.event_time_column(valid)).withWatermark("_vote_ts", lateness)
+    at, bound = C.event_time_column(valid), F.col("timestamp") + F.expr(f"INTERVAL {lateness}")
+    timed = valid.withColumn("_vote_ts", F.when(at <= bound, at).otherwise(F.col("timestamp"))).withWatermark("_vote_ts", lateness)
     once = timed.dropDuplicatesWithinWatermark(MESSAGE_KEY)
     return C.windowed_counts(once, "_vote_ts")

@@ -6,6 +6,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,16 +35,21 @@ REJECTED_FEED_SCHEMA = T.StructType(
 QUARANTINE_SCHEMA = T.StructType(
     MESSAGE_FIELDS + [T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType())]
 )
+METRICS_SCHEMA = T.StructType(
+    [T.StructField(name, T.LongType()) for name in ("batch", "input_rows", "messages", "valid", "rejected", "quarantined")]
+)
 
 
 @dataclass
 class ValidationTables:
-    """The four outputs of the validation job, each keyed by message."""
+    """The four outputs of the validation job, each keyed by message, and the
+    counters of each micro-batch."""
 
     outcomes: KeyedTable
     valid: KeyedTable
     rejected: KeyedTable
     quarantined: KeyedTable
+    metrics: KeyedTable
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> "ValidationTables":
@@ -55,6 +61,7 @@ class ValidationTables:
             valid=table("valid", VALID_FEED_SCHEMA),
             rejected=table("rejected", REJECTED_FEED_SCHEMA),
             quarantined=table("quarantined", QUARANTINE_SCHEMA),
+            metrics=KeyedTable(spark, f"{root}/metrics", METRICS_SCHEMA, ["batch"]),
         )
 
 
@@ -67,10 +74,9 @@ def start_validation(
 ) -> StreamingQuery:
     """Classify each micro-batch once and write the four outputs from it.
 
-    Per-batch counters (messages, valid, rejected, quarantined) appear under
-    ``observedMetrics["validation"]`` of the query progress.
+    Its counters are stored with it, exact copies counted once.
     """
-    classified = Q.observe_validation(Q.classify_messages(records, known_ids))
+    classified = Q.classify_messages(records, known_ids)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -79,6 +85,7 @@ def start_validation(
             tables.valid.write_batch(Q.valid_feed(batch), batch_id)
             tables.rejected.write_batch(Q.rejected_feed(batch), batch_id)
             tables.quarantined.write_batch(Q.quarantined_feed(batch), batch_id)
+            tables.metrics.write_batch(Q.batch_metrics(batch).withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
         finally:
             batch.unpersist()
 

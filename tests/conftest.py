@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
+from scrutin.session import ensure_utc
+
 
 def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -51,6 +53,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    ensure_utc(session)
     yield session
     session.stop()
 

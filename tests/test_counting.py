@@ -7,6 +7,7 @@ import os
 import bruteforce as B
 from scrutin.operators import counts as C
 from scrutin.plans import counting
+from scrutin.plans.common import candidate_dimension, commune_dimension
 from scrutin.schemas import RECORD_SCHEMA
 from scrutin.sinks import changelog as K
 from scrutin.sinks.keyed import KeyedTable
@@ -111,7 +112,15 @@ def test_publish_changelog_shows_final_versions(spark, sf_small):
         assert got[("VOTE_COUNT_BY_CANDIDATE", cid)] == {"CANDIDATE_ID_V": cid, "TOTAL_VOTES": n}
     minutes = B.minute_counts(recs, cands)
     city = {k: v for k, v in got.items() if k[0] == "VOTE_COUNT_BY_CITY_MINUTE"}
-    assert len(city) == len({(c, k) for (c, k, _, _) in minutes})
+    newest = {}
+    for (c, k, start, end), n in minutes.items():
+        newest[c, k] = max(newest.get((c, k), (0, 0, 0)), (start, end, n))
+    want = {
+        json.dumps({"CITY_CODE": c, "CANDIDATE_ID": k}, separators=(",", ":"), ensure_ascii=False): v for (c, k), v in newest.items()
+    }
+    assert {k: (v["WINDOW_START"], v["WINDOW_END"], v["VOTES_IN_MINUTE"]) for (_, k), v in city.items()} == want
+    reasons = {r.error_reason: r.rejected_count for r in counting.running_rejections_by_reason(spark, sf_small).collect()}
+    assert {k[1]: v["REJECTED_COUNT"] for k, v in got.items() if k[0] == "REJECTED_BY_REASON"} == reasons
 
 
 def test_late_votes_are_dropped_after_the_bound(spark, scratch):
@@ -169,32 +178,57 @@ def test_count_streams_survive_restart_replay_and_copies(spark, odd_dir, scratch
     assert {r.candidate_id: r.total_votes for r in table.read().collect()} == want
 
 
-def test_dedupe_horizon_never_drops_a_message(spark, scratch):
-    # Three landing files; made-up votes. File b1 holds a message three hours
-    # behind the newest one, file b2 a copy of the first message.
+def test_votes_hours_behind_are_counted(spark, scratch, sf_small):
+    # Made-up votes, one landing file per micro-batch. Two batches after the
+    # newest message comes one from three hours before, then a copy of the first.
     landing = os.path.join(scratch, "landing")
-    os.makedirs(landing)
 
-    def row(offset, hour):
-        value = json.dumps({"vote_id": f"v{offset}", "signature_ok": True, "candidate_id": "C01", "city_code": "01004"}).encode()
+    def row(offset, hour, **changes):
+        vote = {"vote_id": f"v{offset}", "signature_ok": True, "candidate_id": "C01", "city_code": "01004", "department_code": "01"}
+        value = json.dumps(vote | changes).encode()
         return (b"01004", value, "vote_events_raw", 0, offset, dt.datetime(2026, 3, 15, hour, 0, 0))
 
-    for name, rows in (("b0", [row(0, 8), row(1, 11)]), ("b1", [row(2, 8)]), ("b2", [row(0, 8)])):
-        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, name))
+    def bad(offset, hour):
+        return row(offset, hour, signature_ok=False)
+
+    batches = [[row(0, 8), bad(10, 8)], [row(1, 11), bad(11, 11)], [row(2, 11)], [row(3, 12)], [row(4, 8), bad(12, 8)], [row(0, 8), bad(10, 8)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"b{i}"))
     ids = spark.createDataFrame([("C01",)], "candidate_id string")
-    from scrutin.plans.counting import CANDIDATE_COUNT_SCHEMA
+    communes, candidates = (f(spark, sf_small) for f in (commune_dimension, candidate_dimension))
+
+    def total(counts, column):
+        seen = {}
+        keys = [c for c in counts.columns if c not in (column, "window_end")]
+
+        def keep(batch, _):
+            seen.update({tuple(r[k] for k in keys): r[column] for r in batch.collect()})
 
-    def total(horizon, name):
-        table = KeyedTable(spark, os.path.join(scratch, name), CANDIDATE_COUNT_SCHEMA, ["candidate_id"])
-        valid = S.valid_vote_stream(stream_records(spark, landing, max_files_per_trigger=1), ids, horizon)
-        S.start_update_query(C.votes_by_candidate(valid), table, os.path.join(scratch, name + "-ckpt")).awaitTermination()
-        return {r.candidate_id: r.total_votes for r in table.read().collect()}
-
-    # Exact: every message once, the late one included, the copy ignored.
-    assert total(None, "exact") == {"C01": 3}
-    # One-hour horizon: the late message is not dropped; a copy is only
-    # recognised while its key is still held, so it may count again later.
-    assert total("1 hour", "bounded")["C01"] in (3, 4)
+        counts.writeStream.outputMode("update").foreachBatch(keep).option("checkpointLocation", os.path.join(scratch, column)).trigger(availableNow=True).start().awaitTermination()
+        return sum(seen.values())
+
+    def records():
+        return stream_records(spark, landing, max_files_per_trigger=1)
+
+    assert total(C.votes_by_candidate(S.valid_vote_stream(records(), ids)), "total_votes") == 5
+    assert total(C.rejections_by_reason(S.rejected_vote_stream(records(), ids)), "rejected_count") == 3
+    assert total(S.minute_counts_stream(S.valid_vote_stream(records(), ids)), "votes_in_minute") == 5
+    blocks = C.votes_by_department_block(S.enriched_vote_stream(records(), ids, communes, candidates))
+    assert total(blocks.withColumnRenamed("total_votes", "block_votes"), "block_votes") == 5
+
+
+def test_a_clock_ahead_does_not_close_windows(spark, scratch):
+    # Made-up votes; the second claims to come from 2099.
+    landing = os.path.join(scratch, "landing")
+    for i, time in enumerate(["2026-03-15T10:00:10Z", "2099-01-01T00:00:00Z", "2026-03-15T10:01:00Z", "2026-03-15T10:02:00Z", "2026-03-15T10:03:00Z"]):
+        vote = {"vote_id": f"v{i}", "signature_ok": True, "candidate_id": "C01", "city_code": "01004", "event_time": time}
+        rows = [(b"01004", json.dumps(vote).encode(), "vote_events_raw", 0, i, dt.datetime(2026, 3, 15, 10, i, 30))]
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"b{i}"))
+    ids = spark.createDataFrame([("C01",)], "candidate_id string")
+    table = KeyedTable(spark, os.path.join(scratch, "t"), counting.MINUTE_COUNT_SCHEMA, ["city_code", "candidate_id", "window_start"])
+    counts = S.late_minute_counts_stream(stream_records(spark, landing, max_files_per_trigger=1), ids)
+    S.start_update_query(counts, table, os.path.join(scratch, "c")).awaitTermination()
+    assert sum(r.votes_in_minute for r in table.read().collect()) == 5
 
 
 def test_late_vote_windows_job_keeps_everything_within_one_batch(spark, sf_small):

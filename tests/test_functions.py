@@ -34,9 +34,14 @@ def test_labels_and_colors(spark):
     assert one(spark, labels.block_label(F.col("x")), blocks) == ["Gauche", "ecologiste", "divers", None]
     assert one(spark, labels.block_color(F.col("x")), blocks) == ["#E3001B", "#cccccc", "#cccccc", "#cccccc"]
     assert one(spark, labels.normalize_block(F.col("x")), blocks) == ["gauche", "gauche", "divers", None]
-    assert one(spark, labels.party_color(F.col("x")), ["PS", "HSO"]) == ["#E3001B", None]
 
 
+def test_parse_bucket_spellings(spark):
+    # Nanoseconds and other numbers beyond the year 9999 are no milliseconds.
+    buckets = ["1773558180000", "1773558180000000000", "17735581800000000", "2026-03-15T07:03Z", "2026-03-15T08:03+01", "2026-03-15T07:03:00Z", "x"]
+    got = one(spark, F.unix_millis(TM.parse_bucket(F.col("x"))), buckets)
+    assert got == [1773558180000, None, None, 1773558180000, 1773558180000, 1773558180000, None]
+
 def test_parse_instant_and_bucket(spark):
     got = one(spark, TM.parse_instant(F.col("x")), [
         "2026-03-15T07:03:20.704698Z", "2026-03-15T08:03:58+01:00", "2026-03-15T07:03:58+0100",

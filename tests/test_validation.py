@@ -56,6 +56,13 @@ CASES = [
     (payload(city_code=""), "valid", None),
     (b"{bad", "quarantined", None),
     (b"[1]", "quarantined", None),
+    (payload() + b" trailing", "quarantined", None),
+    (payload() + payload(), "quarantined", None),
+    (payload() + b"," + payload(), "quarantined", None),
+    (payload().replace(b'"', b"'"), "quarantined", None),
+    (payload(channel="a b").replace(b"a b", b"a\tb"), "quarantined", None),
+    (b" \n" + payload() + b"\n", "valid", None),
+    (payload()[:-1] + b', "channel": "app", "channel": "booth"}', "valid", None),
     (b"null", "quarantined", None),
     (b'"text"', "quarantined", None),
     (b"", "quarantined", None),
@@ -158,15 +165,13 @@ def test_stream_restart_and_replay_match_batch(spark, odd_dir, scratch):
     )
 
 
-def test_observed_counters_are_published(spark, sf_small, scratch):
+def test_counters_are_stored_with_each_batch(spark, sf_small, scratch):
     ids = spark.read.parquet(f"{sf_small}/candidates.parquet").select("candidate_id").distinct()
     tables = ValidationTables.at(spark, os.path.join(scratch, "out"))
     landing = os.path.join(scratch, "landing")
     land_in_files(sf_small, "vote_records", landing, parts=1)
-    q = start_validation(stream_records(spark, landing), ids, tables, os.path.join(scratch, "ckpt"))
-    q.awaitTermination()
-    metrics = [p["observedMetrics"]["validation"] for p in q.recentProgress if "validation" in p.get("observedMetrics", {})]
-    assert metrics and sum(m["messages"] for m in metrics) >= tables.outcomes.read().count()
+    start_validation(stream_records(spark, landing), ids, tables, os.path.join(scratch, "ckpt")).awaitTermination()
+    assert sum(m.messages for m in tables.metrics.read().collect()) == tables.outcomes.read().count()
 
 
 def test_rejection_kpis_rate(spark):
@@ -218,9 +223,10 @@ def test_stream_metrics_add_up(spark, sf_small):
     rows = validation.validation_stream_metrics(spark, sf_small).collect()
     assert rows
     for r in rows:
-        assert r.messages == r.valid + r.rejected + r.quarantined == r.input_rows
-    total = sum(r.messages for r in rows)
-    assert total == spark.read.parquet(f"{sf_small}/vote_records.parquet").count()
+        assert r.messages == r.valid + r.rejected + r.quarantined <= r.input_rows
+    assert sum(r.input_rows for r in rows) == spark.read.parquet(f"{sf_small}/vote_records.parquet").count()
+    counts = validation.validation_counts(spark, sf_small).first()
+    assert [sum(r[c] for r in rows) for c in counts.asDict()] == list(counts)
 
 
 def _expected_event(obj):
