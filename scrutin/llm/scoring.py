@@ -26,7 +26,7 @@ from scrutin.llm import text as tx
 from scrutin.llm.tables import stored
 
 BLOCK_BYTES = 4 << 20
-RANGE_WORDS = 1 << 21
+RANGE_WORDS = 1 << 20
 PRIOR = 20.0
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text
 
