@@ -274,4 +274,4 @@ def test_non_string_values_keep_their_json_text(spark, ids):
     # Made-up payload with numbers and containers in string fields.
     value = b'{"vote_id": 0.0, "city_code": 75056, "candidate_id": ["C01"], "election_id": 1.50, "channel": null}'
     row = Q.classify_messages(records_of(spark, [value]), ids).select(*Q.event_columns()).first()
-    assert (row.vote_id, row.city_code, row.candidate_id, row.election_id, row.channel) == ("0.0", "75056", '["C01"]', "1.5", None)
+    assert (row.vote_id, row.city_code, row.candidate_id, row.election_id, row.channel) == ("0.0", "75056", '["C01"]', "1.50", None)
