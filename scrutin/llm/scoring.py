@@ -93,10 +93,11 @@ def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     return tokens, pairs, of_text, np.unique(np.concatenate([tokens, pairs])), np.array(row["train"], bool)
 
 
-def _cuts(keys: np.ndarray, ranges: int) -> np.ndarray:
-    """Where each of the equal ranges of hashes begins among sorted keys."""
-    edges = np.array([(i << 64) // ranges for i in range(ranges)], np.uint64)
-    return np.append(np.searchsorted(keys, edges), len(keys))
+def _by_range(keys: np.ndarray, ranges: int) -> tuple[np.ndarray, list[slice]]:
+    """The equal ranges of hashes that sorted keys fall in, and the keys of each.
+    Ranges without a key are left out, so a block never has more than its keys."""
+    own, begin = np.unique((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), return_index=True)
+    return own.astype(np.int64), [slice(a, b) for a, b in zip(begin, np.append(begin[1:], len(keys)))]
 
 
 def score_texts(docs: DataFrame, prior: float = PRIOR) -> DataFrame:
@@ -118,20 +119,18 @@ def score_texts(docs: DataFrame, prior: float = PRIOR) -> DataFrame:
             single = np.zeros(len(keys), bool)
             single[np.searchsorted(keys, tokens)] = True
             counts = np.bincount(np.searchsorted(keys, np.concatenate([tokens[learned], pairs[learned]])), minlength=len(keys))
-            cuts = _cuts(keys, ranges)
-            steps = [_planes(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(cuts, cuts[1:])]
+            found, parts = _by_range(keys, ranges)
+            steps = [_planes(np.diff(keys[part], prepend=np.uint64(0))) for part in parts]
             # The lowest bit tells words from pairs.
-            held = [_planes((counts[a:b] * 2 + single[a:b]).astype(np.uint32)) for a, b in zip(cuts, cuts[1:])]
+            held = [_planes((counts[part] * 2 + single[part]).astype(np.uint32)) for part in parts]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([row["block"]] * ranges), pa.array(np.arange(ranges)), pa.array(steps, pa.binary()), pa.array(held, pa.binary())],
+                [pa.array([row["block"]] * len(found)), pa.array(found), pa.array(steps, pa.binary()), pa.array(held, pa.binary())],
                 ["block", "range", "keys", "counts"],
             )
 
     def counted(table: pa.Table) -> pa.Table:
         keys = [np.cumsum(_values(k.as_py(), np.uint64), dtype=np.uint64) for k in table["keys"]]
         held = [_values(c.as_py(), np.uint32) for c in table["counts"]]
-        if not sum(map(len, keys)):
-            return table.select(["block", "range", "counts"]).append_column("n", pa.array([0] * len(keys))).append_column("v", pa.array([0] * len(keys)))
         known, which = np.unique(np.concatenate(keys), return_inverse=True)
         flat = np.concatenate(held)
         sums = np.bincount(which, flat >> 1).astype(np.int64)
