@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections import deque
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -96,10 +97,10 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, open_bins: int = OPEN_B
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        first, rows = TaskContext.get().partitionId() << 40, list(batches)
-        lengths = (n for batch in rows for n in batch.column("length").to_pylist())
-        places = best_fit(lengths, size, open_bins)
-        for batch in rows:
+        first, waiting = TaskContext.get().partitionId() << 40, deque()
+        places = best_fit(iter(waiting.popleft, None), size, open_bins)
+        for batch in batches:
+            waiting.extend(batch.column("length").to_pylist())
             found = np.array([next(places) for _ in range(batch.num_rows)], np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found[:, 0] + first), pa.array(found[:, 1])], [*batch.schema.names, "sequence_id", "offset"])
 
