@@ -80,7 +80,7 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(table_path(data_dir, "labels"))
     good = labels.filter("quality = 1 and doc_id is not null").select("doc_id").distinct()
     trusted = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rules.TRUSTED_ROWS).withColumn("trusted", F.lit(True))
-    return rules.quality_rules(docs, rules.fit_ratio(docs.join(F.broadcast(trusted), "doc_id", "left")))
+    return rules.quality_rules(docs, rules.fit_ratio(docs.select("doc_id", "text").join(F.broadcast(trusted), "doc_id", "left")))
 
 
 def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
