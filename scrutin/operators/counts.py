@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrutin.functions.time import event_instant
+from scrutin.functions.time import MINUTE_MS, event_instant
 
 
 def votes_by_candidate(valid: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def votes_by_department_block(enriched: DataFrame) -> DataFrame:
     )
 
 
-def event_time_column(valid: DataFrame) -> Column:
+def event_time_column() -> Column:
     """Vote time: ``event_time`` when it is an ISO-8601 instant, else the
     message timestamp."""
     return event_instant(F.col("event_time"), F.col("timestamp"))
@@ -53,7 +53,7 @@ def votes_by_city_minute(valid: DataFrame, time_col: Column | None = None) -> Da
     ``F.col("timestamp")`` to window on message arrival instead. Window
     bounds are epoch milliseconds. A NULL commune is dropped, ``""`` kept.
     """
-    ts = time_col if time_col is not None else event_time_column(valid)
+    ts = time_col if time_col is not None else event_time_column()
     return windowed_counts(valid.withColumn("_vote_ts", ts), "_vote_ts")
 
 
@@ -72,3 +72,63 @@ def windowed_counts(valid: DataFrame, ts_col: str) -> DataFrame:
             "votes_in_minute",
         )
     )
+
+
+# The counts that ``combined_counts`` keeps together.
+BY_CANDIDATE, BY_REASON, BY_DEPARTMENT_BLOCK, BY_CITY_MINUTE = "candidate", "reason", "department_block", "city_minute"
+
+
+def count_entries() -> Column:
+    """The counts that one enriched message belongs to, as an array of
+    ``(count, code, item, window_start)``: a rejected vote counts for its reason, a
+    valid one for its candidate, department and block, and commune and minute."""
+    c = F.col
+    minute = F.unix_millis(F.date_trunc("minute", event_time_column()))
+
+    def entry(name: str, condition: Column, code: Column, item: Column | None = None, start: Column | None = None) -> Column:
+        parts = F.struct(
+            F.lit(name).alias("count"),
+            code.alias("code"),
+            (F.lit(None) if item is None else item).cast("string").alias("item"),
+            (F.lit(None) if start is None else start).cast("long").alias("window_start"),
+        )
+        return F.when(condition, parts)
+
+    valid = c("error_reason").isNull()
+    return F.array_compact(
+        F.array(
+            entry(BY_REASON, ~valid, c("error_reason")),
+            entry(BY_CANDIDATE, valid & c("candidate_id").isNotNull(), c("candidate_id")),
+            entry(
+                BY_DEPARTMENT_BLOCK,
+                valid & c("department_code").isNotNull() & c("candidate_block").isNotNull(),
+                c("department_code"),
+                c("candidate_block"),
+            ),
+            entry(BY_CITY_MINUTE, valid & c("city_code").isNotNull() & minute.isNotNull(), c("city_code"), c("candidate_id"), minute),
+        )
+    )
+
+
+def combined_counts(entries: DataFrame) -> DataFrame:
+    """All counts of ``entries(entries)`` in one aggregate."""
+    return entries.select(F.explode("entries").alias("e")).groupBy("e.count", "e.code", "e.item", "e.window_start").agg(F.count(F.lit(1)).alias("n"))
+
+
+def one_count(combined: DataFrame, name: str) -> DataFrame:
+    """One of the ``combined_counts``, in the columns of the function that
+    computes it alone."""
+    c = F.col
+    columns = {
+        BY_CANDIDATE: [c("code").alias("candidate_id"), c("n").alias("total_votes")],
+        BY_REASON: [c("code").alias("error_reason"), c("n").alias("rejected_count")],
+        BY_DEPARTMENT_BLOCK: [c("code").alias("department_code"), c("item").alias("candidate_block"), c("n").alias("total_votes")],
+        BY_CITY_MINUTE: [
+            c("code").alias("city_code"),
+            c("item").alias("candidate_id"),
+            "window_start",
+            (c("window_start") + MINUTE_MS).alias("window_end"),
+            c("n").alias("votes_in_minute"),
+        ],
+    }
+    return combined.where(c("count") == name).select(*columns[name])

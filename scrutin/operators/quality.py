@@ -176,6 +176,14 @@ def valid_events(classified: DataFrame) -> DataFrame:
     )
 
 
+def judged_events(classified: DataFrame) -> DataFrame:
+    """Valid and rejected messages decoded as by ``valid_events``, with the
+    ``error_reason`` of the rejected."""
+    return classified.where(F.col("outcome") != QUARANTINED).select(
+        *MESSAGE_KEY, "timestamp", "fields", "error_reason", *event_columns()
+    )
+
+
 def decoded_events(parsed: DataFrame) -> DataFrame:
     """Every JSON-object message of ``parse_messages`` output decoded to the
     sixteen event columns; no quality rule applied."""

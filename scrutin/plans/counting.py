@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,11 +91,15 @@ def _reason_counts(run: _Run) -> DataFrame:
     return C.rejections_by_reason(S.rejected_vote_stream(run.records(), run.ids))
 
 
+def _dimensions(run: _Run) -> tuple[DataFrame, DataFrame]:
+    return (
+        bounded_broadcast(commune_dimension(run.spark, run.data_dir)),
+        bounded_broadcast(candidate_dimension(run.spark, run.data_dir)),
+    )
+
+
 def _department_counts(run: _Run) -> DataFrame:
-    communes = bounded_broadcast(commune_dimension(run.spark, run.data_dir))
-    candidates = bounded_broadcast(candidate_dimension(run.spark, run.data_dir))
-    enriched = S.enriched_vote_stream(run.records(), run.ids, communes, candidates)
-    return C.votes_by_department_block(enriched)
+    return C.votes_by_department_block(S.enriched_vote_stream(run.records(), run.ids, *_dimensions(run)))
 
 
 def _minute_counts(run: _Run) -> DataFrame:
@@ -259,29 +265,18 @@ def publish_count_changelog(spark: SparkSession, data_dir: str, trigger: dict |
     A commune and candidate have one key and a record for each minute. All of
     them are written; the one shown is the newest version of the newest minute."""
     run = _Run(spark, data_dir, "count-changelog", folder)
-    topics = {
-        "candidate": (_candidate_counts(run), K.candidate_records),
-        "reason": (_reason_counts(run), K.reason_records),
-        "department": (_department_counts(run), K.department_records),
-        "city_minute": (_minute_counts(run), K.city_minute_records),
+    minute_order = [f.name for f in MINUTE_ORDER]
+    encoders = {
+        C.BY_CANDIDATE: K.candidate_records,
+        C.BY_REASON: K.reason_records,
+        C.BY_DEPARTMENT_BLOCK: K.department_records,
+        C.BY_CITY_MINUTE: lambda counts: K.city_minute_records(counts, *minute_order),
     }
-    tables, queries = [], []
-    for name, (counts, encode) in topics.items():
-        order = [f.name for f in MINUTE_ORDER] if name == "city_minute" else []
-        path = f"{run.root}/changelog/{name}"
-        table = KeyedTable(spark, path, RECORD_TEXT_SCHEMA, ["topic", "key"], [*order, "batch_id"], MINUTE_ORDER)
-        table = table if order else run.table(f"changelog/{name}", RECORD_TEXT_SCHEMA, ["topic", "key"])
-        queries.append(S.start_update_query(encode(counts, *order), table, run.checkpoint(name), trigger))
-        tables.append(table)
-    try:
-        for q in queries:  # the four aggregations run side by side on the cluster
-            q.awaitTermination()
-    finally:
-        for q in queries:
-            if q.isActive:
-                q.stop()
-    reads = [t.read() for t in tables]
-    out = reads[0]
-    for r in reads[1:]:
-        out = out.unionByName(r)
-    return out
+    tables = {name: run.table(f"changelog/{name}", RECORD_TEXT_SCHEMA, ["topic", "key"]) for name in encoders}
+    tables[C.BY_CITY_MINUTE] = KeyedTable(
+        spark, f"{run.root}/changelog/{C.BY_CITY_MINUTE}", RECORD_TEXT_SCHEMA, ["topic", "key"], [*minute_order, "batch_id"], MINUTE_ORDER
+    )
+    writes = [(tables[name], lambda b, name=name: encoders[name](C.one_count(b, name))) for name in encoders]
+    counts = S.combined_count_stream(run.records(), run.ids, *_dimensions(run))
+    S.start_combined_query(counts, writes, run.checkpoint("counts"), trigger).awaitTermination()
+    return reduce(DataFrame.unionByName, (t.read() for t in tables.values()))

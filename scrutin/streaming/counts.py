@@ -1,13 +1,15 @@
 """Running counts kept by stateful streaming aggregations.
 
 Valid (or rejected) messages are de-duplicated on their message key, so a
-replayed landing is counted once and no vote is lost, however late it comes. Each aggregation runs in ``update`` mode:
-every micro-batch emits the groups whose count changed, and the keyed table
+replayed landing is counted once and no vote is lost, however late it comes.
+Each aggregation runs in ``update`` mode: every micro-batch emits the groups whose count changed, and the keyed table
 keeps the latest version of each group.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,6 +60,44 @@ def enriched_vote_stream(
     return enrich_votes(valid_vote_stream(records, known_ids, horizon), communes, candidates)
 
 
+def combined_count_stream(
+    records: DataFrame,
+    known_ids: DataFrame,
+    communes: DataFrame,
+    candidates: DataFrame,
+    horizon: str | None = None,
+) -> DataFrame:
+    """All running counts from one pass over the messages: each is read, parsed
+    and remembered once. Only its entries, not its payload, are shuffled."""
+    events = enrich_votes(Q.judged_events(Q.classify_messages(records, known_ids)), communes, candidates)
+    return C.combined_counts(_once(events.select(*MESSAGE_KEY, "timestamp", C.count_entries().alias("entries")), horizon))
+
+
+def start_combined_query(
+    counts: DataFrame,
+    writes: list[tuple[KeyedTable, Callable[[DataFrame], DataFrame]]],
+    checkpoint: str,
+    trigger: dict | None = None,
+    compact_every: int | None = None,
+) -> StreamingQuery:
+    """Upsert each batch's changed groups into several tables, each through its
+    own projection. With ``compact_every`` the tables are compacted after that
+    many batches, so that reading them costs no more as the stream goes on."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for table, project in writes:
+                table.write_batch(project(batch), batch_id)
+                if compact_every and batch_id % compact_every == compact_every - 1:
+                    table.compact()
+        finally:
+            batch.unpersist()
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()
+
+
 def start_update_query(
     counts: DataFrame, table: KeyedTable, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -89,7 +129,7 @@ def late_minute_counts_stream(
     ``lateness`` after the message's own time gives way to the latter.
     """
     valid = Q.valid_events(Q.classify_messages(records, known_ids))
-    at, bound = C.event_time_column(valid), F.col("timestamp") + F.expr(f"INTERVAL {lateness}")
+    at, bound = C.event_time_column(), F.col("timestamp") + F.expr(f"INTERVAL {lateness}")
     timed = valid.withColumn("_vote_ts", F.when(at <= bound, at).otherwise(F.col("timestamp"))).withWatermark("_vote_ts", lateness)
     once = timed.dropDuplicatesWithinWatermark(MESSAGE_KEY)
     return C.windowed_counts(once, "_vote_ts")

@@ -3,14 +3,12 @@
 ``start_election_night`` starts, from one stream of raw vote messages:
 
 * the validation job (valid, rejected and quarantined outputs);
-* running counts per candidate and per rejection reason;
-* running counts per department and block, upserted into the department
-  serving table (without the empty department);
-* per-minute event-time counts, upserted into the commune-first and
-  candidate-first serving tables;
-
-and, optionally, the report refresh over the serving tables it maintains.
-Every query has its own checkpoint under ``root``, so each restarts
+* one counting job, which parses each message once for all of its counts: per
+  candidate and per rejection reason, per department and block (the department
+  serving table, without the empty department), and per commune, candidate and
+  event-time minute (the commune-first and candidate-first serving tables).
+
+Both have their own checkpoint under ``root``, so each restarts
 independently after a failure and replays only its own last batch.
 """
 
@@ -35,9 +33,11 @@ from scrutin.schemas import (
 from scrutin.session import bounded_broadcast
 from scrutin.sinks.keyed import KeyedTable
 from scrutin.streaming import counts as S
-from scrutin.streaming import use_rocksdb_state, with_trigger
+from scrutin.streaming import use_rocksdb_state
 from scrutin.streaming.validation import ValidationTables, start_validation
 
+COMPACT_EVERY = 100
+
 CANDIDATE_COUNTS = T.StructType(
     [T.StructField("candidate_id", T.StringType()), T.StructField("total_votes", T.LongType())]
 )
@@ -74,20 +74,6 @@ class ElectionNight:
                 q.stop()
 
 
-def _upsert_many(writes):
-    """foreachBatch body writing one persisted batch to several tables."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            for table, project in writes:
-                table.write_batch(project(batch), batch_id)
-        finally:
-            batch.unpersist()
-
-    return write
-
-
 def start_election_night(
     spark: SparkSession,
     records: DataFrame,
@@ -95,10 +81,12 @@ def start_election_night(
     communes: DataFrame,
     root: str,
     trigger: dict | None = None,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> ElectionNight:
     """Start every continuous query of the night over ``records`` (a stream in
     the records envelope). ``candidates`` and ``communes`` hold one row per
-    key; they are broadcast once their size is checked."""
+    key; they are broadcast once their size is checked. The counting tables are
+    compacted after every ``compact_every`` micro-batches."""
     use_rocksdb_state(spark)
     candidates = bounded_broadcast(candidates)
     communes = bounded_broadcast(communes)
@@ -120,50 +108,29 @@ def start_election_night(
     def checkpoint(name: str) -> str:
         return f"{root}/checkpoints/{name}"
 
-    def update(counts: DataFrame, name: str, writes) -> StreamingQuery:
-        writer = (
-            counts.writeStream.outputMode("update")
-            .foreachBatch(_upsert_many(writes))
-            .option("checkpointLocation", checkpoint(name))
+    def department_rows(batch: DataFrame) -> DataFrame:
+        return C.one_count(batch, C.BY_DEPARTMENT_BLOCK).where(F.col("department_code") != "").select(
+            "department_code",
+            F.col("candidate_block").alias("block"),
+            F.col("total_votes").alias("votes_count"),
         )
-        return with_trigger(writer, trigger).start()
 
-    valid = S.valid_vote_stream(records, ids)
-    night.queries.append(start_validation(records, ids, night.validation, checkpoint("validation"), trigger))
-    night.queries.append(update(C.votes_by_candidate(valid), "by_candidate", [(night.by_candidate, lambda b: b)]))
-    night.queries.append(
-        update(C.rejections_by_reason(S.rejected_vote_stream(records, ids)), "by_reason", [(night.by_reason, lambda b: b)])
-    )
-    departments = C.votes_by_department_block(S.enriched_vote_stream(records, ids, communes, candidates))
-    night.queries.append(
-        update(
-            departments,
-            "by_department_block",
-            [
-                (
-                    night.department_block,
-                    lambda b: b.where(F.col("department_code") != "").select(
-                        "department_code",
-                        F.col("candidate_block").alias("block"),
-                        F.col("total_votes").alias("votes_count"),
-                    ),
-                )
-            ],
-        )
-    )
     def minute_rows(batch: DataFrame) -> DataFrame:
-        return batch.select(
+        return C.one_count(batch, C.BY_CITY_MINUTE).select(
             "city_code",
             F.col("window_start").cast("string").alias("minute_bucket"),
             "candidate_id",
             F.col("votes_in_minute").alias("votes_count"),
         )
 
-    night.queries.append(
-        update(
-            S.minute_counts_stream(valid),
-            "by_city_minute",
-            [(night.city_minute, minute_rows), (night.candidate_city, minute_rows)],
-        )
-    )
+    writes = [
+        (night.by_candidate, lambda b: C.one_count(b, C.BY_CANDIDATE)),
+        (night.by_reason, lambda b: C.one_count(b, C.BY_REASON)),
+        (night.department_block, department_rows),
+        (night.city_minute, minute_rows),
+        (night.candidate_city, minute_rows),
+    ]
+    counts = S.combined_count_stream(records, ids, communes, candidates)
+    night.queries.append(start_validation(records, ids, night.validation, checkpoint("validation"), trigger))
+    night.queries.append(S.start_combined_query(counts, writes, checkpoint("counts"), trigger, compact_every))
     return night

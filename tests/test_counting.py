@@ -6,9 +6,11 @@ import os
 
 import bruteforce as B
 from scrutin.operators import counts as C
+from scrutin.operators import quality as Q
+from scrutin.operators.enrich import enrich_votes
 from scrutin.plans import counting
-from scrutin.plans.common import candidate_dimension, commune_dimension
-from scrutin.schemas import RECORD_SCHEMA
+from scrutin.plans.common import candidate_dimension, classified_votes, commune_dimension, valid_votes
+from scrutin.schemas import MESSAGE_KEY, RECORD_SCHEMA
 from scrutin.sinks import changelog as K
 from scrutin.sinks.keyed import KeyedTable
 from scrutin.sources.records import stream_records
@@ -235,3 +237,23 @@ def test_late_vote_windows_job_keeps_everything_within_one_batch(spark, sf_small
     late = {tuple(r) for r in counting.late_vote_windows(spark, sf_small).collect()}
     exact = {tuple(r) for r in counting.votes_by_city_minute(spark, sf_small).collect()}
     assert late == exact
+
+
+def test_combined_counts_equal_those_computed_alone(spark, odd_dir, sf_small):
+    for folder in (odd_dir, sf_small):
+        classified = classified_votes(spark, folder)
+        communes, candidates = commune_dimension(spark, folder), candidate_dimension(spark, folder)
+        enriched = enrich_votes(Q.judged_events(classified), communes, candidates).withColumn("entries", C.count_entries())
+        combined = C.combined_counts(enriched.select(*MESSAGE_KEY, "entries").distinct())
+        valid = valid_votes(spark, folder)
+        rejected = Q.outcomes(classified).where("outcome = 'rejected'").distinct()
+        alone = {
+            C.BY_CANDIDATE: C.votes_by_candidate(valid),
+            C.BY_REASON: C.rejections_by_reason(rejected),
+            C.BY_DEPARTMENT_BLOCK: C.votes_by_department_block(enrich_votes(valid, communes, candidates)),
+            C.BY_CITY_MINUTE: C.votes_by_city_minute(valid),
+        }
+        for name, counts in alone.items():
+            got = C.one_count(combined, name)
+            assert got.columns == counts.columns
+            assert sorted(map(tuple, got.collect())) == sorted(map(tuple, counts.collect())), name

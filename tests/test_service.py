@@ -19,8 +19,11 @@ def test_tables_maintained_together_match_the_specification(spark, odd_dir, scra
         candidate_dimension(spark, odd_dir),
         commune_dimension(spark, odd_dir),
         os.path.join(scratch, "night"),
+        compact_every=2,
     )
     night.await_all()
+    # The first two of the three batches are folded into a snapshot.
+    assert os.listdir(os.path.join(scratch, "night", "counts", "by_candidate", "snapshot")) == ["upto=1"]
     recs, cands, coms = B.load(odd_dir, "vote_records"), B.load(odd_dir, "candidates"), B.load(odd_dir, "communes")
 
     by_candidate = {}
