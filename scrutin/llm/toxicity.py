@@ -4,7 +4,8 @@ Features of a text are its words, their first 4 and 6 bytes (so that inflected
 forms share evidence), pairs of neighbours and pairs with one word between, all
 hashed to a fixed number of slots and counted once a text. FTRL-proximal fits
 one weight a slot with a rate of its own; its L1 term leaves most of them at
-exactly zero, so the model that is sent to the executors stays small.
+exactly zero, so the model that is sent to the executors stays small. That term
+also holds scores down, so they are calibrated on rows left out of a first fit.
 """
 
 from __future__ import annotations
@@ -72,6 +73,36 @@ def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, passes: int = 3, alpha:
     return ToxicityModel(slots, final[slots], float(final[-1]))
 
 
+def calibration(scores: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[float, float]:
+    """(scale, shift) that make log-odds of scores of rows that a model was not
+    fitted on, by Newton's method. As in Platt's scaling, both labels are drawn in
+    a little, so that it ends where scores tell them apart without fault."""
+    some, none = (labels == 1).sum(), (labels == 0).sum()
+    if not some or not none:
+        return 1.0, 0.0
+    wanted = np.where(labels == 1, (some + 1) / (some + 2), 1 / (none + 2))
+    x, out = np.stack([scores, np.ones(len(scores))], 1), np.array([1.0, 0.0])
+    for _ in range(steps):
+        p = 1.0 / (1.0 + np.exp(-np.clip(x @ out, -35, 35)))
+        curve = (x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
+        step = np.linalg.solve(curve, x.T @ (p - wanted))
+        out = out - step * min(1.0, 1.0 / (np.abs(step).max() + 1e-9))
+    return (float(out[0]), float(out[1])) if out[0] > 0 else (1.0, 0.0)
+
+
+def fit_calibrated(rows: list[np.ndarray], labels: np.ndarray) -> ToxicityModel:
+    """``fit_ftrl`` on all rows, with the calibration that suits a fit on four
+    fifths of them when it scores the rest."""
+    dense = np.zeros(1 << SLOT_BITS)
+    rest = np.arange(len(rows)) % 5 == 4
+    part = fit_ftrl([r for r, out in zip(rows, rest) if not out], labels[~rest])
+    dense[part.slots] = part.weights
+    scores = np.array([dense[r].sum() + part.bias for r, out in zip(rows, rest) if out])
+    scale, shift = calibration(scores, labels[rest])
+    model = fit_ftrl(rows, labels)
+    return ToxicityModel(model.slots, model.weights * scale, model.bias * scale + shift)
+
+
 def fit_toxicity(sample: DataFrame, most_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Fit on ``sample(place, text, label)``, of which the first ``most_rows`` by
     place count. Features are hashed where the texts lie; one task then runs the
@@ -94,7 +125,7 @@ def fit_toxicity(sample: DataFrame, most_rows: int = SAMPLE_ROWS) -> ToxicityMod
                 if len(rows) < most_rows:
                     rows.append(np.frombuffer(slots.as_buffer(), np.uint32).copy())
                     labels.append(label)
-        model = fit_ftrl(rows, np.array(labels, float))
+        model = fit_calibrated(rows, np.array(labels, float))
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.append(model.slots, -1)), pa.array(np.append(model.weights, model.bias))], ["slot", "weight"]
         )

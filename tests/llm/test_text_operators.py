@@ -249,6 +249,18 @@ def test_toxicity_on_held_out_rows(spark, odd_docs, no_docs):
     assert no_docs.select(toxicity.toxicity(F.col("text"), model)).count() == 0
 
 
+def test_calibrated_scores_are_log_odds():
+    draw = np.random.default_rng(6)
+    scores = draw.normal(0, 2, 20_000)
+    labels = (draw.random(20_000) < 1 / (1 + np.exp(-(1.5 * scores - 1)))).astype(float)
+    assert toxicity.calibration(scores, labels) == pytest.approx((1.5, -1), abs=0.1)
+    # Told apart without fault, but all below 0: the border moves between them.
+    scale, shift = toxicity.calibration(np.array([-5.0] * 50 + [-1.0] * 50), np.repeat([0.0, 1.0], 50))
+    assert -4 < -shift / scale < -2
+    assert toxicity.calibration(scores, np.zeros(20_000)) == (1.0, 0.0)
+    assert toxicity.calibration(np.zeros(0), np.zeros(0)) == (1.0, 0.0)
+
+
 def test_quality_on_held_out_rows(spark, odd_docs):
     docs, sample = labelled(spark, ["$$$", "###"], "quality")
     model = quality.fit_quality(docs, sample)
