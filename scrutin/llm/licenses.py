@@ -1,10 +1,12 @@
-"""License notices: exact phrases, and lines that hold most of a known notice.
-
-The second is a set-similarity join of all lines with a few templates. The words
-of the templates are put in the order of their frequency in the whole corpus. A
-line that holds the wanted share of a template must hold one of its rarest words
-(prefix filter), enough words (length filter), and after the first shared word
-enough of the rest (positional filter). Only lines that pass are compared.
+"""License notices: exact phrases, and passages that hold most of a known notice.
+
+The second is a set-similarity join of all windows of consecutive words with a
+few templates. A window runs across line breaks, since notices are wrapped, and
+is a little longer than its template. The words of the templates are put in the
+order of their frequency in the whole corpus. A window that holds the wanted
+share of a template must hold one of its rarest words (prefix filter), and within
+a window's length of that word enough words of the template (length and
+positional filter). Only around such words are windows compared.
 """
 
 from __future__ import annotations
@@ -46,14 +48,22 @@ def _hashed(text: str) -> np.ndarray:
     return tx.hashes(block.data, words.starts, words.ends, fold=True)[0]
 
 
+class Template(NamedTuple):
+    label: str
+    size: int  # different words
+    least: int  # how many of them a window must hold
+    width: int  # words in a window
+    own: np.ndarray  # for each rank, whether the template has the word
+    rare: np.ndarray  # the same for its rarest words, one of which a window must hold
+
+
 class Notices(NamedTuple):
-    """Templates as ranks of words, rarest first; ``words`` are their hashes in
+    """Templates over ranks of words, rarest first; ``words`` are their hashes in
     ascending order and ``ranks`` belong to them."""
 
     words: np.ndarray
     ranks: np.ndarray
-    templates: list[tuple[str, np.ndarray, int]]  # label, ranks, least overlap
-    by_rank: list[list[tuple[int, int]]]  # (template, place) of prefix words
+    templates: list[Template]
 
 
 def word_counts(docs: DataFrame, words: np.ndarray) -> dict[int, int]:
@@ -75,55 +85,73 @@ def word_counts(docs: DataFrame, words: np.ndarray) -> dict[int, int]:
 
 def prepare(docs: DataFrame, templates: dict[str, str] = TEMPLATES, least_share: float = LEAST_SHARE) -> Notices:
     """Order the templates' words by their frequency in ``docs``."""
-    sets = {label: np.unique(_hashed(text)) for label, text in templates.items()}
-    words = np.unique(np.concatenate(list(sets.values())))
+    hashed = [(label, _hashed(text)) for label, text in templates.items()]
+    words = np.unique(np.concatenate([own for _, own in hashed]))
     counts = word_counts(docs, words)
     ranks = np.empty(len(words), np.int64)
     ranks[sorted(range(len(words)), key=lambda i: (counts.get(i, 0), i))] = np.arange(len(words))
-    ready, by_rank = [], [[] for _ in words]
-    for number, (label, own) in enumerate(sets.items()):
-        order = np.sort(ranks[np.searchsorted(words, own)])
+    ready = []
+    for label, text in hashed:
+        order = np.unique(ranks[np.searchsorted(words, text)])
         least = int(np.ceil(least_share * len(order) - 1e-9))
-        ready.append((label, order, least))
-        for place, rank in enumerate(order[: len(order) - least + 1]):
-            by_rank[rank].append((number, place))
-    return Notices(words, ranks, ready, by_rank)
+        own, rare = np.zeros((2, len(words)), bool)
+        own[order] = rare[order[: len(order) - least + 1]] = True
+        ready.append(Template(label, len(order), least, int(np.ceil(len(text) / least_share)), own, rare))
+    return Notices(words, ranks, ready)
+
+
+class Passage(NamedTuple):
+    """Words ``first`` to ``last`` of a block hold the words ``held`` of a template."""
+
+    first: int
+    last: int
+    template: Template
+    held: frozenset[int]
 
 
-def _similar_lines(block: tx.Block, words: tx.Words, hashed: np.ndarray, notices: Notices) -> dict[int, dict[str, float]]:
-    """For each text with a similar line, the best share of each template."""
-    breaks = np.union1d(np.flatnonzero(block.data == ord("\n")), block.offsets[1:-1])
+def _passages(words: tx.Words, hashed: np.ndarray, notices: Notices) -> Iterator[Passage]:
+    """For each template the windows that hold enough of it, and no less of it
+    than the windows that begin one template word before and after."""
     at = np.minimum(np.searchsorted(notices.words, hashed), len(notices.words) - 1)
-    ranks = np.where(notices.words[at] == hashed, notices.ranks[at], -1)
-    in_prefix = np.array([bool(x) for x in notices.by_rank])
-    candidates = np.flatnonzero((ranks >= 0) & in_prefix[ranks])
-    lines = np.unique(np.searchsorted(breaks, words.starts[candidates], "right"))
-    edges = np.append(np.append(0, breaks), len(block.data))
+    known = np.flatnonzero(notices.words[at] == hashed)
+    known_ranks = notices.ranks[at[known]]
+    for template in notices.templates:
+        rare, own, width = known[template.rare[known_ranks]], template.own[known_ranks], template.width
+        places, ranks = known[own], known_ranks[own]
+        rare = rare[np.searchsorted(places, rare + width) - np.searchsorted(places, rare - width, "right") >= template.least]
+        if not len(rare):
+            continue
+        near = np.searchsorted(rare, places + width) > np.searchsorted(rare, places - width, "right")
+        places, ranks = places[near], ranks[near]
+        # A word counts for the windows that begin after the same word's last place.
+        order = np.argsort(ranks, kind="stable")
+        before = np.full(len(places), -1)
+        again = ranks[order[1:]] == ranks[order[:-1]]
+        before[order[1:][again]] = places[order[:-1][again]]
+        text = np.searchsorted(words.of_text, places, "right") - 1
+        begin = np.searchsorted(places, np.maximum(np.maximum(before, places - width) + 1, words.of_text[text]))
+        held = np.cumsum(np.bincount(begin, minlength=len(places)) - np.append(0, np.ones(len(places) - 1, np.int64)))
+        best = (held >= template.least) & (held >= np.append(held[1:], 0)) & (held >= np.append(0, held[:-1]))
+        ends = np.searchsorted(places, np.minimum(places + width, words.of_text[text + 1]))
+        for i in np.flatnonzero(best).tolist():
+            found, first = np.unique(ranks[i : ends[i]], return_index=True)
+            yield Passage(int(places[i]), int(places[i + first.max()]), template, frozenset(found.tolist()))
+
+
+def _similar_passages(words: tx.Words, hashed: np.ndarray, notices: Notices) -> dict[int, dict[str, float]]:
+    """For each text with a similar passage, the best share of each template."""
     found: dict[int, dict[str, float]] = {}
-    for first, last in zip(np.searchsorted(words.starts, edges[lines]), np.searchsorted(words.starts, edges[lines + 1])):
-        size, seen = len(np.unique(hashed[first:last])), np.unique(ranks[first:last])
-        seen = seen[seen >= 0]
-        tried = set()
-        for place_in_line, rank in enumerate(seen):
-            for number, place in notices.by_rank[rank]:
-                label, order, least = notices.templates[number]
-                if number in tried or size < least:
-                    continue
-                tried.add(number)
-                if 1 + min(len(order) - place - 1, len(seen) - place_in_line - 1) < least:
-                    continue
-                overlap = len(np.intersect1d(seen, order, assume_unique=True))
-                if overlap >= least:
-                    text = int(np.searchsorted(words.of_text, first, "right")) - 1
-                    best = found.setdefault(text, {})
-                    best[label] = max(best.get(label, 0.0), overlap / len(order))
+    for passage in _passages(words, hashed, notices):
+        best = found.setdefault(int(np.searchsorted(words.of_text, passage.first, "right")) - 1, {})
+        label = passage.template.label
+        best[label] = max(best.get(label, 0.0), len(passage.held) / passage.template.size)
     return found
 
 
 def scan(text: Column, notices: Notices) -> Column:
     """A struct of ``FIELDS`` for a text column: places of exact phrases, and the
     labels of both kinds. The score is 1 where a phrase stands, else the largest
-    share of a template that one line holds. Null is read as an empty text."""
+    share of a template that one passage holds. Null is read as an empty text."""
     phrases = [(_hashed(phrase), label) for phrase, label in PHRASES.items()]
 
     @F.arrow_udf(FIELDS)
@@ -139,7 +167,7 @@ def scan(text: Column, notices: Notices) -> Column:
                         text = int(np.searchsorted(words.of_text, at, "right")) - 1
                         if at + len(phrase) <= words.of_text[text + 1]:
                             places.setdefault(text, []).append((at - int(words.of_text[text]), label))
-            similar = _similar_lines(block, words, hashed, notices)
+            similar = _similar_passages(words, hashed, notices)
             for text, n in enumerate(words.counts.tolist()):
                 own, near = places.get(text, []), similar.get(text, {})
                 base = {label for _, label in own}

@@ -5,7 +5,7 @@ import os
 import re
 import zlib
 from collections import Counter
-from math import log10
+from math import ceil, log10
 
 import numpy as np
 import pyarrow as pa
@@ -196,13 +196,34 @@ def test_license_lines(spark, odd_docs, no_docs):
     assert [rows[i].labels for i in (2, 3, 4)] == ["apache", "", ""]
     notices = licenses.prepare(no_docs)
     assert licenses.license_notices(odd_docs, notices).count() == odd_docs.count()
-    # Every line against every template, without any filter.
+    # Every window against every template, without any filter.
     vocabulary = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-    sets = {k: set(vocabulary.findall(lower(t))) for k, t in licenses.TEMPLATES.items()}
+    templates = {k: vocabulary.findall(lower(t)) for k, t in licenses.TEMPLATES.items()}
     for i, text in enumerate(texts):
-        lines = [set(vocabulary.findall(lower(line))) for line in text.split("\n")]
-        near = {k for k, s in sets.items() if any(len(s & line) >= 0.8 * len(s) for line in lines)}
-        assert near == {x for x in rows[i].labels.split(",") if x in sets}
+        words = vocabulary.findall(lower(text))
+        near = {k for k, t in templates.items() if any(len(set(t) & set(words[a : a + ceil(len(t) / 0.8)])) >= 0.8 * len(set(t)) for a in range(len(words)))}
+        assert near == {x for x in rows[i].labels.split(",") if x in templates}
+
+
+# The openings of three licenses in their usual layout.
+WRAPPED = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal""",
+    "BSD-3-Clause": """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:""",
+    "MPL-2.0": """# This Source Code Form is subject to the terms of the Mozilla Public
+# License, v. 2.0. If a copy of the MPL was not distributed with this""",
+}
+
+
+def test_wrapped_license_notices(spark):
+    scattered = " ".join(f"{w} " + "word " * 9 for w in licenses.TEMPLATES["MIT"].split())
+    texts = [*WRAPPED.values(), "\n\n".join(WRAPPED.values()), scattered]
+    # Split between two texts, a notice is in neither.
+    texts += WRAPPED["MIT"].split("\n")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r.labels for r in licenses.license_notices(docs, licenses.prepare(docs)).collect()}
+    assert [found[i] for i in range(len(texts))] == [*WRAPPED, "BSD-3-Clause,MIT,MPL-2.0", "", "", ""]
 
 
 def test_languages(spark, odd_docs, no_docs):
