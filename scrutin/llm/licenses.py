@@ -11,7 +11,7 @@ positional filter). Only around such words are windows compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -28,16 +28,49 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-# Notices as their licenses recommend them, by SPDX name.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-}
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"""
+_BSD_2 = f"""{_BSD}: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+_BSD_ADVERTISING = "All advertising materials mentioning features or use of this software must display the following acknowledgement: This product includes software developed by"
+_BSD_NAMES = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+
+
+def _creative_commons() -> Iterator[tuple[str, str]]:
+    parts = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+    for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
+        name = "-".join(parts[part] for part in kind.split("-"))
+        for version, area in (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
+            yield f"CC-{kind}-{version}", f"This work is licensed under a Creative Commons {name} {version} {area} License"
+            yield f"CC-{kind}-{version}", f"Licensed under CC {kind} {version}"
+
+
+def _gnu() -> Iterator[tuple[str, str]]:
+    kinds = {"GPL": ("General", "1 2 3"), "LGPL": ("Lesser General", "2.1 3"), "AGPL": ("Affero General", "3")}
+    for short, (name, versions) in kinds.items():
+        for version in versions.split():
+            label = f"{short}-{version}" if "." in version else f"{short}-{version}.0"
+            yield label, f"This work is licensed under the GNU {name} Public License, version {version}"
+            yield label, f"under the terms of the GNU {name} Public License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version"
+    yield "LGPL-2.0", "This work is licensed under the GNU Library General Public License, version 2"
+
+
+# Notices as their licenses recommend them, by SPDX name, with those of the
+# versions and variants that share most of their words. The opening that all BSD
+# licenses share counts as the one with three clauses if no more of it is there.
+TEMPLATES = (
+    ("Apache-1.1", "Licensed under the Apache Software License, Version 1.1"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("BSD-3-Clause", _BSD),
+    ("BSD-2-Clause", _BSD_2),
+    ("BSD-3-Clause", f"{_BSD_2} {_BSD_NAMES}"),
+    ("BSD-4-Clause", f"{_BSD_2} {_BSD_ADVERTISING} {_BSD_NAMES}"),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    *_creative_commons(),
+    *_gnu(),
+)
 LEAST_SHARE = 0.8
 FIELDS = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
 
@@ -55,6 +88,8 @@ class Template(NamedTuple):
     width: int  # words in a window
     own: np.ndarray  # for each rank, whether the template has the word
     rare: np.ndarray  # the same for its rarest words, one of which a window must hold
+    apart: list[frozenset[int]]  # words that set it apart from each neighbour
+    opening: int  # its first word
 
 
 class Notices(NamedTuple):
@@ -83,20 +118,22 @@ def word_counts(docs: DataFrame, words: np.ndarray) -> dict[int, int]:
     return {r["word"]: r["n"] for r in rows}
 
 
-def prepare(docs: DataFrame, templates: dict[str, str] = TEMPLATES, least_share: float = LEAST_SHARE) -> Notices:
+def prepare(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, least_share: float = LEAST_SHARE) -> Notices:
     """Order the templates' words by their frequency in ``docs``."""
-    hashed = [(label, _hashed(text)) for label, text in templates.items()]
+    hashed = [(label, _hashed(text)) for label, text in templates]
     words = np.unique(np.concatenate([own for _, own in hashed]))
     counts = word_counts(docs, words)
     ranks = np.empty(len(words), np.int64)
     ranks[sorted(range(len(words)), key=lambda i: (counts.get(i, 0), i))] = np.arange(len(words))
+    sets = [(label, frozenset(ranks[np.searchsorted(words, text)].tolist())) for label, text in hashed]
     ready = []
-    for label, text in hashed:
-        order = np.unique(ranks[np.searchsorted(words, text)])
+    for (label, text), (_, mine) in zip(hashed, sets):
+        order = np.array(sorted(mine))
         least = int(np.ceil(least_share * len(order) - 1e-9))
         own, rare = np.zeros((2, len(words)), bool)
         own[order] = rare[order[: len(order) - least + 1]] = True
-        ready.append(Template(label, len(order), least, int(np.ceil(len(text) / least_share)), own, rare))
+        apart = {mine - other for name, other in sets if name != label and least <= len(mine & other) < len(mine)}
+        ready.append(Template(label, len(order), least, int(np.ceil(len(text) / least_share)), own, rare, list(apart), int(ranks[np.searchsorted(words, text[0])])))
     return Notices(words, ranks, ready)
 
 
@@ -107,6 +144,7 @@ class Passage(NamedTuple):
     last: int
     template: Template
     held: frozenset[int]
+    opens: bool  # it begins as the template does
 
 
 def _passages(words: tx.Words, hashed: np.ndarray, notices: Notices) -> Iterator[Passage]:
@@ -135,16 +173,34 @@ def _passages(words: tx.Words, hashed: np.ndarray, notices: Notices) -> Iterator
         ends = np.searchsorted(places, np.minimum(places + width, words.of_text[text + 1]))
         for i in np.flatnonzero(best).tolist():
             found, first = np.unique(ranks[i : ends[i]], return_index=True)
-            yield Passage(int(places[i]), int(places[i + first.max()]), template, frozenset(found.tolist()))
+            yield Passage(int(places[i]), int(places[i + first.max()]), template, frozenset(found.tolist()), bool(ranks[i] == template.opening))
+
+
+def _closeness(passage: Passage) -> tuple[int, int, int, bool]:
+    """Two templates differ in this only by the words that one of them lacks.
+    Where notices follow each other, whole ones come before an end and a beginning."""
+    held = len(passage.held)
+    return 2 * held - passage.template.size, held, passage.first - passage.last, passage.opens
 
 
 def _similar_passages(words: tx.Words, hashed: np.ndarray, notices: Notices) -> dict[int, dict[str, float]]:
-    """For each text with a similar passage, the best share of each template."""
-    found: dict[int, dict[str, float]] = {}
+    """For each text with a similar passage, the labels of the best matches and
+    the share of the template that they hold. A passage
+    counts if enough of its words are in no better one."""
+    of_text: dict[int, list[Passage]] = {}
     for passage in _passages(words, hashed, notices):
-        best = found.setdefault(int(np.searchsorted(words.of_text, passage.first, "right")) - 1, {})
-        label = passage.template.label
-        best[label] = max(best.get(label, 0.0), len(passage.held) / passage.template.size)
+        if all(passage.held & some for some in passage.template.apart):
+            of_text.setdefault(int(np.searchsorted(words.of_text, passage.first, "right")) - 1, []).append(passage)
+    found: dict[int, dict[str, float]] = {}
+    for text, passages in of_text.items():
+        best = found[text] = {}
+        taken = np.zeros(words.of_text[text + 1] - words.of_text[text], bool)
+        for passage in sorted(passages, key=_closeness, reverse=True):
+            span = taken[passage.first - words.of_text[text] : passage.last + 1 - words.of_text[text]]
+            if len(span) - np.count_nonzero(span) >= passage.template.least:
+                span[:] = True
+                label = passage.template.label
+                best[label] = max(best.get(label, 0.0), len(passage.held) / passage.template.size)
     return found
 
 

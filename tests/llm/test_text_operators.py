@@ -196,13 +196,14 @@ def test_license_lines(spark, odd_docs, no_docs):
     assert [rows[i].labels for i in (2, 3, 4)] == ["apache", "", ""]
     notices = licenses.prepare(no_docs)
     assert licenses.license_notices(odd_docs, notices).count() == odd_docs.count()
-    # Every window against every template, without any filter.
+    # Every window against every template, without any filter: the best is the label.
     vocabulary = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-    templates = {k: vocabulary.findall(lower(t)) for k, t in licenses.TEMPLATES.items()}
+    templates = [(k, vocabulary.findall(lower(t))) for k, t in licenses.TEMPLATES]
     for i, text in enumerate(texts):
         words = vocabulary.findall(lower(text))
-        near = {k for k, t in templates.items() if any(len(set(t) & set(words[a : a + ceil(len(t) / 0.8)])) >= 0.8 * len(set(t)) for a in range(len(words)))}
-        assert near == {x for x in rows[i].labels.split(",") if x in templates}
+        shares = [(len(set(t) & set(words[a : a + ceil(len(t) / 0.8)])), len(set(t)), k) for k, t in templates for a in range(len(words))]
+        near = max(((2 * n - size, k) for n, size, k in shares if n >= 0.8 * size), default=(0, None))[1]
+        assert {near} - {None} == {x for x in rows[i].labels.split(",") if x in dict(templates)}
 
 
 # The openings of three licenses in their usual layout.
@@ -217,7 +218,7 @@ of this software and associated documentation files (the "Software"), to deal"""
 
 
 def test_wrapped_license_notices(spark):
-    scattered = " ".join(f"{w} " + "word " * 9 for w in licenses.TEMPLATES["MIT"].split())
+    scattered = " ".join(f"{w} " + "word " * 9 for w in dict(licenses.TEMPLATES)["MIT"].split())
     texts = [*WRAPPED.values(), "\n\n".join(WRAPPED.values()), scattered]
     # Split between two texts, a notice is in neither.
     texts += WRAPPED["MIT"].split("\n")
@@ -226,6 +227,28 @@ def test_wrapped_license_notices(spark):
     assert [found[i] for i in range(len(texts))] == [*WRAPPED, "BSD-3-Clause,MIT,MPL-2.0", "", "", ""]
 
 
+def test_neighbouring_licenses_are_told_apart(spark):
+    gnu = "This work is licensed under the GNU {} Public License, version {}."
+    commons = "This work is licensed under a Creative Commons {} License."
+    texts = {
+        "Licensed under CC BY 4.0": "CC-BY-4.0,cc-by",
+        "Licensed under CC BY-NC 4.0. Licensed under CC BY 4.0. Licensed under CC BY-NC 4.0.": "CC-BY-4.0,CC-BY-NC-4.0,cc-by",
+        "Licensed under CC BY-SA 3.0": "CC-BY-SA-3.0,cc-by",
+        gnu.format("General", 2): "GPL-2.0,gpl",
+        gnu.format("General", 3): "GPL-3.0,gpl",
+        gnu.format("General", 9): "gpl",  # no such version
+        gnu.format("Lesser General", 2.1): "LGPL-2.1",
+        gnu.format("General", 2) + " " + gnu.format("General", 3): "GPL-2.0,GPL-3.0,gpl",
+        commons.format("Attribution 4.0 International"): "CC-BY-4.0",
+        commons.format("Attribution-NonCommercial 4.0 International"): "CC-BY-NC-4.0",
+        commons.format("Attribution-ShareAlike 3.0 Unported"): "CC-BY-SA-3.0",
+    }
+    texts |= {text: label for label, text in licenses.TEMPLATES if label.startswith(("BSD", "BSL", "M"))}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licenses.license_notices(docs, licenses.prepare(docs)).collect()}
+    assert {text: found[i] for i, text in enumerate(texts)} == texts
+
+
 def test_languages(spark, odd_docs, no_docs):
     words = {"aa": "lom tolum malo tulom", "bb": "shrik krish skirr hrisk"}
     draw = np.random.default_rng(1)
