@@ -5,12 +5,16 @@ three before it, interpolated with shorter contexts, whose counts are numbers of
 different contexts and not of places. Four 16-bit characters make one 64-bit
 key, and sorted arrays of such keys hold the counts. A text gets the language
 with the lowest cross-entropy a character.
+
+All sums and discounts come from all n-grams of the corpus. Only then are the
+rarest left out of a language that has very many, and their share of probability
+goes to the shorter contexts. So no language loses n-grams to another.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,9 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrutin.llm import text as tx
+from scrutin.llm.tables import stored
 
 ORDER = 4
-MOST_NGRAMS = 500_000
+MOST_NGRAMS = 500_000  # of each length in each language
+TABLE_CELLS = 8_000_000
 _BLOCK = 1 << 20
 
 
@@ -59,32 +65,35 @@ def grams(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 class Counts(NamedTuple):
     """Sorted n-grams of one length with their counts, and their contexts with
-    the sum of counts and the number of different next characters."""
+    the sum of all counts and the part of it that is left to shorter contexts."""
 
     keys: np.ndarray
     counts: np.ndarray
     contexts: np.ndarray
     sums: np.ndarray
-    kinds: np.ndarray
+    left: np.ndarray
     discount: float
 
 
 class LanguageModel(NamedTuple):
     names: list[str]
     orders: list[list[Counts]]  # for each language, longest first
-    keys: np.ndarray  # all n-grams of full length, sorted
-    logs: np.ndarray  # their log probability in each language
+    keys: np.ndarray  # the most frequent n-grams of full length, sorted
+    logs: np.ndarray  # their log probability in each language, to look up
     usual: np.ndarray  # mean and deviation of a character's log probability
 
 
-def _counts(keys: np.ndarray, counts: np.ndarray) -> Counts:
-    contexts, which = np.unique(keys >> np.uint64(16), return_inverse=True)
-    one, two = (counts == 1).sum(), (counts == 2).sum()
-    discount = one / (one + 2 * two) if one and two else 0.5
-    return Counts(keys, counts, contexts, np.bincount(which, counts), np.bincount(which).astype(float), discount)
+def _counts(keys: np.ndarray, counts: np.ndarray, sums: np.ndarray, discount: float) -> Counts:
+    """``sums`` has the sum of all counts in the context of each key."""
+    order = np.argsort(keys)
+    keys, counts, sums = keys[order], counts[order], sums[order]
+    contexts, first, which = np.unique(keys >> np.uint64(16), return_index=True, return_inverse=True)
+    return Counts(keys, counts, contexts, sums[first], sums[first] - np.bincount(which, counts - discount, len(contexts)), discount)
 
 
 def _look_up(keys: np.ndarray, wanted: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    if not len(keys):
+        return [np.zeros(len(wanted)) for _ in values]
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     hit = keys[at] == wanted
     return [np.where(hit, v[at], 0.0) for v in values]
@@ -96,17 +105,16 @@ def probability(orders: list[Counts], keys: np.ndarray) -> np.ndarray:
     for length in range(1, ORDER + 1):
         own, part = orders[ORDER - length], keys & np.uint64((1 << 16 * length) - 1)
         (count,) = _look_up(own.keys, part, own.counts)
-        sums, kinds = _look_up(own.contexts, part >> np.uint64(16), own.sums, own.kinds)
+        sums, left = _look_up(own.contexts, part >> np.uint64(16), own.sums, own.left)
         seen = np.maximum(sums, 1.0)
-        mixed = (np.maximum(count - own.discount, 0) + own.discount * kinds * out) / seen
+        mixed = (np.maximum(count - own.discount, 0) + left * out) / seen
         out = np.where(sums > 0, mixed, out)
     return out
 
 
-def fit_language(texts: DataFrame, most_ngrams: int = MOST_NGRAMS) -> LanguageModel:
-    """One model for each value of ``lang`` in ``texts(text, lang)``, from all its
-    rows. ``most_ngrams``, the most frequent of all languages together, bounds
-    what the executors are sent; rarer ones are left to shorter contexts."""
+def _ngrams(texts: DataFrame) -> DataFrame:
+    """``(length, lang, key, n)``: every n-gram of every language. A shorter one
+    counts once for each different character before it."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
@@ -128,35 +136,74 @@ def fit_language(texts: DataFrame, most_ngrams: int = MOST_NGRAMS) -> LanguageMo
             keys, n = merged(parts)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(keys), pa.string()), pa.array(keys.view(np.int64)), pa.array(n)], ["lang", "key", "n"])
 
-    rows = (
+    level = (
         texts.filter("lang is not null and text is not null")
         .select("text", "lang")
         .mapInArrow(counted, "lang string, key long, n long")
         .groupBy("lang", "key")
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "lang", "key")
-        .limit(most_ngrams)
-        .toPandas()
     )
-    names, orders = sorted(rows["lang"].unique()), []
+    level = stored(level, "ngrams")
+    levels = [level.withColumn("length", F.lit(ORDER))]
+    for length in range(ORDER - 1, 0, -1):
+        shorter = F.col("key").bitwiseAND((1 << 16 * length) - 1).alias("key")
+        level = level.select("lang", shorter).groupBy("lang", "key").agg(F.count("*").alias("n"))
+        levels.append(level.withColumn("length", F.lit(length)))
+    return stored(reduce(DataFrame.unionByName, levels), "ngrams")
+
+
+def _usual(ngrams: DataFrame, names: list[str], orders: list[list[Counts]]) -> np.ndarray:
+    """Mean and deviation of a character's log probability in its own language."""
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(names), 3))
+        for batch in batches:
+            langs = np.array(batch.column("lang").to_pylist(), object)
+            keys, n = (np.asarray(batch.column(c)) for c in ("key", "n"))
+            for lang in set(langs):
+                own, i = langs == lang, names.index(lang)
+                logs = np.log(probability(orders[i], keys[own].view(np.uint64)))
+                total[i] += n[own].sum(), n[own] @ logs, n[own] @ logs**2
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(names)), pa.int64()), *map(pa.array, total.T)], ["i", "n", "one", "two"])
+
+    rows = ngrams.filter(F.col("length") == ORDER).select("lang", "key", "n").mapInArrow(summed, "i long, n double, one double, two double")
+    total = rows.groupBy("i").agg(F.sum("n"), F.sum("one"), F.sum("two")).orderBy("i").toPandas().to_numpy(float)
+    mean = total[:, 2] / total[:, 1]
+    return np.stack([mean, np.sqrt(np.maximum(total[:, 3] / total[:, 1] - mean**2, 0))], 1)
+
+
+def fit_language(texts: DataFrame, most_ngrams: int = MOST_NGRAMS) -> LanguageModel:
+    """One model for each value of ``lang`` in ``texts(text, lang)``, from all its
+    rows. ``most_ngrams`` bounds what the executors are sent for each length and
+    language; rarer n-grams are left to shorter contexts."""
+    spark, ngrams = texts.sparkSession, _ngrams(texts)
+    # Counts in steps of one in 64, so that there are few of them in any corpus.
+    step = F.floor(F.log("n") * 64)
+    sizes = ngrams.groupBy("lang", "length", step.alias("step")).agg(F.count("*").alias("many")).toPandas()
+    if not len(sizes):
+        return LanguageModel([], [], np.zeros(0, np.uint64), np.zeros((0, 0), np.float32), np.zeros((0, 2)))
+    discounts, least = {}, []
+    for (lang, length), own in sizes.sort_values("step", ascending=False).groupby(["lang", "length"]):
+        one, two = (int(own["many"][own["step"] == int(np.log(n) * 64)].sum()) for n in (1, 2))
+        discounts[lang, length] = one / (one + 2 * two) if one and two else 0.5
+        fits = own["step"][own["many"].cumsum() <= most_ngrams]
+        least.append((lang, int(length), int(fits.min() if len(fits) else own["step"].max())))
+    bounds = F.broadcast(spark.createDataFrame(least, "lang string, length int, least long"))
+    context = F.shiftrightunsigned("key", 16).alias("context")
+    sums = ngrams.groupBy("lang", "length", context).agg(F.sum("n").alias("sum"))
+    kept = ngrams.join(bounds, ["lang", "length"]).filter(step >= F.col("least")).select("lang", "length", "key", "n", context)
+    rows = kept.join(sums, ["lang", "length", "context"]).select("lang", "length", "key", "n", "sum").toPandas()
+    parts = dict(list(rows.groupby(["lang", "length"])))
+    names = sorted({lang for lang, _ in discounts})
+    orders = []
     for name in names:
-        own = rows[rows["lang"] == name]
-        keys, n = own["key"].to_numpy(np.int64).view(np.uint64), own["n"].to_numpy(float)
-        order = np.argsort(keys)
-        levels = [_counts(keys[order], n[order])]
-        for length in range(ORDER - 1, 0, -1):
-            # A shorter n-gram counts once for each different character before it.
-            shorter, kinds = np.unique(levels[-1].keys & np.uint64((1 << 16 * length) - 1), return_counts=True)
-            levels.append(_counts(shorter, kinds.astype(float)))
-        orders.append(levels)
-    keys = np.unique(np.concatenate([o[0].keys for o in orders])) if orders else np.zeros(0, np.uint64)
-    logs = np.array([np.log(probability(o, keys)) for o in orders], np.float32).T.reshape(len(keys), len(names))
-    usual = np.zeros((len(names), 2))
-    for i, own in enumerate(o[0] for o in orders):
-        values = logs[np.searchsorted(keys, own.keys), i]
-        mean = np.average(values, weights=own.counts)
-        usual[i] = mean, np.sqrt(np.average((values - mean) ** 2, weights=own.counts))
-    return LanguageModel(names, orders, keys, logs, usual)
+        own = [(parts[name, length], discounts[name, length]) for length in range(ORDER, 0, -1)]
+        orders.append([_counts(p["key"].to_numpy(np.int64).view(np.uint64), p["n"].to_numpy(float), p["sum"].to_numpy(float), d) for p, d in own])
+    # The table only saves time: what it lacks is computed when it is met.
+    each = TABLE_CELLS // len(names) ** 2 + 1
+    keys = np.unique(np.concatenate([o[0].keys[np.argsort(-o[0].counts, kind="stable")[:each]] for o in orders]))
+    logs = np.array([np.log(probability(o, keys)) for o in orders], np.float32).T
+    return LanguageModel(names, orders, keys, logs, _usual(ngrams, names, orders))
 
 
 def language(text: Column, model: LanguageModel, tolerance: float = 0.5) -> Column:

@@ -267,6 +267,27 @@ def test_languages(spark, odd_docs, no_docs):
     assert odd_docs.select(language.language(F.col("text"), empty).alias("t")).where("t.lang <> 'und'").count() == 0
 
 
+def test_a_rare_language_keeps_its_model(spark):
+    draw = np.random.default_rng(8)
+    letters = {"aa": list("abcdefghijklm"), "bb": list("nopqrstuvwxyz")}
+    texts = [("".join(draw.choice(letters["aa"], 400)), "aa") for _ in range(200)] + [("".join(draw.choice(letters["bb"], 40)), "bb")]
+    docs = spark.createDataFrame(texts, "text string, lang string")
+    whole, pruned = language.fit_language(docs), language.fit_language(docs, 1000)
+    assert whole.names == pruned.names == ["aa", "bb"]
+    assert len(pruned.orders[0][0].keys) <= 1000 < len(whole.orders[0][0].keys)
+    for one, other in zip(whole.orders, pruned.orders):
+        # What is left out changes neither discounts nor sums, and no probability is lost.
+        assert [c.discount for c in one] == [c.discount for c in other]
+        same = np.isin(one[0].contexts, other[0].contexts)
+        assert np.array_equal(one[0].sums[same], other[0].sums)
+        following = (other[0].contexts[0] << np.uint64(16)) | np.arange(1 << 16, dtype=np.uint64)
+        assert language.probability(other, following).sum() == pytest.approx(1)
+    assert np.array_equal(whole.orders[1][0].keys, pruned.orders[1][0].keys)
+    assert whole.usual[1] == pytest.approx(pruned.usual[1])
+    told = docs.select("lang", language.language(F.col("text"), pruned).alias("t")).where("lang <> t.lang")
+    assert told.count() == 0
+
+
 def labelled(spark, marks, label):
     """Texts of random syllables; those with label 1 hold one of the marks."""
     draw = np.random.default_rng(2)
