@@ -3,7 +3,7 @@
 A text's characters are symbols in a row. An agenda holds all adjacent pairs that
 make a piece, the best score first and then the leftmost; the best pair merges,
 and its new neighbours enter the agenda, until no pair is left. Pieces never go
-on after a word, so each distinct word is merged once, checked against the
+on after a word, unless it ends like a space, so each distinct word is merged once, checked against the
 sentencepiece library, and kept.
 """
 
@@ -93,7 +93,10 @@ def encoded(text: Column, model_file: str) -> Column:
         spaced = pc.replace_substring_regex(filled, r"\A(?s:(.))", r" \1")
         for block in tx.blocks(spaced):
             space = block.data == 32
-            words = tx.split(block, np.ones(256, np.uint8), np.flatnonzero(space[1:] & ~space[:-1]) + 1)
+            cuts = np.flatnonzero(space[1:] & ~space[:-1]) + 1
+            # A literal SPACE character merges with the spaces after it.
+            written = [block.data[np.maximum(cuts - back, 0)] == byte for back, byte in zip((3, 2, 1), SPACE.encode())]
+            words = tx.split(block, np.ones(256, np.uint8), cuts[~np.logical_and.reduce(written)])
             (hashed,) = tx.hashes(block.data, words.starts, words.ends)
             ids, many = made["store"].of_words(block, words, hashed)
             ends = np.append(0, np.cumsum(many))[words.of_text].tolist()

@@ -21,6 +21,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [
     None, "", " \n\t ", "one", "Two words", "don't STOP  now.", "a b   c", "É é Ünïcode ß 漢字 🙂🙂", "\x00 nul", "x" * 5000,
     "the same line\nthe same line\n\n the end", "a b c a b c a b c", "<|endoftext|> <|ENDOFTEXT|> x.<|endoftext|>", "  two  spaces  ", "tab\tand\nline ",
+    "low ▁ ▂ high", "▁", "▁ ▁  ▁▁ a▁ b ▁c ▁", " after ▁ ",
 ]
 
 
