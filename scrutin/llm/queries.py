@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrutin.llm import language, licenses, packing, pieces, quality, rules, scoring, search, simhash, toxicity
+from scrutin.llm import language, licenses, packing, phrases, pieces, quality, rules, scoring, search, sharding, simhash, toxicity
 from scrutin.llm.tables import documents, fold_of, labelled_sample, ship_package
 from scrutin.session import table_path
 
@@ -102,3 +102,15 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold_of(F.col("doc_id"), 5) == 1
     scored = scoring.score_texts(documents(spark, data_dir).withColumn("train", ~held_out))
     return scored.withColumn("train", ~F.col("train")).withColumnRenamed("train", "held_out")
+
+
+def phrase_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return phrases.collocations(documents(spark, data_dir))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each document in 24 shards of equal row counts."""
+    placed = sharding.shard_documents(documents(spark, data_dir), 24)
+    none = F.lit(None).cast("int")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", none.alias("grown_shard"))
