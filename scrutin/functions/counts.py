@@ -6,13 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Casting text to DOUBLE also takes Java's suffixes, as in "5d".
+_NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
 def to_count(c: Column) -> Column:
     """Count from loosely typed text: integers as is, decimals truncated toward
-    zero, anything else (null, ``n/a``) 0."""
+    zero, anything else (null, ``n/a``, ``5d``) 0."""
     return F.coalesce(
         c.try_cast("long"),
         c.try_cast("decimal(38,10)").try_cast("long"),
-        c.try_cast("double").try_cast("long"),
+        F.when(c.rlike(_NUMBER), c.try_cast("double")).try_cast("long"),
         F.lit(0).cast("long"),
     )
 

@@ -21,17 +21,21 @@ def payload_text(value: Column) -> Column:
     return F.when(F.call_function("is_valid_utf8", text), text)
 
 
-def object_fields(text: Column) -> Column:
-    """Top-level field names when ``text`` is one JSON object, else NULL.
-
-    Arrays, scalars, ``null``, empty or malformed text all give NULL, so this
-    doubles as the "is a JSON object" test. Spark's own key reader stops at the
-    closing brace and allows single quotes; parsing the text as the only element
-    of an array also rules out what follows the object and every other departure
-    from JSON. A repeated field name is allowed (see ``ensure_utc``)."""
+def is_object(text: Column) -> Column:
+    """Whether ``text`` is one JSON object; false for arrays, scalars, ``null``,
+    and empty, malformed or missing text.
+
+    Parsed as the only element of an array, the text may hold nothing after the
+    object. A repeated field name is allowed (see ``ensure_utc``)."""
     alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     second = F.try_variant_get(alone, "$[1]", "variant")
-    return F.when(alone.isNotNull() & second.isNull() & text.rlike(r"\A[ \t\r\n]*\{"), F.json_object_keys(text))
+    return alone.isNotNull() & second.isNull() & text.rlike(r"\A[ \t\r\n]*\{")
+
+
+def object_fields(text: Column, known: Column | None = None) -> Column:
+    """Top-level field names when ``text`` is one JSON object, else NULL. ``known``
+    saves the test where its outcome is at hand."""
+    return F.when(is_object(text) if known is None else known, F.json_object_keys(text))
 
 
 def has_field(fields: Column, name: str) -> Column:
@@ -54,13 +58,41 @@ def variant_text(v: Column) -> Column:
     return F.call_function("variant_get", v, F.lit("$"), F.lit("string"))
 
 
-def number_as_received(text: Column, name: str, parsed: Column) -> Column:
+_TOKEN = r'"(?:[^"\\]|\\.)*+"|[\[\]{}:,]|[^\s"\[\]{}:,]+'
+
+
+def has_numbers(text: Column) -> Column:
+    """Whether any field in the JSON ``text`` holds a number. Cheap, and rarely
+    true of votes, whose codes are strings."""
+    return F.coalesce(text.rlike(r'"[ \t\r\n]*:[ \t\r\n]*-?[0-9]'), F.lit(False))
+
+
+def top_level_number(text: Column, name: str) -> Column:
+    """The number that the JSON object ``text`` holds in its own field ``name``, as
+    it is spelled there; NULL if the field holds anything else. Fields of nested
+    objects are passed over, and of a repeated field the last counts."""
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("before"), F.lit(False).alias("next"), F.lit(None).cast("string").alias("value"))
+
+    def read(state: Column, token: Column) -> Column:
+        own = state["depth"] == 1
+        inner = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        return F.struct(
+            (state["depth"] + inner).alias("depth"),
+            token.alias("before"),
+            (own & (token == ":") & (state["before"] == F.lit(f'"{name}"'))).alias("next"),
+            F.when(own & state["next"], token).otherwise(state["value"]).alias("value"),
+        )
+
+    value = F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), start, read, lambda state: state["value"])
+    return F.when(value.rlike("^-?[0-9]"), value)
+
+
+def number_as_received(text: Column, name: str, parsed: Column, numbers: Column) -> Column:
     """``parsed``, or where that is a number which parsing may have respelled
-    (``1e5`` as ``100000.0``), the number after field ``name`` in the JSON
-    ``text``. Whole numbers keep their digits, so the text is rarely searched."""
-    respelled = parsed.rlike(r"\A-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?\z") & parsed.rlike("[.E]")
-    found = F.regexp_extract(text, rf'"{name}"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)', 1)
-    return F.when(respelled & (found != ""), found).otherwise(parsed)
+    (``1e5`` as ``100000.0``), the number in field ``name`` of the JSON ``text``.
+    Whole numbers keep their digits, and only text with ``numbers`` is searched."""
+    respelled = parsed.rlike(r'\A(-?[0-9]+\.[0-9]+(E-?[0-9]+)?|"-?Infinity")\z')
+    return F.when(numbers & respelled, F.coalesce(top_level_number(text, name), parsed)).otherwise(parsed)
 
 
 def is_falsy(v: Column) -> Column:

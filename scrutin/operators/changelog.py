@@ -9,7 +9,7 @@ alias list holding a non-empty value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,13 +45,11 @@ def merge_changelogs(*records: DataFrame) -> DataFrame:
 
 def clean_changelog(records: DataFrame) -> DataFrame:
     """Drop tombstones and payloads that are not UTF-8 JSON objects; expose the
-    payload as ``fields_map`` (field -> text)."""
-    text = J.payload_text(F.col("value"))
+    payload as ``payload`` and as ``fields_map`` (field -> text)."""
     return (
-        records.withColumn("_text", text)
-        .where(J.object_fields(F.col("_text")).isNotNull())
-        .withColumn("fields_map", F.from_json(F.col("_text"), "map<string,string>"))
-        .drop("_text")
+        records.withColumn("payload", J.payload_text(F.col("value")))
+        .where(J.is_object(F.col("payload")))
+        .withColumn("fields_map", F.from_json(F.col("payload"), "map<string,string>"))
     )
 
 
@@ -75,6 +73,16 @@ def normalize_department_updates(cleaned: DataFrame) -> DataFrame:
     ).where(F.col("department_code") != "")
 
 
+def window_start(m: Column, payload: Column) -> Column:
+    """Start of a version's window as text. A number that parsing wrote with an
+    exponent is spelled out (``17735581800000.0``); text stays as it is."""
+    text = J.first_present(m, WINDOW_START_ALIASES, F.lit(""))
+    typed = F.from_json(payload, "map<string,variant>")
+    kind = F.coalesce(*[F.when(F.nullif(F.try_element_at(m, F.lit(a)), F.lit("")).isNotNull(), J.json_type(F.try_element_at(typed, F.lit(a)))) for a in WINDOW_START_ALIASES])
+    plain = F.call_function("format_number", text.try_cast("double"), F.lit("0.0" + "#" * 330))
+    return F.when(text.rlike(r"\A-?[0-9]\.[0-9]+E-?[0-9]+\z") & (kind != "STRING"), plain).otherwise(text)
+
+
 def normalize_city_updates(cleaned: DataFrame) -> DataFrame:
     """Commune-minute versions: (city_code, minute_bucket, candidate_id,
     votes_count) + version order. Ids missing from the value are recovered from
@@ -86,7 +94,7 @@ def normalize_city_updates(cleaned: DataFrame) -> DataFrame:
     )
     return cleaned.select(
         city.alias("city_code"),
-        J.first_present(m, WINDOW_START_ALIASES, F.lit("")).alias("minute_bucket"),
+        window_start(m, F.col("payload")).alias("minute_bucket"),
         candidate.alias("candidate_id"),
         to_count(J.first_present(m, CITY_COUNT_ALIASES)).alias("votes_count"),
         *VERSION_ORDER,

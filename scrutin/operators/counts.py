@@ -76,10 +76,11 @@ def windowed_counts(valid: DataFrame, ts_col: str) -> DataFrame:
 
 # The counts that ``combined_counts`` keeps together.
 BY_CANDIDATE, BY_REASON, BY_DEPARTMENT_BLOCK, BY_CITY_MINUTE = "candidate", "reason", "department_block", "city_minute"
+ALL_COUNTS = (BY_CANDIDATE, BY_REASON, BY_DEPARTMENT_BLOCK, BY_CITY_MINUTE)
 
 
-def count_entries() -> Column:
-    """The counts that one enriched message belongs to, as an array of
+def count_entries(counts: tuple[str, ...] = ALL_COUNTS) -> Column:
+    """Those of ``counts`` that one enriched message belongs to, as an array of
     ``(count, code, item, window_start)``: a rejected vote counts for its reason, a
     valid one for its candidate, department and block, and commune and minute."""
     c = F.col
@@ -95,19 +96,18 @@ def count_entries() -> Column:
         return F.when(condition, parts)
 
     valid = c("error_reason").isNull()
-    return F.array_compact(
-        F.array(
-            entry(BY_REASON, ~valid, c("error_reason")),
-            entry(BY_CANDIDATE, valid & c("candidate_id").isNotNull(), c("candidate_id")),
-            entry(
-                BY_DEPARTMENT_BLOCK,
-                valid & c("department_code").isNotNull() & c("candidate_block").isNotNull(),
-                c("department_code"),
-                c("candidate_block"),
-            ),
-            entry(BY_CITY_MINUTE, valid & c("city_code").isNotNull() & minute.isNotNull(), c("city_code"), c("candidate_id"), minute),
-        )
-    )
+    entries = {
+        BY_REASON: lambda name: entry(name, ~valid, c("error_reason")),
+        BY_CANDIDATE: lambda name: entry(name, valid & c("candidate_id").isNotNull(), c("candidate_id")),
+        BY_DEPARTMENT_BLOCK: lambda name: entry(
+            name,
+            valid & c("department_code").isNotNull() & c("candidate_block").isNotNull(),
+            c("department_code"),
+            c("candidate_block"),
+        ),
+        BY_CITY_MINUTE: lambda name: entry(name, valid & c("city_code").isNotNull() & minute.isNotNull(), c("city_code"), c("candidate_id"), minute),
+    }
+    return F.array_compact(F.array(*(entries[name](name) for name in counts)))
 
 
 def combined_counts(entries: DataFrame) -> DataFrame:

@@ -42,17 +42,20 @@ _KNOWN = "_known_candidate"
 
 
 def parse_messages(records: DataFrame) -> DataFrame:
-    """Add ``payload`` (UTF-8 text), ``fields`` (top-level names, NULL unless a
-    JSON object) and ``wire`` (the declared fields, typed) to each record.
+    """Add ``payload`` (UTF-8 text), ``object`` (whether it is a JSON object),
+    ``fields`` (its top-level names), ``numbers`` (whether it holds any) and
+    ``wire`` (the declared fields, typed) to each record.
 
-    ``wire`` is only meaningful where ``fields`` is set. It is one parse of
-    the payload against the declared schema, shared by every field a query
-    reads.
+    ``wire`` is only meaningful for an object. It is one parse of the payload
+    against the declared schema, shared by every field a query reads; names are
+    only read for queries that ask for them.
     """
     text = J.payload_text(F.col("value"))
     return (
         records.withColumn("payload", text)
-        .withColumn("fields", J.object_fields(F.col("payload")))
+        .withColumn("object", J.is_object(F.col("payload")))
+        .withColumn("fields", J.object_fields(F.col("payload"), F.col("object")))
+        .withColumn("numbers", J.has_numbers(F.col("payload")))
         .withColumn("wire", F.from_json(F.col("payload"), WIRE_SCHEMA))
     )
 
@@ -61,16 +64,14 @@ def wire_field(name: str) -> Column:
     """Declared event field as its declared type.
 
     A JSON string gives its text; any other JSON value in a string field
-    gives its JSON text: numbers as received, containers compact. For the
-    VARIANT-decoded fields that text is read from the payload, only on that rare
-    branch.
+    gives its JSON text: numbers as received, containers compact.
     """
-    c = F.col(f"wire.{name}")
+    c, payload, numbers = F.col(f"wire.{name}"), F.col("payload"), F.col("numbers")
     if name in VARIANT_FIELDS:
-        other = J.number_as_received(F.col("payload"), name, F.get_json_object(F.col("payload"), f"$.{name}"))
         present = c.isNotNull() & ~F.call_function("is_variant_null", c)
-        return F.when(J.is_json_string(c), J.variant_text(c)).when(present, other)
-    return J.number_as_received(F.col("payload"), name, c) if VOTE_SCHEMA[name].dataType == T.StringType() else c
+        number = F.when(numbers, J.top_level_number(payload, name))
+        return F.when(J.is_json_string(c), J.variant_text(c)).when(present, F.coalesce(number, F.to_json(c)))
+    return J.number_as_received(payload, name, c, numbers) if VOTE_SCHEMA[name].dataType == T.StringType() else c
 
 
 def event_columns() -> list[Column]:
@@ -98,9 +99,9 @@ def classify_messages(records: DataFrame, known_ids: DataFrame) -> DataFrame:
     candidate_text = F.when(J.is_json_string(F.col("wire.candidate_id")), wire_field("candidate_id"))
     ids = known_ids.select(F.col("candidate_id").alias("_cid"), F.lit(True).alias(_KNOWN))
     joined = parsed.join(ids, candidate_text == F.col("_cid"), "left").drop("_cid")
-    reason = F.when(F.col("fields").isNotNull(), error_reason())
+    reason = F.when(F.col("object"), error_reason())
     outcome = (
-        F.when(F.col("fields").isNull(), F.lit(QUARANTINED))
+        F.when(~F.col("object"), F.lit(QUARANTINED))
         .when(F.col("error_reason").isNull(), F.lit(VALID))
         .otherwise(F.lit(REJECTED))
     )
@@ -176,18 +177,22 @@ def valid_events(classified: DataFrame) -> DataFrame:
     )
 
 
+def decoded_outcomes(classified: DataFrame) -> DataFrame:
+    """Every message decoded as by ``valid_events``, with its ``outcome`` and
+    ``error_reason``. The event columns of quarantined messages mean nothing."""
+    return classified.select(*MESSAGE_KEY, "timestamp", "fields", "outcome", "error_reason", *event_columns())
+
+
 def judged_events(classified: DataFrame) -> DataFrame:
     """Valid and rejected messages decoded as by ``valid_events``, with the
     ``error_reason`` of the rejected."""
-    return classified.where(F.col("outcome") != QUARANTINED).select(
-        *MESSAGE_KEY, "timestamp", "fields", "error_reason", *event_columns()
-    )
+    return decoded_outcomes(classified.where(F.col("outcome") != QUARANTINED)).drop("outcome")
 
 
 def decoded_events(parsed: DataFrame) -> DataFrame:
     """Every JSON-object message of ``parse_messages`` output decoded to the
     sixteen event columns; no quality rule applied."""
-    return parsed.where(F.col("fields").isNotNull()).select(*MESSAGE_KEY, *event_columns())
+    return parsed.where(F.col("object")).select(*MESSAGE_KEY, *event_columns())
 
 
 def validation_counts(outcome_rows: DataFrame) -> DataFrame:

@@ -15,14 +15,17 @@ from scrutin.operators import quality as Q
 from scrutin.plans.common import classified_votes, known_candidate_ids, valid_votes
 from scrutin.schemas import CITY_MINUTE_KEY, CITY_MINUTE_SCHEMA, MESSAGE_KEY
 from scrutin.session import ensure_utc, fresh_folder
-from scrutin.sinks.keyed import KeyedTable
+from scrutin.sinks.keyed import SumTable
+from scrutin.sinks.ledger import MessageLedger
 from scrutin.sources.dimensions import communes_table
 from scrutin.sources.records import stream_table
 from scrutin.sources.serving import city_minute_counts
 from scrutin.streaming import with_trigger
-from scrutin.streaming.validation import OUTCOME_SCHEMA
 
-SESSION_SCHEMA = T.StructType([*OUTCOME_SCHEMA.fields, T.StructField("session", T.IntegerType())])
+SESSION_SCHEMA = T.StructType(
+    [T.StructField("session", T.IntegerType())]
+    + [T.StructField(name, T.LongType()) for name in ("messages", "valid", "rejected", "quarantined")]
+)
 
 
 def forward_rejected_votes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,31 +167,36 @@ def resume_election_night(spark: SparkSession, data_dir: str, stop_at: str = "20
     from before ``stop_at`` and stops; the second is offered all of them and takes
     up only those that the first has not processed.
 
-    The job's position is the set of messages it has recorded. Each micro-batch
-    leaves out those, then stores outcomes and the votes it adds to each minute,
-    so the counts need no state beyond these tables."""
+    The job's position is a ledger of offset ranges. Each micro-batch leaves out
+    what the ledger holds, then stores how many messages had which outcome and the
+    votes it adds to each minute."""
     ensure_utc(spark)
     root = folder or fresh_folder(spark, "night")
-    seen = KeyedTable(spark, f"{root}/messages", SESSION_SCHEMA, MESSAGE_KEY, identical_versions=True)
-    added = KeyedTable(spark, f"{root}/minutes", CITY_MINUTE_SCHEMA, CITY_MINUTE_KEY)
+    ledger = MessageLedger(spark, f"{root}/ledger")
+    judged = SumTable(spark, f"{root}/sessions", SESSION_SCHEMA, ["session"])
+    minutes = SumTable(spark, f"{root}/minutes", CITY_MINUTE_SCHEMA, CITY_MINUTE_KEY)
     ids = known_candidate_ids(spark, data_dir)
     sessions = []
     for number, offered in ((1, F.col("timestamp") < F.lit(stop_at).cast("timestamp")), (2, F.lit(True))):
 
         def count(batch: DataFrame, batch_id: int, session: int = number) -> None:
             place = session * 1_000_000_000 + batch_id
-            earlier = seen.versions().where(F.col("batch_id") != place).select(*MESSAGE_KEY)
-            fresh = Q.classify_messages(batch.join(earlier, MESSAGE_KEY, "left_anti"), ids)
-            seen.write_batch(Q.distinct_messages(Q.outcomes(fresh)).withColumn("session", F.lit(session)), place)
-            votes = Q.distinct_messages(Q.valid_events(fresh).select(*MESSAGE_KEY, "timestamp", "event_time", "city_code", "candidate_id"))
-            minutes = C.votes_by_city_minute(votes)
-            added.write_batch(minutes.select("city_code", F.col("window_start").cast("string").alias("minute_bucket"), "candidate_id", F.col("votes_in_minute").alias("votes_count")), place)
+            events = Q.decoded_outcomes(Q.classify_messages(batch, ids))
+            entries = F.when(F.col("outcome") == Q.VALID, C.count_entries((C.BY_CITY_MINUTE,))).alias("entries")
+            fresh = ledger.fresh(events.select(*MESSAGE_KEY, "outcome", entries), place).persist()
+            try:
+                judged.write_batch(Q.validation_counts(fresh).withColumn("session", F.lit(session)), place)
+                added = C.one_count(C.combined_counts(fresh), C.BY_CITY_MINUTE)
+                minutes.write_batch(added.select("city_code", F.col("window_start").cast("string").alias("minute_bucket"), "candidate_id", F.col("votes_in_minute").alias("votes_count")), place)
+                ledger.record(fresh, place)
+            finally:
+                fresh.unpersist()
 
         records = stream_table(spark, data_dir, "vote_records").where(offered)
         writer = records.writeStream.foreachBatch(count).option("checkpointLocation", f"{root}/checkpoints/{number}")
         with_trigger(writer, None).start().awaitTermination()
-        served = added.versions().groupBy(*CITY_MINUTE_KEY).agg(F.sum("votes_count").alias("votes"))
-        own = Q.validation_counts(seen.read().where(F.col("session") == number))
-        totals = served.agg(F.count(F.lit(1)).alias("served_rows"), F.coalesce(F.sum("votes"), F.lit(0)).alias("served_votes"))
-        sessions.append(own.join(totals).select(F.lit(number).alias("session"), "*"))
+        own = judged.versions().where(F.col("session") == number)
+        own = own.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in judged.columns if c != "session"))
+        served = minutes.read().agg(F.count(F.lit(1)).alias("served_rows"), F.coalesce(F.sum("votes_count"), F.lit(0)).alias("served_votes"))
+        sessions.append(own.join(served).select(F.lit(number).alias("session"), "*"))
     return sessions[0].unionByName(sessions[1])

@@ -24,9 +24,10 @@ from scrutin.schemas import (
 )
 from scrutin.session import bounded_broadcast, ensure_utc, fresh_folder
 from scrutin.sinks import changelog as K
-from scrutin.sinks.keyed import KeyedTable
+from scrutin.sinks.keyed import KeyedTable, SumTable
+from scrutin.sinks.ledger import MessageLedger
 from scrutin.sources.records import stream_table
-from scrutin.streaming import use_rocksdb_state, with_trigger
+from scrutin.streaming import use_rocksdb_state
 from scrutin.streaming import counts as S
 
 CANDIDATE_COUNT_SCHEMA = T.StructType(
@@ -58,7 +59,15 @@ RECORD_TEXT_SCHEMA = T.StructType(
         T.StructField("value", T.StringType()),
     ]
 )
-MINUTE_ORDER = T.StructType([T.StructField("window_start", T.LongType())])
+COMBINED_COUNT_SCHEMA = T.StructType(
+    [
+        T.StructField("count", T.StringType()),
+        T.StructField("code", T.StringType()),
+        T.StructField("item", T.StringType()),
+        T.StructField("window_start", T.LongType()),
+        T.StructField("n", T.LongType()),
+    ]
+)
 
 
 class _Run:
@@ -79,16 +88,19 @@ class _Run:
     def table(self, name: str, schema: T.StructType, keys: list[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{name}", schema, keys)
 
+    def sums(self, name: str, schema: T.StructType, keys: list[str]) -> SumTable:
+        return SumTable(self.spark, f"{self.root}/{name}", schema, keys)
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 
-
-def _candidate_counts(run: _Run) -> DataFrame:
-    return C.votes_by_candidate(S.valid_vote_stream(run.records(), run.ids))
-
-
-def _reason_counts(run: _Run) -> DataFrame:
-    return C.rejections_by_reason(S.rejected_vote_stream(run.records(), run.ids))
+    def count(self, write, trigger: dict | None, *counts: str) -> None:
+        """Run the counting job to the end of the available messages."""
+        located = C.BY_DEPARTMENT_BLOCK in counts
+        S.start_counting(
+            self.records(), self.ids, MessageLedger(self.spark, f"{self.root}/ledger"), write, self.checkpoint("counts"), trigger,
+            counts, _dimensions(self) if located else None,
+        ).awaitTermination()
 
 
 def _dimensions(run: _Run) -> tuple[DataFrame, DataFrame]:
@@ -98,71 +110,43 @@ def _dimensions(run: _Run) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _department_counts(run: _Run) -> DataFrame:
-    return C.votes_by_department_block(S.enriched_vote_stream(run.records(), run.ids, *_dimensions(run)))
-
-
-def _minute_counts(run: _Run) -> DataFrame:
-    return S.minute_counts_stream(S.valid_vote_stream(run.records(), run.ids))
-
-
 def running_votes_by_candidate(spark: SparkSession, data_dir: str, trigger: dict | None = None, folder: str | None = None) -> DataFrame:
     """Streaming count of valid votes per candidate (latest state)."""
     run = _Run(spark, data_dir, "votes-by-candidate", folder)
-    table = run.table("counts", CANDIDATE_COUNT_SCHEMA, ["candidate_id"])
-    S.start_update_query(_candidate_counts(run), table, run.checkpoint("counts"), trigger).awaitTermination()
+    table = run.sums("counts", CANDIDATE_COUNT_SCHEMA, ["candidate_id"])
+    run.count(S.add_to((table, lambda b: C.one_count(b, C.BY_CANDIDATE))), trigger, C.BY_CANDIDATE)
     return table.read()
 
 
 def running_rejections_by_reason(spark: SparkSession, data_dir: str, trigger: dict | None = None, folder: str | None = None) -> DataFrame:
     """Streaming count of rejected votes per first failing rule."""
     run = _Run(spark, data_dir, "rejections-by-reason", folder)
-    table = run.table("counts", REASON_COUNT_SCHEMA, ["error_reason"])
-    S.start_update_query(_reason_counts(run), table, run.checkpoint("counts"), trigger).awaitTermination()
+    table = run.sums("counts", REASON_COUNT_SCHEMA, ["error_reason"])
+    run.count(S.add_to((table, lambda b: C.one_count(b, C.BY_REASON))), trigger, C.BY_REASON)
     return table.read()
 
 
 def running_votes_by_department_block(
     spark: SparkSession, data_dir: str, trigger: dict | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Streaming valid-vote count per department and block, also upserted into
-    the department-block serving table (without the empty department)."""
+    """Streaming valid-vote count per department and block, also added to the
+    department-block serving table (without the empty department)."""
     run = _Run(spark, data_dir, "votes-by-department-block", folder)
-    counts_table = run.table("counts", DEPARTMENT_COUNT_SCHEMA, ["department_code", "candidate_block"])
-    serving = run.table("votes_by_department_block", DEPARTMENT_BLOCK_SCHEMA, DEPARTMENT_BLOCK_KEY)
+    counts_table = run.sums("counts", DEPARTMENT_COUNT_SCHEMA, ["department_code", "candidate_block"])
+    serving = run.sums("votes_by_department_block", DEPARTMENT_BLOCK_SCHEMA, DEPARTMENT_BLOCK_KEY)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            counts_table.write_batch(batch, batch_id)
-            serving.write_batch(
-                batch.where(F.col("department_code") != "").select(
-                    "department_code",
-                    F.col("candidate_block").alias("block"),
-                    F.col("total_votes").alias("votes_count"),
-                ),
-                batch_id,
-            )
-        finally:
-            batch.unpersist()
+    def served(added: DataFrame) -> DataFrame:
+        return C.one_count(added, C.BY_DEPARTMENT_BLOCK).where(F.col("department_code") != "").select(
+            "department_code",
+            F.col("candidate_block").alias("block"),
+            F.col("total_votes").alias("votes_count"),
+        )
 
-    writer = (
-        _department_counts(run)
-        .writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", run.checkpoint("counts"))
-    )
-    with_trigger(writer, trigger).start().awaitTermination()
+    write = S.add_to((counts_table, lambda b: C.one_count(b, C.BY_DEPARTMENT_BLOCK)), (serving, served))
+    run.count(write, trigger, C.BY_DEPARTMENT_BLOCK)
     return counts_table.read()
 
 
-def _minute_tables(run: _Run) -> tuple[KeyedTable, KeyedTable]:
-    return (
-        run.table("votes_by_city_minute", CITY_MINUTE_SCHEMA, CITY_MINUTE_KEY),
-        run.table("votes_by_candidate_city", CANDIDATE_CITY_SCHEMA, CANDIDATE_CITY_KEY),
-    )
-
-
 def _serving_rows(minute_counts: DataFrame) -> DataFrame:
     return minute_counts.select(
         "city_code",
@@ -183,28 +167,26 @@ def _from_serving(table: KeyedTable) -> DataFrame:
     )
 
 
-def votes_by_city_minute(spark: SparkSession, data_dir: str, trigger: dict | None = None, folder: str | None = None) -> DataFrame:
-    """Streaming per-minute event-time counts upserted into the commune-first
-    and candidate-first serving tables; returns the commune-first table."""
+def run_minute_counts(
+    spark: SparkSession, data_dir: str, trigger: dict | None = None, folder: str | None = None
+) -> tuple[SumTable, SumTable]:
+    """Streaming per-minute event-time counts in the commune-first and the
+    candidate-first serving table."""
     run = _Run(spark, data_dir, "votes-by-city-minute", folder)
-    city_table, candidate_table = _minute_tables(run)
+    by_city = run.sums("votes_by_city_minute", CITY_MINUTE_SCHEMA, CITY_MINUTE_KEY)
+    by_candidate = run.sums("votes_by_candidate_city", CANDIDATE_CITY_SCHEMA, CANDIDATE_CITY_KEY)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = _serving_rows(batch).persist()
-        try:
-            city_table.write_batch(rows, batch_id)
-            candidate_table.write_batch(rows, batch_id)
-        finally:
-            rows.unpersist()
+    def rows(added: DataFrame) -> DataFrame:
+        return _serving_rows(C.one_count(added, C.BY_CITY_MINUTE))
 
-    writer = (
-        _minute_counts(run)
-        .writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", run.checkpoint("minutes"))
-    )
-    with_trigger(writer, trigger).start().awaitTermination()
-    return _from_serving(city_table)
+    run.count(S.add_to((by_city, rows), (by_candidate, rows)), trigger, C.BY_CITY_MINUTE)
+    return by_city, by_candidate
+
+
+def votes_by_city_minute(spark: SparkSession, data_dir: str, trigger: dict | None = None, folder: str | None = None) -> DataFrame:
+    """Streaming per-minute event-time counts, read from the commune-first serving
+    table."""
+    return _from_serving(run_minute_counts(spark, data_dir, trigger, folder)[0])
 
 
 def late_vote_windows(
@@ -259,24 +241,33 @@ def department_leader_from_votes(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def publish_count_changelog(spark: SparkSession, data_dir: str, trigger: dict | None = None, folder: str | None = None) -> DataFrame:
-    """Publish the four running aggregates as keyed changelog records and
-    return the last version of each key.
+    """Publish the four running aggregates as keyed changelog records and return
+    the last version of each group.
 
-    A commune and candidate have one key and a record for each minute. All of
-    them are written; the one shown is the newest version of the newest minute."""
+    Every batch writes the new totals of the groups that it changes. A commune and
+    candidate have one record key for all minutes, so their records are told apart
+    by the start of the minute."""
     run = _Run(spark, data_dir, "count-changelog", folder)
-    minute_order = [f.name for f in MINUTE_ORDER]
+    group = ["count", "code", "item", "window_start"]
+    totals = run.sums("totals", COMBINED_COUNT_SCHEMA, group)
     encoders = {
         C.BY_CANDIDATE: K.candidate_records,
         C.BY_REASON: K.reason_records,
         C.BY_DEPARTMENT_BLOCK: K.department_records,
-        C.BY_CITY_MINUTE: lambda counts: K.city_minute_records(counts, *minute_order),
+        C.BY_CITY_MINUTE: lambda counts: K.city_minute_records(counts, "window_start"),
     }
-    tables = {name: run.table(f"changelog/{name}", RECORD_TEXT_SCHEMA, ["topic", "key"]) for name in encoders}
-    tables[C.BY_CITY_MINUTE] = KeyedTable(
-        spark, f"{run.root}/changelog/{C.BY_CITY_MINUTE}", RECORD_TEXT_SCHEMA, ["topic", "key"], [*minute_order, "batch_id"], MINUTE_ORDER
-    )
-    writes = [(tables[name], lambda b, name=name: encoders[name](C.one_count(b, name))) for name in encoders]
-    counts = S.combined_count_stream(run.records(), run.ids, *_dimensions(run))
-    S.start_combined_query(counts, writes, run.checkpoint("counts"), trigger).awaitTermination()
-    return reduce(DataFrame.unionByName, (t.read() for t in tables.values()))
+    schema = T.StructType([*RECORD_TEXT_SCHEMA.fields, T.StructField("window_start", T.LongType())])
+    changelog = KeyedTable(spark, f"{run.root}/changelog", schema, ["topic", "key", "window_start"], bucket_by=["topic", "key"])
+
+    def write(added: DataFrame, batch_id: int) -> None:
+        totals.write_batch(added, batch_id)
+        changed = totals.state_of(added).persist()
+        try:
+            records = (encode(C.one_count(changed, name)) for name, encode in encoders.items())
+            every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), records)
+            changelog.write_batch(every, batch_id)
+        finally:
+            changed.unpersist()
+
+    run.count(write, trigger, *C.ALL_COUNTS)
+    return changelog.read().select(*RECORD_TEXT_SCHEMA.fieldNames())

@@ -1,16 +1,20 @@
-"""Running counts kept by stateful streaming aggregations.
+"""Running counts over vote messages.
 
-Valid (or rejected) messages are de-duplicated on their message key, so a
-replayed landing is counted once and no vote is lost, however late it comes.
-Each aggregation runs in ``update`` mode: every micro-batch emits the groups whose count changed, and the keyed table
-keeps the latest version of each group.
+A counting job takes up each message once, however late it comes or how often it
+is sent again under its old offset. What it has taken up is kept as ranges of
+offsets (``scrutin.sinks.ledger``), so its memory does not grow with the number of
+messages. Each micro-batch writes what it adds to every count; a count is the sum
+of these. A replayed batch writes the same again in place of the first time.
+
+Per-minute counts with a bound on lateness use Spark's own state instead, which a
+watermark keeps small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +22,8 @@ from scrutin.operators import counts as C
 from scrutin.operators import quality as Q
 from scrutin.operators.enrich import enrich_votes
 from scrutin.schemas import MESSAGE_KEY
-from scrutin.sinks.keyed import KeyedTable
+from scrutin.sinks.keyed import KeyedTable, SumTable
+from scrutin.sinks.ledger import MessageLedger
 from scrutin.streaming import with_trigger
 
 # Late-data bound of the windowed counts that retire old windows.
@@ -41,63 +46,56 @@ def valid_vote_stream(
     return _once(Q.valid_events(Q.classify_messages(records, known_ids)), horizon)
 
 
-def rejected_vote_stream(
-    records: DataFrame, known_ids: DataFrame, horizon: str | None = None
-) -> DataFrame:
-    classified = Q.classify_messages(records, known_ids)
-    rejected = classified.where(F.col("outcome") == Q.REJECTED).select(*MESSAGE_KEY, "timestamp", "error_reason")
-    return _once(rejected, horizon)
-
-
-def enriched_vote_stream(
-    records: DataFrame,
-    known_ids: DataFrame,
-    communes: DataFrame,
-    candidates: DataFrame,
-    horizon: str | None = None,
-) -> DataFrame:
-    """Valid votes with commune and candidate fields filled (stream-static joins)."""
-    return enrich_votes(valid_vote_stream(records, known_ids, horizon), communes, candidates)
-
-
-def combined_count_stream(
+def start_counting(
     records: DataFrame,
     known_ids: DataFrame,
-    communes: DataFrame,
-    candidates: DataFrame,
-    horizon: str | None = None,
-) -> DataFrame:
-    """All running counts from one pass over the messages: each is read, parsed
-    and remembered once. Only its entries, not its payload, are shuffled."""
-    events = enrich_votes(Q.judged_events(Q.classify_messages(records, known_ids)), communes, candidates)
-    return C.combined_counts(_once(events.select(*MESSAGE_KEY, "timestamp", C.count_entries().alias("entries")), horizon))
-
-
-def start_combined_query(
-    counts: DataFrame,
-    writes: list[tuple[KeyedTable, Callable[[DataFrame], DataFrame]]],
+    ledger: MessageLedger,
+    write: Callable[[DataFrame, int], None],
     checkpoint: str,
     trigger: dict | None = None,
+    counts: tuple[str, ...] = C.ALL_COUNTS,
+    dimensions: tuple[DataFrame, DataFrame] | None = None,
+    tables: tuple[KeyedTable, ...] = (),
     compact_every: int | None = None,
 ) -> StreamingQuery:
-    """Upsert each batch's changed groups into several tables, each through its
-    own projection. With ``compact_every`` the tables are compacted after that
-    many batches, so that reading them costs no more as the stream goes on."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    """Count the messages of a stream. ``write`` is given what each batch adds to
+    the ``counts``, as ``combined_counts`` returns it, and the batch's number.
+
+    Counts by department and block need ``dimensions`` (communes, candidates).
+    After every ``compact_every`` batches the ledger and ``tables`` are compacted,
+    up to the batch before, as the last one may yet be replayed."""
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        events = Q.decoded_outcomes(Q.classify_messages(batch, known_ids))
+        if dimensions:
+            events = enrich_votes(events, *dimensions)
+        entries = F.when(F.col("outcome") != Q.QUARANTINED, C.count_entries(counts)).alias("entries")
+        fresh = ledger.fresh(events.select(*MESSAGE_KEY, entries), batch_id).persist()
+        added = C.combined_counts(fresh).persist()
         try:
-            for table, project in writes:
-                table.write_batch(project(batch), batch_id)
-                if compact_every and batch_id % compact_every == compact_every - 1:
-                    table.compact()
+            write(added, batch_id)
+            ledger.record(fresh, batch_id)
         finally:
-            batch.unpersist()
+            added.unpersist()
+            fresh.unpersist()
+        if compact_every and batch_id % compact_every == 0:
+            for table in (ledger.table, *tables):
+                table.compact(before=batch_id)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = records.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
 
 
+def add_to(*tables: tuple[SumTable, Callable[[DataFrame], DataFrame]]) -> Callable[[DataFrame, int], None]:
+    """Write what a batch adds to several tables, each through its own projection."""
+
+    def write(added: DataFrame, batch_id: int) -> None:
+        for table, project in tables:
+            table.write_batch(project(added), batch_id)
+
+    return write
+
+
 def start_update_query(
     counts: DataFrame, table: KeyedTable, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -111,11 +109,6 @@ def start_update_query(
     return with_trigger(writer, trigger).start()
 
 
-def minute_counts_stream(valid: DataFrame, time_col: Column | None = None) -> DataFrame:
-    """Per-minute counts with unbounded lateness: every vote counts."""
-    return C.votes_by_city_minute(valid, time_col)
-
-
 def late_minute_counts_stream(
     records: DataFrame, known_ids: DataFrame, lateness: str = DEFAULT_LATENESS
 ) -> DataFrame:

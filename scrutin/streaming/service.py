@@ -31,9 +31,9 @@ from scrutin.schemas import (
     DEPARTMENT_BLOCK_SCHEMA,
 )
 from scrutin.session import bounded_broadcast
-from scrutin.sinks.keyed import KeyedTable
+from scrutin.sinks.keyed import SumTable
+from scrutin.sinks.ledger import MessageLedger
 from scrutin.streaming import counts as S
-from scrutin.streaming import use_rocksdb_state
 from scrutin.streaming.validation import ValidationTables, start_validation
 
 COMPACT_EVERY = 100
@@ -52,11 +52,11 @@ class ElectionNight:
 
     root: str
     validation: ValidationTables
-    by_candidate: KeyedTable
-    by_reason: KeyedTable
-    city_minute: KeyedTable
-    candidate_city: KeyedTable
-    department_block: KeyedTable
+    by_candidate: SumTable
+    by_reason: SumTable
+    city_minute: SumTable
+    candidate_city: SumTable
+    department_block: SumTable
     queries: list[StreamingQuery] = field(default_factory=list)
 
     def await_all(self) -> None:
@@ -87,13 +87,12 @@ def start_election_night(
     the records envelope). ``candidates`` and ``communes`` hold one row per
     key; they are broadcast once their size is checked. The counting tables are
     compacted after every ``compact_every`` micro-batches."""
-    use_rocksdb_state(spark)
     candidates = bounded_broadcast(candidates)
     communes = bounded_broadcast(communes)
     ids = candidates.select("candidate_id")
 
     def table(name, schema, keys):
-        return KeyedTable(spark, f"{root}/{name}", schema, keys)
+        return SumTable(spark, f"{root}/{name}", schema, keys)
 
     night = ElectionNight(
         root=root,
@@ -130,7 +129,11 @@ def start_election_night(
         (night.city_minute, minute_rows),
         (night.candidate_city, minute_rows),
     ]
-    counts = S.combined_count_stream(records, ids, communes, candidates)
     night.queries.append(start_validation(records, ids, night.validation, checkpoint("validation"), trigger))
-    night.queries.append(S.start_combined_query(counts, writes, checkpoint("counts"), trigger, compact_every))
+    night.queries.append(
+        S.start_counting(
+            records, ids, MessageLedger(spark, f"{root}/counts/ledger"), S.add_to(*writes), checkpoint("counts"), trigger,
+            dimensions=(communes, candidates), tables=tuple(t for t, _ in writes), compact_every=compact_every,
+        )
+    )
     return night

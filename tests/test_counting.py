@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+from collections import Counter
 
 import bruteforce as B
 from scrutin.operators import counts as C
@@ -12,7 +13,8 @@ from scrutin.plans import counting
 from scrutin.plans.common import candidate_dimension, classified_votes, commune_dimension, valid_votes
 from scrutin.schemas import MESSAGE_KEY, RECORD_SCHEMA
 from scrutin.sinks import changelog as K
-from scrutin.sinks.keyed import KeyedTable
+from scrutin.sinks.keyed import KeyedTable, SumTable
+from scrutin.sinks.ledger import MessageLedger
 from scrutin.sources.records import stream_records
 from scrutin.streaming import counts as S
 from scrutin.plans.counting import MINUTE_COUNT_SCHEMA
@@ -106,21 +108,20 @@ def test_changelog_records_are_compact_utf8_json(spark):
 
 def test_publish_changelog_shows_final_versions(spark, sf_small):
     recs, cands = B.load(sf_small, "vote_records"), B.load(sf_small, "candidates")
-    got = {(r.topic, r.key): json.loads(r.value) for r in counting.publish_count_changelog(spark, sf_small).collect()}
+    rows = counting.publish_count_changelog(spark, sf_small).collect()
+    got = {(r.topic, r.key): json.loads(r.value) for r in rows}
     by_candidate = {}
     for _, o, _ in B.valid_votes(recs, cands):
         by_candidate[o["candidate_id"]] = by_candidate.get(o["candidate_id"], 0) + 1
     for cid, n in by_candidate.items():
         assert got[("VOTE_COUNT_BY_CANDIDATE", cid)] == {"CANDIDATE_ID_V": cid, "TOTAL_VOTES": n}
     minutes = B.minute_counts(recs, cands)
-    city = {k: v for k, v in got.items() if k[0] == "VOTE_COUNT_BY_CITY_MINUTE"}
-    newest = {}
+    city = [(r, json.loads(r.value)) for r in rows if r.topic == "VOTE_COUNT_BY_CITY_MINUTE"]
+    want = Counter()
     for (c, k, start, end), n in minutes.items():
-        newest[c, k] = max(newest.get((c, k), (0, 0, 0)), (start, end, n))
-    want = {
-        json.dumps({"CITY_CODE": c, "CANDIDATE_ID": k}, separators=(",", ":"), ensure_ascii=False): v for (c, k), v in newest.items()
-    }
-    assert {k: (v["WINDOW_START"], v["WINDOW_END"], v["VOTES_IN_MINUTE"]) for (_, k), v in city.items()} == want
+        key = json.dumps({"CITY_CODE": c, "CANDIDATE_ID": k}, separators=(",", ":"), ensure_ascii=False)
+        want[key, start, end, n] += 1
+    assert Counter((r.key, v["WINDOW_START"], v["WINDOW_END"], v["VOTES_IN_MINUTE"]) for r, v in city) == want
     reasons = {r.error_reason: r.rejected_count for r in counting.running_rejections_by_reason(spark, sf_small).collect()}
     assert {k[1]: v["REJECTED_COUNT"] for k, v in got.items() if k[0] == "REJECTED_BY_REASON"} == reasons
 
@@ -197,26 +198,28 @@ def test_votes_hours_behind_are_counted(spark, scratch, sf_small):
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"b{i}"))
     ids = spark.createDataFrame([("C01",)], "candidate_id string")
-    communes, candidates = (f(spark, sf_small) for f in (commune_dimension, candidate_dimension))
-
-    def total(counts, column):
-        seen = {}
-        keys = [c for c in counts.columns if c not in (column, "window_end")]
-
-        def keep(batch, _):
-            seen.update({tuple(r[k] for k in keys): r[column] for r in batch.collect()})
-
-        counts.writeStream.outputMode("update").foreachBatch(keep).option("checkpointLocation", os.path.join(scratch, column)).trigger(availableNow=True).start().awaitTermination()
-        return sum(seen.values())
-
-    def records():
-        return stream_records(spark, landing, max_files_per_trigger=1)
-
-    assert total(C.votes_by_candidate(S.valid_vote_stream(records(), ids)), "total_votes") == 5
-    assert total(C.rejections_by_reason(S.rejected_vote_stream(records(), ids)), "rejected_count") == 3
-    assert total(S.minute_counts_stream(S.valid_vote_stream(records(), ids)), "votes_in_minute") == 5
-    blocks = C.votes_by_department_block(S.enriched_vote_stream(records(), ids, communes, candidates))
-    assert total(blocks.withColumnRenamed("total_votes", "block_votes"), "block_votes") == 5
+    dimensions = tuple(f(spark, sf_small) for f in (commune_dimension, candidate_dimension))
+    table = SumTable(spark, os.path.join(scratch, "t"), counting.COMBINED_COUNT_SCHEMA, ["count", "code", "item", "window_start"])
+    ledger = MessageLedger(spark, os.path.join(scratch, "ledger"))
+
+    def run(compact_every):
+        records = stream_records(spark, landing, max_files_per_trigger=1)
+        S.start_counting(
+            records, ids, ledger, table.write_batch, os.path.join(scratch, "checkpoint"), dimensions=dimensions, tables=(table,), compact_every=compact_every
+        ).awaitTermination()
+        counts = Counter()
+        for r in table.read().collect():
+            counts[r["count"]] += r.n
+        return counts
+
+    want = {C.BY_CANDIDATE: 5, C.BY_REASON: 3, C.BY_CITY_MINUTE: 5, C.BY_DEPARTMENT_BLOCK: 5}
+    assert run(2) == want
+    assert sorted((r["first"], r["last"]) for r in ledger.ranges().collect()) == [(0, 4), (10, 12)]
+    # A batch whose end was not noted is done again after a restart.
+    commits = os.path.join(scratch, "checkpoint", "commits")
+    for name in ("5", ".5.crc"):
+        os.remove(os.path.join(commits, name))
+    assert run(1) == want
 
 
 def test_a_clock_ahead_does_not_close_windows(spark, scratch):

@@ -2,10 +2,12 @@
 committed batches are visible, compaction keeps state."""
 
 import os
+import random
 
 from pyspark.sql import types as T
 
-from scrutin.sinks.keyed import KeyedTable
+from scrutin.sinks.keyed import KeyedTable, SumTable
+from scrutin.sinks.ledger import MessageLedger
 
 # Keys and counts are made up for the test.
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
@@ -39,3 +41,53 @@ def test_compaction_keeps_state_and_later_batches_win(spark, scratch):
     assert table.versions().count() == 2
     table.write_batch(spark.createDataFrame([("b", 5)], SCHEMA), 2)
     assert state(table) == {"a": 3, "b": 5}
+
+
+def test_compaction_rewrites_only_changed_buckets(spark, scratch):
+    table = KeyedTable(spark, os.path.join(scratch, "t"), SCHEMA, ["k"], buckets=8)
+    keys = [f"k{i}" for i in range(40)]
+    table.write_batch(spark.createDataFrame([(k, 1) for k in keys], SCHEMA), 0)
+    table.compact()
+    before = table._compacted()[1]
+    table.write_batch(spark.createDataFrame([("k7", 2)], SCHEMA), 1)
+    table.compact()
+    after = table._compacted()[1]
+    assert len(before) > 4 and sum(after[b] != folder for b, folder in before.items()) == 1
+    assert state(table) == dict.fromkeys(keys, 1) | {"k7": 2}
+    table.write_batch(spark.createDataFrame([("k7", 3), ("k8", 3)], SCHEMA), 2)
+    assert [r.n for r in table.rows_of("k7").collect()] == [3]
+    assert table.rows_of("none").count() == 0
+    assert {r.k: r.n for r in table.state_of(spark.createDataFrame([("k7",), ("k9",)], "k string")).collect()} == {"k7": 3, "k9": 1}
+
+
+def test_sums_of_batches(spark, scratch):
+    table = SumTable(spark, os.path.join(scratch, "t"), SCHEMA, ["k"])
+    table.write_batch(spark.createDataFrame([("a", 1), (None, 1)], SCHEMA), 0)
+    table.write_batch(spark.createDataFrame([("a", 2), ("b", 5)], SCHEMA), 1)
+    table.write_batch(spark.createDataFrame([("a", 2), ("b", 5)], SCHEMA), 1)  # replayed batch
+    want = {"a": 3, "b": 5, None: 1}
+    assert state(table) == want
+    assert table.compact(before=1) == 0 and state(table) == want
+    assert table.compact() == 1 and state(table) == want
+    table.write_batch(spark.createDataFrame([("b", -1)], SCHEMA), 2)
+    assert state(table) == want | {"b": 4}
+
+
+def test_a_ledger_takes_each_message_once(spark, scratch):
+    ledger = MessageLedger(spark, os.path.join(scratch, "ledger"))
+    draw = random.Random(1)
+    seen = set()
+    for batch_id in range(5):
+        # Offsets with gaps, copies and some from earlier batches.
+        sent = [(f"t{draw.randint(0, 1)}", draw.randint(0, 1), draw.randint(0, 3) * 4090 + draw.randint(0, 40)) for _ in range(150)]
+        messages = spark.createDataFrame(sent, "topic string, partition int, offset long")
+        for _ in range(2):  # the second time as if replayed
+            taken = ledger.fresh(messages, batch_id)
+            assert sorted(map(tuple, taken.collect())) == sorted(set(sent) - seen)
+            ledger.record(taken, batch_id)
+        if batch_id == 2:
+            ledger.table.compact(before=2)
+        seen |= set(sent)
+    ranges = ledger.ranges().collect()
+    assert {(r.topic, r.partition, o) for r in ranges for o in range(r["first"], r["last"] + 1)} == seen
+    assert sum(r["last"] - r["first"] + 1 for r in ranges) == len(seen)

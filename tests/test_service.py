@@ -22,8 +22,8 @@ def test_tables_maintained_together_match_the_specification(spark, odd_dir, scra
         compact_every=2,
     )
     night.await_all()
-    # The first two of the three batches are folded into a snapshot.
-    assert os.listdir(os.path.join(scratch, "night", "counts", "by_candidate", "snapshot")) == ["upto=1"]
+    # The first two of the three batches are compacted.
+    assert [n for n in os.listdir(os.path.join(scratch, "night", "counts", "by_candidate", "index")) if n[0] != "."] == ["upto=1"]
     recs, cands, coms = B.load(odd_dir, "vote_records"), B.load(odd_dir, "candidates"), B.load(odd_dir, "communes")
 
     by_candidate = {}
