@@ -7,7 +7,7 @@ by the key, ascending, so results do not depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrutin.functions.counts import intensity, null_as_zero, share
@@ -42,15 +42,15 @@ def commune_totals(city_minute: DataFrame) -> DataFrame:
 BY_CANDIDATE, BY_COMMUNE, BY_MINUTE_BUCKET, OVERALL = 3, 5, 6, 7
 
 
-def serving_rollup(city_minute: DataFrame) -> DataFrame:
+def serving_rollup(city_minute: DataFrame, rows: Column | None = None) -> DataFrame:
     """Vote sums and row counts per candidate, per commune, per minute bucket
     and overall, in one scan and one shuffle (``GROUPING SETS``). ``grain``
     tells the sets apart. Reference it once per plan: branches that use
     different columns of it are pruned differently, and each would then run
-    its own scan."""
+    its own scan. ``rows`` counts rows in another way than one by one."""
     return city_minute.groupingSets(
         [["candidate_id"], ["city_code"], ["minute_bucket"], []], "candidate_id", "city_code", "minute_bucket"
-    ).agg(_votes().alias("votes"), F.count(F.lit(1)).alias("rows"), F.grouping_id().alias("grain"))
+    ).agg(_votes().alias("votes"), (F.count(F.lit(1)) if rows is None else rows).alias("rows"), F.grouping_id().alias("grain"))
 
 
 def votes_by_block(city_minute: DataFrame, candidates: DataFrame) -> DataFrame:

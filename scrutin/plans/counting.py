@@ -10,10 +10,12 @@ from pyspark.sql import types as T
 
 from scrutin.functions.time import MINUTE_MS
 from scrutin.operators import counts as C
+from scrutin.operators import quality as Q
 from scrutin.operators.enrich import enrich_votes as enrich
 from scrutin.operators.enrich import enriched_columns
 from scrutin.operators.report import department_leaders
 from scrutin.plans.common import candidate_dimension, commune_dimension, known_candidate_ids, valid_votes
+from scrutin.plans.validation import run_validation
 from scrutin.schemas import (
     CANDIDATE_CITY_KEY,
     CANDIDATE_CITY_SCHEMA,
@@ -21,14 +23,16 @@ from scrutin.schemas import (
     CITY_MINUTE_SCHEMA,
     DEPARTMENT_BLOCK_KEY,
     DEPARTMENT_BLOCK_SCHEMA,
+    MESSAGE_KEY,
 )
 from scrutin.session import bounded_broadcast, ensure_utc, fresh_folder
 from scrutin.sinks import changelog as K
 from scrutin.sinks.keyed import KeyedTable, SumTable
 from scrutin.sinks.ledger import MessageLedger
-from scrutin.sources.records import stream_table
+from scrutin.sources.records import stream_table, vote_records
 from scrutin.streaming import use_rocksdb_state
 from scrutin.streaming import counts as S
+from scrutin.streaming.closing import DEFAULT_LATENESS, ClosingCounts, start_closing
 
 CANDIDATE_COUNT_SCHEMA = T.StructType(
     [T.StructField("candidate_id", T.StringType()), T.StructField("total_votes", T.LongType())]
@@ -43,6 +47,10 @@ DEPARTMENT_COUNT_SCHEMA = T.StructType(
         T.StructField("total_votes", T.LongType()),
     ]
 )
+# Replays write to the serving tables beside the batches of the counting job, under
+# numbers that it does not reach.
+REPLAY_BATCHES = 10**12
+
 MINUTE_COUNT_SCHEMA = T.StructType(
     [
         T.StructField("city_code", T.StringType()),
@@ -201,6 +209,49 @@ def late_vote_windows(
     return table.read()
 
 
+def late_vote_feed(
+    spark: SparkSession, data_dir: str, lateness: str = DEFAULT_LATENESS, trigger: dict | None = None, folder: str | None = None
+) -> DataFrame:
+    """Valid votes that arrive after their minute was closed, with how late they
+    are. The same job publishes each minute's final count when it closes."""
+    run = _Run(spark, data_dir, "closing", folder)
+    tables = ClosingCounts(spark, run.root, lateness)
+    start_closing(run.records(), run.ids, tables, trigger).awaitTermination()
+    return tables.late.read()
+
+
+def replay_rejected_votes(spark: SparkSession, data_dir: str, candidate_id: str = "C99", folder: str | None = None) -> DataFrame:
+    """Register a candidate who was missing from the list and count the votes that
+    were rejected for it; returns what that adds to each commune and minute.
+
+    Starts from the outcomes of the validation job and the serving tables of the
+    counting job. Only messages rejected for an unknown candidate are read again. A
+    ledger keeps them, so a second run with the same ``folder`` adds nothing."""
+    run = _Run(spark, data_dir, "replay", folder)
+    outcomes = run_validation(spark, data_dir, folder=f"{run.root}/validation").outcomes.read()
+    serving = run_minute_counts(spark, data_dir, folder=f"{run.root}/counts")
+    ledger = MessageLedger(spark, f"{run.root}/replayed")
+    done = ledger.table.committed_batches()
+    batch_id = REPLAY_BATCHES + len(done)
+
+    listed = run.ids.where(F.col("candidate_id") == candidate_id)
+    registered = spark.createDataFrame([(candidate_id,)], "candidate_id string").join(listed, "candidate_id", "left_anti")
+    rejected = outcomes.where(F.col("error_reason") == Q.UNKNOWN_CANDIDATE).select(*MESSAGE_KEY)
+    records = vote_records(spark, data_dir).join(rejected, MESSAGE_KEY, "left_semi")
+    votes = Q.valid_events(Q.classify_messages(records, bounded_broadcast(registered)))
+    fresh = ledger.fresh(votes.select(*MESSAGE_KEY, "timestamp", "event_time", "city_code", "candidate_id"), batch_id).persist()
+    try:
+        added = KeyedTable(spark, f"{run.root}/added", MINUTE_COUNT_SCHEMA, ["city_code", "candidate_id", "window_start"])
+        added.write_batch(C.votes_by_city_minute(fresh), batch_id)
+        now = added.versions().where(F.col("batch_id") == batch_id).select(*added.columns)
+        for table in serving:
+            table.write_batch(_serving_rows(now), batch_id)
+        ledger.record(fresh, batch_id)
+    finally:
+        fresh.unpersist()
+    return now
+
+
 def votes_by_city_record_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute counts windowed on message arrival time (batch)."""
     valid = valid_votes(spark, data_dir, ["city_code", "candidate_id", "timestamp"])

@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scrutin.functions.counts import thousands
-from scrutin.functions.labels import block_color, block_label, normalize_block
+from scrutin.functions.labels import block_color, block_label, normalize_block, party_color
 from scrutin.functions.time import iso_utc, minute_label, parse_bucket
+from scrutin.operators import outcome as O
 from scrutin.operators import report as R
+from scrutin.operators.charts import chart_points
 from scrutin.operators.quality import rejection_kpis, validation_counts
 from scrutin.operators import serving as V
 from scrutin.plans.common import candidate_dimension, commune_dimension
 from scrutin.schemas import CITY_MINUTE_KEY, CITY_MINUTE_SCHEMA, DEPARTMENT_BLOCK_SCHEMA
 from scrutin.session import bounded_broadcast, ensure_utc, fresh_folder
 from scrutin.sinks.keyed import KeyedTable
-from scrutin.sources.dimensions import departments_table, flatten_departments
+from scrutin.sources.dimensions import candidates_table, departments_table, flatten_departments
 from scrutin.sources.records import stream_table
 from scrutin.sources.serving import city_minute_counts, department_block_counts
-from scrutin.streaming.refresh import latest_snapshot, start_report_refresh
+from scrutin.streaming.refresh import ReportTotals, latest_snapshot, start_report_refresh
 from scrutin.streaming.service import start_election_night
 
 
@@ -123,6 +125,24 @@ def department_blocks(spark, data_dir, department: str = "13"):
     return V.department_blocks(department_block_counts(spark, data_dir), department)
 
 
+def first_round_outcome(spark, data_dir):
+    """Who is elected in each commune, and who may stand in a second round."""
+    return O.first_round_outcome(_cm(spark, data_dir))
+
+
+def projected_result(spark, data_dir, at: str = "2026-03-15 14:00:00"):
+    """The national result as it looks at a moment of the day."""
+    return O.projected_result(_cm(spark, data_dir), commune_dimension(spark, data_dir), F.lit(at).cast("timestamp"))
+
+
+def report_charts(spark, data_dir):
+    """Every chart of the report as ordered points with label, value and colour.
+    Of several rows of one candidate, each attribute's smallest value is shown."""
+    smallest = [F.min(c).alias(c) for c in ("candidate_name", "party", "political_block")]
+    candidates = candidates_table(spark, data_dir).groupBy("candidate_id").agg(*smallest)
+    return chart_points(_cm(spark, data_dir), candidates, commune_dimension(spark, data_dir))
+
+
 # ---------------------------------------------------------------- dashboard
 
 PANEL_COLUMNS = ["panel", "position", "item", "label", "value", "detail"]
@@ -166,14 +186,14 @@ ITEM_ORDERED_PANELS = ("votes_per_minute", "serving_row_counts")
 
 def commune_minute_panels(
     spark: SparkSession,
-    city_minute: DataFrame,
+    rollup: DataFrame,
     department_blocks: DataFrame,
     candidates: DataFrame,
     communes: DataFrame,
 ) -> DataFrame:
-    """The panels built on the commune-minute table, from one rollup.
+    """The panels built on the commune-minute table, from its ``serving_rollup``.
 
-    ``serving_rollup`` scans the table once; each rollup row is looked up
+    That scans the table once; each rollup row is looked up
     against the broadcast dimensions and exploded into the panel entries it
     contributes to (a candidate row feeds the block, party, ranking and
     headline panels, a commune row the top-commune panels, a minute-bucket
@@ -192,18 +212,17 @@ def commune_minute_panels(
     )
     com = bounded_broadcast(communes.select(c("code").alias("_code"), c("nom").alias("_nom")))
     rows = (
-        R.serving_rollup(city_minute)
+        rollup
         .join(cand, c("candidate_id") == c("_cid"), "left")
         .join(com, c("city_code") == c("_code"), "left")
     )
 
-    def entry(panel, item, label, value, block=None):
+    def entry(panel, item, label, value):
         return F.struct(
             F.lit(panel).alias("panel"),
             item.cast("string").alias("item"),
             label.cast("string").alias("label"),
             value.cast("long").alias("value"),
-            (F.lit(None) if block is None else block).cast("string").alias("block"),
         )
 
     cid, city, votes = c("candidate_id"), c("city_code"), c("votes")
@@ -214,7 +233,7 @@ def commune_minute_panels(
     minute = parse_bucket(c("minute_bucket"))
     per_candidate = [
         entry("votes_by_block", block, block_label(block), votes),
-        entry("votes_by_party", party, party, votes, block),
+        entry("votes_by_party", party, party, votes),
         entry("candidate_ranking", cid, name, votes),
         entry("top_candidate", cid, name, votes),
     ]
@@ -256,7 +275,7 @@ def commune_minute_panels(
         exploded.unionByName(empty_table, allowMissingColumns=True)
         .unionByName(department_rows, allowMissingColumns=True)
         .groupBy("panel", "item")
-        .agg(F.max("label").alias("label"), F.sum("value").alias("value"), F.max("block").alias("block"))
+        .agg(F.max("label").alias("label"), F.sum("value").alias("value"))
     )
     order = F.when(c("panel").isin(*ITEM_ORDERED_PANELS), F.lit(0)).otherwise(-c("value"))
     ranked = [order, F.asc_nulls_last("item")]
@@ -269,7 +288,7 @@ def commune_minute_panels(
     detail = (
         F.when(c("panel") == "total_valid_votes", thousands(c("value")))
         .when(c("panel") == "votes_by_block", block_color(c("item")))
-        .when(c("panel") == "votes_by_party", block_color(c("block")))
+        .when(c("panel") == "votes_by_party", party_color(c("item")))
     )
     return (
         merged.withColumn("_part", part)
@@ -298,11 +317,19 @@ def dashboard_panels(
     """Every panel of the election-night report as one long-form frame:
     the commune-minute panels (one scan of that table) plus the department
     table and map (from the department-block table)."""
+    return panels_from_rollup(R.serving_rollup(city_minute), department_blocks, candidates, communes, shapes)
+
+
+def panels_from_rollup(
+    rollup: DataFrame, department_blocks: DataFrame, candidates: DataFrame, communes: DataFrame, shapes: DataFrame
+) -> DataFrame:
+    """``dashboard_panels`` from the sums of ``serving_rollup`` instead of the
+    commune-minute table itself."""
     c = F.col
-    spark = city_minute.sparkSession
+    spark = rollup.sparkSession
     summary = R.department_summary(department_blocks)
     layer = R.department_map_layer(shapes, department_blocks)
-    return commune_minute_panels(spark, city_minute, department_blocks, candidates, communes).unionByName(
+    return commune_minute_panels(spark, rollup, department_blocks, candidates, communes).unionByName(
         _panel(
             summary, "department_summary", [F.desc("votes"), "department_code"],
             c("department_code"), c("leader_label"), c("votes"),
@@ -364,25 +391,27 @@ def live_election_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.unionByName(rejection_panel(night.validation.outcomes.read()))
 
 
-def report_refresh_stream(spark: SparkSession, data_dir: str, every: str | None = None) -> DataFrame:
-    """Recompute the dashboard from current serving state whenever the serving
-    tables change (at most once per ``every``, e.g. ``"30 seconds"``), keeping
-    each refresh as a snapshot; returns the latest snapshot. Without ``every``
-    the refresh runs once over what is available; with it the call blocks
+def report_refresh_stream(spark: SparkSession, data_dir: str, every: str | None = None, folder: str | None = None) -> DataFrame:
+    """Keep the dashboard up to date while the serving tables change (at most one
+    refresh per ``every``, e.g. ``"30 seconds"``) and return the latest version.
+
+    A refresh reads only the commune-minute counts that have changed and moves the
+    report's totals by the difference; the small department table is read whole.
+    Without ``every`` it runs once over what is available. With it the call blocks
     while the stream runs, so services start it in the background with
-    ``scrutin.streaming.refresh.start_report_refresh`` instead."""
+    ``scrutin.streaming.refresh.start_report_refresh`` instead. Given the
+    ``folder`` of an earlier run, it goes on from there."""
     ensure_utc(spark)
-    root = fresh_folder(spark, "report-refresh")
+    root = folder or fresh_folder(spark, "report-refresh")
     table = KeyedTable(spark, f"{root}/report", REFRESH_SCHEMA, ["panel", "position"])
-    changes = stream_table(spark, data_dir, "city_minute_counts", CITY_MINUTE_SCHEMA).select(
-        F.lit(1).alias("tick")
-    ).unionByName(
-        stream_table(spark, data_dir, "department_block_counts", DEPARTMENT_BLOCK_SCHEMA).select(
-            F.lit(1).alias("tick")
-        )
-    )
+    totals = ReportTotals(spark, f"{root}/totals")
+    _, *others = _dashboard_inputs(spark, data_dir)
+    counts = stream_table(spark, data_dir, "city_minute_counts", CITY_MINUTE_SCHEMA)
+    departments = stream_table(spark, data_dir, "department_block_counts", DEPARTMENT_BLOCK_SCHEMA).select(F.lit(None).cast("string").alias("city_code"))
     query = start_report_refresh(
-        changes, lambda: election_dashboard(spark, data_dir), table, f"{root}/checkpoint", every
+        counts.unionByName(departments, allowMissingColumns=True),
+        lambda: panels_from_rollup(totals.read(), *others), table, f"{root}/checkpoint", every,
+        before_report=lambda changes, batch_id: totals.apply(changes.where(F.col("city_code").isNotNull()), batch_id),
     )
     query.awaitTermination()
     return latest_snapshot(table).select(*PANEL_COLUMNS, "refresh_id")

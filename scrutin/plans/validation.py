@@ -7,12 +7,13 @@ from pyspark.sql import types as T
 
 from scrutin.operators import quality as Q
 from scrutin.operators.lag import lag_quantiles
+from scrutin.operators.profile import field_profile
 from scrutin.plans.common import classified_votes, known_candidate_ids, valid_votes
 from scrutin.schemas import MESSAGE_KEY, VOTE_FIELDS, VOTE_SCHEMA
-from scrutin.session import ensure_utc, fresh_folder
+from scrutin.session import ensure_utc, fresh_folder, spread_small_input
 from scrutin.sinks.files import archive_events, read_event_archive
 from scrutin.sinks.keyed import KeyedTable
-from scrutin.sources.records import stream_table
+from scrutin.sources.records import stream_table, vote_records
 from scrutin.streaming import with_trigger
 from scrutin.streaming.validation import MESSAGE_FIELDS, ValidationTables, start_validation
 
@@ -91,6 +92,12 @@ def archive_votes_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_event_archive(spark, path).select(*VOTE_FIELDS)
 
 
+def event_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that the vote events really carry, by JSON type, and since when."""
+    ensure_utc(spark)
+    return field_profile(spread_small_input(vote_records(spark, data_dir)))
+
+
 def ingest_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of message time minus event time over valid votes."""
     return lag_quantiles(valid_votes(spark, data_dir, ["timestamp", "event_time"]))

@@ -185,11 +185,13 @@ class KeyedTable:
             rows = rows.where(F.col(c) == v)
         return self.latest(rows).select(*self.columns)
 
-    def state_of(self, changed: DataFrame) -> DataFrame:
-        """Current rows of the keys in ``changed``, a small frame."""
+    def state_of(self, changed: DataFrame, before: int | None = None) -> DataFrame:
+        """Current rows of the keys in ``changed``, a small frame; with ``before``
+        as they were before that batch."""
         same = [F.col(f"v.{k}").eqNullSafe(F.col(f"k.{k}")) for k in self.keys]
         keys = changed.select(*self.keys).distinct().alias("k")
-        return self.latest(self.versions().alias("v").join(keys, same, "left_semi")).select(*self.columns)
+        versions = self.versions() if before is None else self.versions().where(F.col("batch_id") < before)
+        return self.latest(versions.alias("v").join(keys, same, "left_semi")).select(*self.columns)
 
     def compact(self, before: int | None = None) -> int | None:
         """Fold logged batches, those below ``before`` where that is given, into the
