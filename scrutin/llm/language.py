@@ -52,7 +52,9 @@ def grams(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         ends = np.cumsum([0, *map(len, texts)])[:-1]
         for k in range(3):
             keep[ends + k] = True
-        chars, of_text = np.where(letter, chars & 0xFFFF, 32)[keep].astype(np.uint64), of_text[keep]
+        # Letters beyond 16 bits share the codes of private characters, which are no letters.
+        codes = np.where(chars < 0x10000, chars, 0xE000 + chars % 0x1900)
+        chars, of_text = np.where(letter, codes, 32)[keep].astype(np.uint64), of_text[keep]
         keys = chars.copy()
         for back in range(1, ORDER):
             keys[back:] |= chars[:-back] << np.uint64(16 * back)
@@ -172,10 +174,10 @@ def _usual(ngrams: DataFrame, names: list[str], orders: list[list[Counts]]) -> n
     return np.stack([mean, np.sqrt(np.maximum(total[:, 3] / total[:, 1] - mean**2, 0))], 1)
 
 
-def fit_language(texts: DataFrame, most_ngrams: int = MOST_NGRAMS) -> LanguageModel:
+def fit_language(texts: DataFrame, most_ngrams: int | None = MOST_NGRAMS) -> LanguageModel:
     """One model for each value of ``lang`` in ``texts(text, lang)``, from all its
     rows. ``most_ngrams`` bounds what the executors are sent for each length and
-    language; rarer n-grams are left to shorter contexts."""
+    language; rarer n-grams are left to shorter contexts. With None all are kept."""
     spark, ngrams = texts.sparkSession, _ngrams(texts)
     # Counts in steps of one in 64, so that there are few of them in any corpus.
     step = F.floor(F.log("n") * 64)
@@ -186,7 +188,7 @@ def fit_language(texts: DataFrame, most_ngrams: int = MOST_NGRAMS) -> LanguageMo
     for (lang, length), own in sizes.sort_values("step", ascending=False).groupby(["lang", "length"]):
         one, two = (int(own["many"][own["step"] == int(np.log(n) * 64)].sum()) for n in (1, 2))
         discounts[lang, length] = one / (one + 2 * two) if one and two else 0.5
-        fits = own["step"][own["many"].cumsum() <= most_ngrams]
+        fits = own["step"][own["many"].cumsum() <= (most_ngrams or np.inf)]
         least.append((lang, int(length), int(fits.min() if len(fits) else own["step"].max())))
     bounds = F.broadcast(spark.createDataFrame(least, "lang string, length int, least long"))
     context = F.shiftrightunsigned("key", 16).alias("context")

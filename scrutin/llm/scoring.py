@@ -9,7 +9,9 @@ text from left to right carries the state and adds up the weights.
 The automaton grows with the corpus, so no machine holds it. Texts are kept in
 blocks, each with its distinct words and word pairs as sorted 64-bit hashes. The
 blocks' hashes meet by range, are counted there, and each block gets back the
-counts of its own: the part of the automaton that its texts can reach.
+counts of its own: the part of the automaton that its texts can reach. These come
+as one small row for each range, behind the block they belong to, and no task ever
+holds more than one block.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from scrutin.llm import text as tx
-from scrutin.llm.tables import stored
+from scrutin.llm.tables import row_by_row, stored
 
 BLOCK_BYTES = 4 << 20
 RANGE_WORDS = 1 << 20
@@ -79,12 +81,26 @@ def _blocks(docs: DataFrame) -> DataFrame:
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Blocks one at a time; a batch can hold several, and each is large."""
     for batch in batches:
         for at in range(batch.num_rows):
             yield batch.slice(at, 1).to_pylist()[0]
 
 
+def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray]]:
+    """Each block with the counts of its keys. Its own row comes first and one row
+    for each range of keys follows, so that no more than one block is held."""
+    block, parts = None, []
+    for row in _rows(batches):
+        if row["tokens"] is not None:
+            if block:
+                yield block, np.concatenate(parts)
+            block, parts = row, []
+        else:
+            parts.append(_values(row["counts"], np.uint64))
+    if block:
+        yield block, np.concatenate(parts)
+
+
 def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(tokens, their pairs, where texts begin, distinct hashes of both, train)."""
     tokens = np.cumsum(_values(row["words"], np.uint64), dtype=np.uint64)[_values(row["tokens"], np.uint32)]
@@ -145,13 +161,14 @@ def score_texts(docs: DataFrame, prior: float = PRIOR) -> DataFrame:
         })
 
     asks = blocks.mapInArrow(asked, "block long, range long, keys binary, counts binary")
-    answers = stored(asks.groupBy("range").applyInArrow(counted, "block long, range long, counts binary, n long, v long"), "counts")
+    with row_by_row(docs.sparkSession):
+        answers = stored(asks.groupBy("range").applyInArrow(counted, "block long, range long, counts binary, n long, v long"), "counts")
     train_tokens, distinct = (int(x or 0) for x in answers.agg(F.sum("n"), F.sum("v")).first())
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
+        for row, counts in _answered(batches):
             tokens, pairs, of_text, keys, _ = _unpacked(row)
-            counts = np.concatenate([_values(a["counts"], np.uint64) for a in row["answers"]]).astype(float)
+            counts = counts.astype(float)
             own = counts[np.searchsorted(keys, tokens)]
             single = (own + 0.5) / (train_tokens + 0.5 * (distinct + 1))
             state = np.roll(own, 1)  # how often the word before is known
@@ -170,7 +187,9 @@ def score_texts(docs: DataFrame, prior: float = PRIOR) -> DataFrame:
             )
 
     id_type = to_arrow_type(docs.schema["doc_id"].dataType)
-    given = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("range", "counts"))).alias("answers"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.join(given, "block").mapInArrow(scored, schema)
+    # A block's own row sorts before those of its ranges, which begin at 0.
+    both = blocks.withColumn("range", F.lit(-1).cast("long")).unionByName(answers.select("block", "range", "counts"), allowMissingColumns=True)
+    with row_by_row(docs.sparkSession):
+        return stored(both.repartition("block").sortWithinPartitions("block", "range").mapInArrow(scored, schema), "scores")

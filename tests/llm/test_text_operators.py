@@ -155,6 +155,13 @@ def test_pieces_are_those_of_the_library(odd_docs, vocabularies):
         assert [r.n_tokens, r.ids_sha256, r.decoded_sha256] == [len(ids), *digests]
 
 
+def test_letters_of_any_plane_have_a_language(spark):
+    texts = spark.createDataFrame([("plain words", "en"), ("\U00020020\U00020021", "zh")], "text string, lang string")
+    model = language.fit_language(texts, None)
+    rows = texts.union(spark.createDataFrame([("12 \U0001F642", None)], texts.schema)).select(language.language(F.col("text"), model)["lang"]).collect()
+    assert [r[0] for r in rows] == ["en", "zh", "und"]
+
+
 def test_merging_by_score():
     assert pieces.merged(list("abcab"), {"ab": -1.0, "bc": -0.5, "abc": -2.0}) == ["abc", "ab"]
     assert pieces.merged(list("aaa"), {"aa": 0.0}) == ["aa", "a"]
