@@ -14,13 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrutin.llm.tables import stored
 
 BLOCK_ROWS = 1 << 16
-QUERY_ROWS = 256
+TASK_QUERIES = 1 << 18
 
 
 def slices_of(values: np.ndarray, bits: int) -> np.ndarray:
@@ -84,71 +85,82 @@ def top_rows(sums: list[np.ndarray], rows: np.ndarray, most: int) -> tuple[np.nd
     return chosen, found
 
 
+class _Block:
+    """A block of the index, ready for queries."""
+
+    def __init__(self, low: int, bits: int, ids: bytes, places: bytes, slices: bytes) -> None:
+        self.low, self.top = low, low + (1 << bits) - 1
+        self.ids = np.frombuffer(ids, np.int64)
+        self.slices = np.frombuffer(slices, np.uint64).reshape(-1, bits, -(-len(self.ids) // 64))
+        self.everyone = np.packbits(np.arange(self.slices.shape[2] * 64) < len(self.ids), bitorder="little").view(np.uint64)
+        self.at_place = {place: i for i, place in enumerate(np.frombuffer(places, np.int64).tolist())}
+
+    def best(self, query: np.ndarray, place: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, scores) of the ``most`` best rows other than the one at ``place``."""
+        others = self.everyone
+        if (own := self.at_place.get(place)) is not None:
+            others = others.copy()
+            others[own >> 6] &= ~np.uint64(1 << (own & 63))
+        chosen, sums = top_rows(weighted_sum(self.slices, query), others, most)
+        return self.ids[chosen], sums + query[query > 0].sum() * self.low + query[query < 0].sum() * self.top
+
+
 def nearest(vectors: DataFrame, is_query: str, most: int = 20, scale: int = 64) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: for each row of ``vectors(vec_id,
     embedding)`` that satisfies the SQL condition ``is_query``, the ``most`` other
     rows with the largest inner product of components floor(scale * x); of equal
     ones those with the smaller vec_id. Vectors that are null, hold a null or
-    non-finite component, or lack the usual length take no part."""
+    non-finite component, or lack the usual length take no part. A repeated vec_id
+    stands for rows of their own, each of which is found and asks. Other columns
+    are ignored, and an empty table gives no rows.
+
+    Each block of the index goes to as many tasks as keep the cluster busy, and the
+    queries, which are small, come to it one after another. A task sends on its
+    ``most`` best rows of each query."""
     whole = "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
-    valid = vectors.filter("vec_id is not null").filter(whole).withColumn("dims", F.size("embedding"))
+    valid = vectors.select("vec_id", "embedding", F.expr(is_query).alias("asks")).filter("vec_id is not null").filter(whole).withColumn("dims", F.size("embedding"))
     usual = valid.agg(F.mode("dims", True)).first()[0]
     numbers = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long"))
-    rows = stored(
-        valid.filter(F.col("dims") == F.lit(usual)).select("vec_id", numbers.alias("v"), F.expr(is_query).alias("asks"), F.monotonically_increasing_id().alias("row")),
-        "vectors",
-    )
+    rows = stored(valid.filter(F.col("dims") == F.lit(usual)).select("vec_id", numbers.alias("v"), "asks", F.monotonically_increasing_id().alias("row")), "vectors")
     total, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
-    parts = max(1, -(-asking // QUERY_ROWS))
-
-    def matrix(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        table = pa.Table.from_batches(list(batches)).sort_by([("vec_id", "ascending"), ("row", "ascending")]).combine_chunks()
-        flat = table["v"].combine_chunks().flatten().to_numpy()
-        return table["vec_id"].to_numpy(), table["row"].to_numpy(), flat.reshape(table.num_rows, -1)
+    blocks = max(1, -(-total // BLOCK_ROWS))
+    lanes = max(1, -(-vectors.sparkSession.sparkContext.defaultParallelism // blocks), -(-asking // TASK_QUERIES))
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = [b for b in batches if b.num_rows]
         if batches:
-            ids, places, values = matrix(batches)
+            table = pa.Table.from_batches(batches).sort_by([("vec_id", "ascending"), ("row", "ascending")]).combine_chunks()
+            values = table["v"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
             low = int(values.min(initial=0))
             bits = max(1, int(values.max(initial=0) - low).bit_length())
-            data = [ids.tobytes(), places.tobytes(), slices_of(values - low, bits).tobytes()]
-            yield pa.RecordBatch.from_arrays([pa.array([low]), pa.array([bits]), *(pa.array([d], pa.binary()) for d in data)], ["low", "bits", "ids", "places", "slices"])
-
-    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = [b for b in batches if b.num_rows]
-        if batches:
-            ids, places, values = matrix(batches)
-            for at in range(0, len(ids), QUERY_ROWS):
-                data = [x[at : at + QUERY_ROWS].tobytes() for x in (ids, places, values)]
-                yield pa.RecordBatch.from_arrays([pa.array([d], pa.binary()) for d in data], ["query_ids", "query_places", "queries"])
+            data = [table["vec_id"].to_numpy().tobytes(), table["row"].to_numpy().tobytes(), slices_of(values - low, bits).tobytes()]
+            block = TaskContext.get().partitionId()
+            yield pa.RecordBatch.from_arrays([*(pa.array([n]) for n in (block, low, bits)), *(pa.array([d], pa.binary()) for d in data)], ["block", "low", "bits", "ids", "places", "slices"])
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = None  # comes first in its task, before all queries
         for batch in batches:
-            for pair in batch.to_pylist():
-                ids, places, query_ids, query_places = (np.frombuffer(pair[c], np.int64) for c in ("ids", "places", "query_ids", "query_places"))
-                slices = np.frombuffer(pair["slices"], np.uint64).reshape(-1, pair["bits"], -(-len(ids) // 64))
-                queries = np.frombuffer(pair["queries"], np.int64).reshape(len(query_ids), -1)
-                low, top = pair["low"], pair["low"] + (1 << pair["bits"]) - 1
-                everyone = np.packbits(np.arange(slices.shape[2] * 64) < len(ids), bitorder="little").view(np.uint64)
-                at_place = {place: i for i, place in enumerate(places.tolist())}
-                out = []
-                for query_id, place, query in zip(query_ids, query_places.tolist(), queries):
-                    others = everyone
-                    if (own := at_place.get(place)) is not None:
-                        others = everyone.copy()
-                        others[own >> 6] &= ~np.uint64(1 << (own & 63))
-                    chosen, sums = top_rows(weighted_sum(slices, query), others, most)
-                    sums += query[query > 0].sum() * low + query[query < 0].sum() * top
-                    out.append((np.full(len(chosen), place), np.full(len(chosen), query_id), ids[chosen], sums))
+            queries = batch.column("v").flatten().to_numpy().reshape(-1, usual)
+            asked = zip(*(batch.column(c).drop_null().to_numpy() for c in ("vec_id", "row")), queries)
+            out = []
+            for index in batch.column("index"):
+                if index.is_valid:
+                    block = _Block(**index.as_py())
+                    continue
+                query_id, place, query = next(asked)
+                if block:
+                    ids, scores = block.best(query, place, most)
+                    out.append((np.full(len(ids), place), np.full(len(ids), query_id), ids, scores))
+            if out:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["place", "query_id", "vec_id", "score"])
 
-    index = rows.repartition(max(1, -(-total // BLOCK_ROWS))).select("vec_id", "row", "v").mapInArrow(indexed, "low long, bits long, ids binary, places binary, slices binary")
-    queries = rows.filter("asks").repartition(max(1, parts // 64)).select("vec_id", "row", "v").mapInArrow(gathered, "query_ids binary, query_places binary, queries binary")
-    # Every block of queries meets every block of the index, by block number.
-    numbered = stored(queries.withColumn("part", F.monotonically_increasing_id()), "queries")
-    parts_of = F.broadcast(numbered.select("part")) if parts <= 100_000 else numbered.select("part")
-    pairs = stored(index, "index").join(parts_of, F.lit(True)).join(numbered, "part").repartition("part", "low")
+    index = stored(rows.repartition(blocks).select("vec_id", "row", "v").mapInArrow(indexed, "block long, low long, bits long, ids binary, places binary, slices binary"), "index")
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    held = index.select(F.struct("low", "bits", "ids", "places", "slices").alias("index"), "block", every_lane.alias("lane"))
+    asked = rows.filter("asks").select("vec_id", "row", "v", every_block.alias("block"), F.pmod(F.xxhash64("row"), F.lit(lanes)).alias("lane"))
+    task = (F.col("block") * lanes + F.col("lane")).cast("int")
+    met = held.unionByName(asked, allowMissingColumns=True).repartitionById(blocks * lanes, task)
+    found = met.sortWithinPartitions(F.col("vec_id").asc_nulls_first()).select("index", "vec_id", "row", "v").mapInArrow(searched, "place long, query_id long, vec_id long, score long")
     best = Window.partitionBy("place").orderBy(F.desc("score"), "vec_id")
-    found = pairs.drop("part").mapInArrow(searched, "place long, query_id long, vec_id long, score long")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= most).select("query_id", "rank", "vec_id", "score")

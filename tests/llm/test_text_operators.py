@@ -363,7 +363,7 @@ def test_probabilities(spark, odd_docs, no_docs):
     assert scoring.score_texts(no_docs.withColumn("train", F.lit(True))).count() == 0
 
 
-def test_nearest_vectors(spark):
+def test_nearest_vectors(spark, monkeypatch):
     draw = np.random.default_rng(4)
     vectors = [(i, [float(x) for x in draw.normal(0, 0.3, 5).round(1)]) for i in range(150)]
     odd = [(150, None), (151, [1.0, None, 0.0, 0.0, 0.0]), (152, [float("nan")] * 5), (153, [float("inf")] * 5), (154, [1.0])]
@@ -375,6 +375,12 @@ def test_nearest_vectors(spark):
         order = [i for i in np.lexsort((np.arange(150), -scores)) if i != q][:7]
         want |= {(q, n + 1, int(i), int(scores[i])) for n, i in enumerate(order)}
     assert {tuple(r) for r in search.nearest(frame, "vec_id % 10 = 0", 7).collect()} == want
+    # The same over several blocks, with fewer lanes than tasks, beside columns named like results.
+    monkeypatch.setattr(search, "BLOCK_ROWS", 40)
+    clashing = frame.withColumn("score", F.lit("x")).withColumn("row", F.lit(1)).withColumn("v", F.lit(2))
+    assert {tuple(r) for r in search.nearest(clashing, "vec_id % 10 = 0", 7).collect()} == want
+    twice = search.nearest(frame.where("vec_id < 2").union(frame.where("vec_id = 0")), "vec_id = 0", 7).collect()
+    assert sorted((r["query_id"], r["vec_id"]) for r in twice) == [(0, 0), (0, 0), (0, 1), (0, 1)]
     few = search.nearest(frame.where("vec_id < 3"), "vec_id = 0", 7).collect()
     assert sorted(r["rank"] for r in few) == [1, 2]
     assert search.nearest(frame.limit(0), "vec_id = 0").count() == 0
