@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from scrutin.llm import text as tx
 
-SLOTS = 1 << 16
+SLOTS = 1 << 18
 TRUSTED_ROWS = 50_000
 LEAST_SCORE = -0.5
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
