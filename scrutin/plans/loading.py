@@ -5,19 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scrutin.session import ensure_utc, fresh_folder
-from scrutin.sources.records import stream_table
+from scrutin.sources.records import count_changelog, split_into_files, stream_records, stream_table
 from scrutin.streaming.loading import ServingTables, start_serving_load
 
 
-def run_serving_load(spark: SparkSession, data_dir: str, trigger: dict | None = None, folder: str | None = None) -> ServingTables:
+def run_serving_load(
+    spark: SparkSession, data_dir: str, trigger: dict | None = None, folder: str | None = None, most_messages: int | None = None
+) -> ServingTables:
     """Stream ``count_changelog`` into the three serving tables. Given the
-    ``folder`` of an earlier run, it loads only what came since."""
+    ``folder`` of an earlier run, it loads only what came since. With
+    ``most_messages`` the table, as it is at the first run, is loaded in
+    micro-batches of at most that many, however large its files are."""
     ensure_utc(spark)
     root = folder or fresh_folder(spark, "serving-load")
     tables = ServingTables.at(spark, f"{root}/serving")
-    query = start_serving_load(
-        stream_table(spark, data_dir, "count_changelog"), tables, f"{root}/checkpoint", trigger
-    )
+    if most_messages:
+        split_into_files(count_changelog(spark, data_dir), f"{root}/messages", most_messages)
+        records = stream_records(spark, f"{root}/messages", max_files_per_trigger=1)
+    else:
+        records = stream_table(spark, data_dir, "count_changelog")
+    query = start_serving_load(records, tables, f"{root}/checkpoint", trigger)
     query.awaitTermination()
     return tables
 

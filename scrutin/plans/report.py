@@ -21,7 +21,7 @@ from scrutin.session import bounded_broadcast, ensure_utc, fresh_folder
 from scrutin.sinks.keyed import KeyedTable
 from scrutin.sources.dimensions import candidates_table, departments_table, flatten_departments
 from scrutin.sources.records import stream_table
-from scrutin.sources.serving import city_minute_counts, department_block_counts
+from scrutin.sources.serving import answered_from_footers, city_minute_counts, department_block_counts
 from scrutin.streaming.refresh import ReportTotals, latest_snapshot, start_report_refresh
 from scrutin.streaming.service import start_election_night
 
@@ -67,12 +67,9 @@ def map_fallback_communes(spark, data_dir, k: int = 15):
 
 
 def serving_row_counts(spark, data_dir):
-    return V.row_counts(
-        {
-            "city_minute_counts": _cm(spark, data_dir),
-            "department_block_counts": department_block_counts(spark, data_dir),
-        }
-    )
+    with answered_from_footers(spark):
+        tables = {"city_minute_counts": _cm(spark, data_dir), "department_block_counts": department_block_counts(spark, data_dir)}
+    return V.row_counts(tables)
 
 
 def serving_preview(spark, data_dir, n: int = 20):

@@ -9,7 +9,8 @@ each key:
                              changes nothing); read only once Spark's
                              ``_SUCCESS`` marker shows the write committed
 ``<root>/snapshot/.../``     compacted rows, one folder for each bucket of
-                             keys, sorted by key for pushdown on key filters
+                             keys, sorted by key and with Bloom filters, so
+                             that a look-up skips row groups without its key
 ``<root>/index/upto=N``      which folder holds each bucket once every batch
                              <= N is compacted
 
@@ -212,7 +213,9 @@ class KeyedTable:
                 self.latest(rows).withColumn("_bucket", self._bucket())
                 .repartitionByRange("_bucket", *self.keys)
                 .sortWithinPartitions("_bucket", *self.keys)
-                .write.partitionBy("_bucket").parquet(target)
+                .write.partitionBy("_bucket")
+                .options(**{f"parquet.bloom.filter.enabled#{c}": "true" for c in self.bucket_by})
+                .parquet(target)
             )
             folders |= {b: f"{target}/_bucket={b}" for b in changed}
         _write_text(self.spark, f"{self.root}/index/upto={batches[-1]}", json.dumps(folders))

@@ -40,10 +40,18 @@ def stream_records(
     return reader.parquet(folder)
 
 
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _file_system(spark, path)
+    return fs.exists(p)
+
+
 def _is_folder(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _file_system(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
@@ -63,6 +71,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema=RECORD_SC
     return stream.repartition(slots) if parts is not None and parts < slots else stream
 
 
+def split_into_files(records: DataFrame, folder: str, most_messages: int) -> None:
+    """Write messages as files of at most ``most_messages``.
+
+    A file is the smallest step of a stream. A backlog that lies in a few huge files
+    is landed this way once; ``stream_records`` then takes it up in bounded
+    micro-batches (``max_files_per_trigger``), and a stopped job goes on in the midst
+    of it. Does nothing if ``folder`` is complete. One that a failed write has left
+    behind is an error: take another."""
+    spark = records.sparkSession
+    if not _exists(spark, f"{folder}/_SUCCESS"):
+        records.write.option("maxRecordsPerFile", most_messages).parquet(folder)
+
+
 def kafka_records(
     spark: SparkSession,
     bootstrap_servers: str,

@@ -7,6 +7,9 @@ Parquet reader because the schemas are declared.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scrutin.schemas import CITY_MINUTE_SCHEMA, DEPARTMENT_BLOCK_SCHEMA
@@ -23,3 +26,18 @@ def department_block_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(DEPARTMENT_BLOCK_SCHEMA).parquet(
         table_path(data_dir, "department_block_counts")
     )
+
+
+@contextmanager
+def answered_from_footers(spark: SparkSession) -> Iterator[None]:
+    """Parquet tables opened inside the ``with`` block count their rows from the
+    files' footers, without reading a column. Spark does so only for tables of its
+    second data source interface, which others in the session need not use."""
+    name = "spark.sql.sources.useV1SourceList"
+    before = spark.conf.get(name)
+    spark.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    spark.conf.set(name, ",".join(s for s in before.split(",") if s != "parquet"))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

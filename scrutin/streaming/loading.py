@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from scrutin.operators import changelog as L
+from scrutin.operators import serving as V
 from scrutin.schemas import (
     CANDIDATE_CITY_KEY,
     CANDIDATE_CITY_SCHEMA,
@@ -56,6 +57,20 @@ class ServingTables:
             department_block=table("votes_by_department_block", DEPARTMENT_BLOCK_SCHEMA, DEPARTMENT_BLOCK_KEY),
         )
 
+    def city_history(self, city: str, n: int = 100) -> DataFrame:
+        """One commune's rows, newest minute first, out of one bucket of the
+        commune-first table."""
+        return V.city_history(self.city_minute.rows_of(city), city, n)
+
+    def candidate_breakdown(self, candidate: str, n: int = 100) -> DataFrame:
+        """One candidate's rows by commune, out of one bucket of the
+        candidate-first table."""
+        return V.candidate_breakdown(self.candidate_city.rows_of(candidate), candidate, n)
+
+    def department_blocks(self, department: str) -> DataFrame:
+        """One department's block totals, out of one bucket."""
+        return V.department_blocks(self.department_block.rows_of(department), department)
+
 
 def load_batch(batch: DataFrame, batch_id: int, tables: ServingTables) -> None:
     """Upsert one batch of changelog records into the serving tables."""

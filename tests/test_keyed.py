@@ -1,9 +1,11 @@
 """Keyed upsert tables: latest version wins, replays are idempotent, only
 committed batches are visible, compaction keeps state."""
 
+import hashlib
 import os
 import random
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scrutin.sinks.keyed import KeyedTable, SumTable
@@ -43,6 +45,21 @@ def test_compaction_keeps_state_and_later_batches_win(spark, scratch):
     assert state(table) == {"a": 3, "b": 5}
 
 
+def test_look_ups_skip_row_groups_without_the_key(spark, scratch):
+    table = KeyedTable(spark, os.path.join(scratch, "t"), SCHEMA, ["k"], buckets=1)
+    table.write_batch(spark.range(0, 200_000, 2).selectExpr("sha2(string(id), 256) k", "id n"), 0)
+    table.compact()
+
+    def rows_read(key):
+        found = spark.read.parquet(*table._compacted()[1].values()).where(F.col("k") == key)
+        found.collect()
+        return found._jdf.queryExecution().executedPlan().collectLeaves().apply(0).metrics().apply("numOutputRows").value()
+
+    inside, absent = (hashlib.sha256(n).hexdigest() for n in (b"4", b"5"))
+    assert rows_read(inside) > 0 and rows_read(absent) == 0
+    assert [r.n for r in table.rows_of(inside).collect()] == [4] and table.rows_of(absent).count() == 0
+
+
 def test_compaction_rewrites_only_changed_buckets(spark, scratch):
     table = KeyedTable(spark, os.path.join(scratch, "t"), SCHEMA, ["k"], buckets=8)
     keys = [f"k{i}" for i in range(40)]

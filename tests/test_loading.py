@@ -4,12 +4,15 @@ restarts and replays leave the serving tables unchanged."""
 import datetime as dt
 import os
 
+import pytest
+
 import bruteforce as B
 from streams import hide, land_in_files, reveal
 from scrutin.operators import changelog as L
 from scrutin.plans import loading
 from scrutin.schemas import RECORD_SCHEMA
 from scrutin.sources.records import stream_records
+from scrutin.streaming import loading as stream
 from scrutin.streaming.loading import ServingTables, start_serving_load
 
 # Changelog records below, including the malformed ones, are made up for the test.
@@ -121,6 +124,41 @@ def test_compaction_report_keeps_state(spark, odd_dir):
         assert r.versions_after == r.rows <= r.versions_before
 
 
+def test_one_large_file_is_loaded_in_bounded_steps_and_resumed(spark, sf_small, scratch, monkeypatch):
+    sizes, load_batch = {}, stream.load_batch
+
+    def failing(batch, batch_id, tables):
+        if batch_id == 2 and 2 not in sizes:
+            sizes[2] = 0
+            raise RuntimeError("stopped by the test")
+        load_batch(batch, batch_id, tables)
+        sizes[batch_id] = batch.count()
+
+    monkeypatch.setattr(stream, "load_batch", failing)
+    messages = B.load(sf_small, "count_changelog")
+    most = len(messages) // 4
+    with pytest.raises(Exception, match="stopped by the test"):
+        loading.run_serving_load(spark, sf_small, folder=scratch, most_messages=most)
+    assert sorted(sizes) == [0, 1, 2]
+    tables = loading.run_serving_load(spark, sf_small, folder=scratch, most_messages=most)
+    assert max(sizes.values()) <= most and sum(sizes.values()) == len(messages)
+    city, dept = B.load_changelog(messages)
+    got = {(r.city_code, r.minute_bucket, r.candidate_id): r.votes_count for r in tables.city_minute.read().collect()}
+    assert got == city
+
+    # Look-ups by key, before and after compaction, out of the table that begins with it.
+    one_city, _, one_candidate = next(iter(city))
+    for _ in range(2):
+        rows = tables.city_history(one_city, 10_000).collect()
+        assert {(r.city_code, r.minute_bucket, r.candidate_id): r.votes_count for r in rows} == {k: n for k, n in city.items() if k[0] == one_city}
+        rows = tables.candidate_breakdown(one_candidate, 10_000).collect()
+        assert {(r.city_code, r.minute_bucket, r.candidate_id): r.votes_count for r in rows} == {k: n for k, n in city.items() if k[2] == one_candidate}
+        department = next(iter(dept))[0]
+        assert {(r.department_code, r.block): r.votes_count for r in tables.department_blocks(department).collect()} == {k: n for k, n in dept.items() if k[0] == department}
+        for table in (tables.city_minute, tables.candidate_city, tables.department_block):
+            table.compact()
+
+
 def test_merge_changelogs_keeps_each_topic(spark):
     a = records(spark, [(CITY, b"k", b'{"CITY_CODE_V":"01004","CANDIDATE_ID_V":"C01","VOTES_IN_MINUTE":1}')])
     b = records(spark, [(DEPT, b"k", b'{"DEPARTMENT_CODE_V":"13","BLOCK_V":"droite","TOTAL_VOTES":2}')])
