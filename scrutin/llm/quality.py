@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from scrutin.llm import text as tx
 
-SLOTS = 1 << 15
+SLOTS = 4096
 DIMS = 32
 SAMPLE_ROWS = 20_000
 _BLOCK = 1 << 20
