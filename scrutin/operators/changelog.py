@@ -62,15 +62,19 @@ def city_records(records: DataFrame) -> DataFrame:
     return records.where(~F.col("topic").eqNullSafe(DEPARTMENT_TOPIC))
 
 
+def _department_columns() -> dict[str, Column]:
+    m = F.col("fields_map")
+    return {
+        "department_code": J.first_present(m, DEPARTMENT_ALIASES, F.lit("")),
+        "block": J.first_present(m, BLOCK_ALIASES, F.lit("autre")),
+        "votes_count": to_count(J.first_present(m, DEPARTMENT_COUNT_ALIASES)),
+    }
+
+
 def normalize_department_updates(cleaned: DataFrame) -> DataFrame:
     """Department versions: (department_code, block, votes_count) + version order."""
-    m = F.col("fields_map")
-    return cleaned.select(
-        J.first_present(m, DEPARTMENT_ALIASES, F.lit("")).alias("department_code"),
-        J.first_present(m, BLOCK_ALIASES, F.lit("autre")).alias("block"),
-        to_count(J.first_present(m, DEPARTMENT_COUNT_ALIASES)).alias("votes_count"),
-        *VERSION_ORDER,
-    ).where(F.col("department_code") != "")
+    columns = [c.alias(name) for name, c in _department_columns().items()]
+    return cleaned.select(*columns, *VERSION_ORDER).where(F.col("department_code") != "")
 
 
 def window_start(m: Column, payload: Column) -> Column:
@@ -83,22 +87,38 @@ def window_start(m: Column, payload: Column) -> Column:
     return F.when(text.rlike(r"\A-?[0-9]\.[0-9]+E-?[0-9]+\z") & (kind != "STRING"), plain).otherwise(text)
 
 
+def _city_columns() -> dict[str, Column]:
+    m = F.col("fields_map")
+    return {
+        "city_code": F.coalesce(J.first_present(m, CITY_ALIASES), code_from_key(F.col("key"), CITY_CODE_IN_KEY)),
+        "minute_bucket": window_start(m, F.col("payload")),
+        "candidate_id": F.coalesce(
+            J.first_present(m, CANDIDATE_ALIASES), code_from_key(F.col("key"), CANDIDATE_ID_IN_KEY)
+        ),
+        "votes_count": to_count(J.first_present(m, CITY_COUNT_ALIASES)),
+    }
+
+
 def normalize_city_updates(cleaned: DataFrame) -> DataFrame:
     """Commune-minute versions: (city_code, minute_bucket, candidate_id,
     votes_count) + version order. Ids missing from the value are recovered from
     the record key; rows still lacking one are dropped."""
-    m = F.col("fields_map")
-    city = F.coalesce(J.first_present(m, CITY_ALIASES), code_from_key(F.col("key"), CITY_CODE_IN_KEY))
-    candidate = F.coalesce(
-        J.first_present(m, CANDIDATE_ALIASES), code_from_key(F.col("key"), CANDIDATE_ID_IN_KEY)
-    )
+    columns = [c.alias(name) for name, c in _city_columns().items()]
+    return cleaned.select(*columns, *VERSION_ORDER).where(F.col("city_code").isNotNull() & F.col("candidate_id").isNotNull())
+
+
+def normalize_updates(cleaned: DataFrame) -> DataFrame:
+    """Versions of both kinds out of one pass over the records: the key columns
+    of the other kind are null."""
+    of_department = F.col("topic").eqNullSafe(DEPARTMENT_TOPIC)
+    department, city = _department_columns(), _city_columns()
+    votes = F.when(of_department, department.pop("votes_count")).otherwise(city.pop("votes_count"))
     return cleaned.select(
-        city.alias("city_code"),
-        window_start(m, F.col("payload")).alias("minute_bucket"),
-        candidate.alias("candidate_id"),
-        to_count(J.first_present(m, CITY_COUNT_ALIASES)).alias("votes_count"),
+        *[F.when(of_department, c).alias(name) for name, c in department.items()],
+        *[F.when(~of_department, c).alias(name) for name, c in city.items()],
+        votes.alias("votes_count"),
         *VERSION_ORDER,
-    ).where(F.col("city_code").isNotNull() & F.col("candidate_id").isNotNull())
+    ).where((F.col("department_code") != "") | (F.col("city_code").isNotNull() & F.col("candidate_id").isNotNull()))
 
 
 def latest_per_key(
@@ -114,3 +134,23 @@ def latest_per_key(
         return updates.groupBy(*keys).agg(F.max_by(values[0], order[0]).alias(values[0]))
     latest = F.max_by(F.struct(*values), F.struct(*order)).alias("_v")
     return updates.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def newly_latest(updates: DataFrame, keys: list[str]) -> DataFrame:
+    """The versions on a stream that become the latest of their key, each written
+    once; use with output mode ``update``.
+
+    The latest version of every key stays in Spark's state, so an older one that
+    arrives in a later micro-batch, or a copy of the latest, is not passed on. All
+    rows of a micro-batch share its time, which tells whether the latest version
+    came with it. Of copies, the first to arrive counts."""
+    now = F.unix_micros(F.current_timestamp())
+    values = [c for c in updates.columns if c not in keys and c not in VERSION_ORDER]
+    version = F.struct(*VERSION_ORDER, "_arrived", *values)
+    return (
+        updates.withColumn("_arrived", -now)
+        .groupBy(*keys)
+        .agg(F.max(version).alias("_v"))
+        .where(F.col("_v._arrived") == -now)
+        .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values + VERSION_ORDER])
+    )

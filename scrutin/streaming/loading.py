@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -92,11 +93,32 @@ def load_batch(batch: DataFrame, batch_id: int, tables: ServingTables) -> None:
         cleaned.unpersist()
 
 
+def write_latest(latest: DataFrame, batch_id: int, tables: ServingTables) -> None:
+    """Write one batch of ``newly_latest`` versions of both kinds."""
+    latest = latest.persist()
+    try:
+        city = latest.where(F.col("city_code").isNotNull())
+        tables.city_minute.write_batch(city, batch_id)
+        tables.candidate_city.write_batch(city, batch_id)
+        tables.department_block.write_batch(latest.where(F.col("department_code").isNotNull()), batch_id)
+    finally:
+        latest.unpersist()
+
+
 def start_serving_load(
-    records: DataFrame, tables: ServingTables, checkpoint: str, trigger: dict | None = None
+    records: DataFrame, tables: ServingTables, checkpoint: str, trigger: dict | None = None, remember_latest: bool = False
 ) -> StreamingQuery:
-    writer = (
-        records.writeStream.foreachBatch(lambda b, i: load_batch(b, i, tables))
-        .option("checkpointLocation", checkpoint)
-    )
-    return with_trigger(writer, trigger).start()
+    """Load changelog records as they come.
+
+    With ``remember_latest`` the stream keeps the latest version of each key in its
+    state and writes no version that is older than one it has written. This suits
+    sources that repeat or delay many versions; the state holds one entry a key
+    (see ``use_rocksdb_state``). Without it the stream has no state, and reads of
+    the tables leave superseded versions out. A checkpoint belongs to one of the two."""
+    if remember_latest:
+        updates = L.normalize_updates(L.clean_changelog(records))
+        latest = L.newly_latest(updates, DEPARTMENT_BLOCK_KEY + CITY_MINUTE_KEY)
+        writer = latest.writeStream.outputMode("update").foreachBatch(lambda b, i: write_latest(b, i, tables))
+    else:
+        writer = records.writeStream.foreachBatch(lambda b, i: load_batch(b, i, tables))
+    return with_trigger(writer.option("checkpointLocation", checkpoint), trigger).start()

@@ -115,6 +115,40 @@ def test_stream_restart_replay_and_compaction(spark, sf_small, scratch):
     assert got == city
 
 
+def test_remembered_versions_are_never_superseded_when_written(spark, scratch):
+    def version(votes, second, offset, code="75056"):
+        value = f'{{"CITY_CODE_V":"{code}","CANDIDATE_ID_V":"C01","WINDOW_START":60000,"VOTES_IN_MINUTE":{votes}}}'
+        return (b"k", value.encode(), CITY, 0, offset, T0 + dt.timedelta(seconds=second))
+
+    total = (b"k", b'{"DEPARTMENT_CODE_V":"13","BLOCK_V":"droite","TOTAL_VOTES":9}', DEPT, 0, 1, T0)
+    batches = [
+        [version(5, 50, 5), version(4, 40, 4), total],
+        [version(3, 30, 3), version(5, 50, 5), total],  # an older version and copies
+        [version(2, 60, 6), version(1, 10, 1, "13055")],  # a later, lower count; a new key
+    ]
+    tables, landing = ServingTables.at(spark, f"{scratch}/serving"), f"{scratch}/landing"
+    for batch in batches:  # each run resumes from the state of the one before
+        spark.createDataFrame(batch, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        start_serving_load(stream_records(spark, landing), tables, f"{scratch}/ckpt", remember_latest=True).awaitTermination()
+
+    written = {(r.batch_id, r.city_code, r.votes_count) for r in tables.city_minute.versions().collect()}
+    assert written == {(0, "75056", 5), (2, "75056", 2), (2, "13055", 1)}
+    assert [(r.batch_id, r.votes_count) for r in tables.department_block.versions().collect()] == [(0, 9)]
+    assert {(r.city_code, r.votes_count) for r in tables.candidate_city.read().collect()} == {("75056", 2), ("13055", 1)}
+
+
+def test_remembered_versions_match_bruteforce(spark, odd_dir, scratch):
+    landing = os.path.join(scratch, "landing")
+    land_in_files(odd_dir, "count_changelog", landing, parts=3, copies_from_previous=10)
+    tables = ServingTables.at(spark, os.path.join(scratch, "serving"))
+    records = stream_records(spark, landing, max_files_per_trigger=1)
+    start_serving_load(records, tables, os.path.join(scratch, "ckpt"), remember_latest=True).awaitTermination()
+    city, dept = B.load_changelog(B.load(odd_dir, "count_changelog"))
+    for table in (tables.city_minute, tables.candidate_city):
+        assert {(r.city_code, r.minute_bucket, r.candidate_id): r.votes_count for r in table.read().collect()} == city
+    assert {(r.department_code, r.block): r.votes_count for r in tables.department_block.read().collect()} == dept
+
+
 def test_compaction_report_keeps_state(spark, odd_dir):
     rows = {r.table_name: r for r in loading.compact_serving_tables(spark, odd_dir).collect()}
     city, dept = B.load_changelog(B.load(odd_dir, "count_changelog"))
