@@ -1,14 +1,15 @@
 """Log-probability of texts under a word model of the whole corpus.
 
-The model is a weighted automaton. Its states are the empty context and every
-word of the training texts; an arc from a word to a next one that followed it
-there carries a smoothed probability, and a failure arc leads to the empty
-context at a price that grows with how well the word is known. One pass over a
-text from left to right carries the state and adds up the weights.
+The model is a weighted automaton. Its states are the empty context, every word
+and every pair of words of the training texts. An arc from a state to a next word
+that followed it there carries a smoothed probability, and a failure arc leads to
+the state without the first word, at a price that grows with how well the state is
+known. One pass over a text from left to right carries the state and adds up the
+weights.
 
 The automaton grows with the corpus, so no machine holds it. Texts are kept in
-blocks, each with its distinct words and word pairs as sorted 64-bit hashes. The
-blocks' hashes meet by range, are counted there, and each block gets back the
+blocks, each with its distinct words, pairs and triples as sorted hashes (64 bits
+for words, 56 for the others). The blocks' hashes meet by range, are counted there, and each block gets back the
 counts of its own: the part of the automaton that its texts can reach. These come
 as one small row for each range, behind the block they belong to, and no task ever
 holds more than one block.
@@ -17,6 +18,7 @@ holds more than one block.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,28 +30,42 @@ from scrutin.llm import text as tx
 from scrutin.llm.tables import row_by_row, stored
 
 BLOCK_BYTES = 4 << 20
-RANGE_WORDS = 1 << 20
+RANGE_NGRAMS = 2 << 20
+ORDER = 3
 PRIOR = 20.0
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text
+NGRAM_BITS = np.uint64(0xFFFFFFFFFFFFFF00)
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Whole numbers byte by byte, all lowest bytes first; small numbers then
-    compress to little."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte by byte, all lowest bytes first, which makes
+    little of small ones. Their number of bytes comes first."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _values(data: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8], "little"), "zstd")
     width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
-def _ngrams(tokens: np.ndarray, of_text: np.ndarray) -> np.ndarray:
-    """For each token the hash of it and the one before; a text starts as if
-    after an end."""
+class Ngrams(NamedTuple):
+    """The n-grams that end at each token of a block. A text starts as if after one
+    end, so its first token ends no triple."""
+
+    words: np.ndarray
+    pairs: np.ndarray
+    triples: np.ndarray
+    third: np.ndarray  # the tokens that end a triple
+
+
+def _ngrams(tokens: np.ndarray, of_text: np.ndarray) -> Ngrams:
     before = np.roll(tokens, 1)
     before[of_text[:-1]] = END
-    return tx.joined(before, tokens)
+    pairs = tx.joined(before, tokens) & NGRAM_BITS
+    third = np.delete(np.arange(len(tokens)), of_text[:-1])
+    return Ngrams(tokens, pairs, tx.joined(pairs[third - 1], tokens[third]) & NGRAM_BITS, third)
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
@@ -62,21 +78,26 @@ def _blocks(docs: DataFrame) -> DataFrame:
                 words = tx.split(block, tx.NOT_BLANK)
                 (hashed,) = tx.hashes(block.data, words.starts, words.ends, fold=True)
                 tokens = np.insert(hashed, words.of_text[1:], END)
-                known, which = np.unique(tokens, return_inverse=True)
+                known, which, often = np.unique(tokens, return_inverse=True, return_counts=True)
+                # Frequent words get small numbers.
+                by_count = np.argsort(-often, kind="stable")
+                number = np.empty(len(known), np.uint32)
+                number[by_count] = np.arange(len(known))
                 rows = slice(block.first, block.first + block.texts)
                 train = batch.column("train").to_pylist()[rows]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([batch.column("doc_id").to_pylist()[rows]], pa.list_(batch.schema.field("doc_id").type)),
                         pa.array([train], pa.list_(pa.bool_())),
-                        pa.array([_planes(words.counts + 1)], pa.binary()),
-                        pa.array([_planes(np.diff(known, prepend=np.uint64(0)))], pa.binary()),
-                        pa.array([_planes(which.astype(np.uint32))], pa.binary()),
+                        pa.array([_packed(words.counts + 1)], pa.binary()),
+                        pa.array([_packed(known[by_count])], pa.binary()),
+                        pa.array([_packed(number[which])], pa.binary()),
+                        pa.array([len(tokens)]),
                     ],
-                    ["doc_ids", "train", "sizes", "words", "tokens"],
+                    ["doc_ids", "train", "sizes", "words", "tokens", "n_tokens"],
                 )
 
-    schema = f"doc_ids array<{kind}>, train array<boolean>, sizes binary, words binary, tokens binary"
+    schema = f"doc_ids array<{kind}>, train array<boolean>, sizes binary, words binary, tokens binary, n_tokens long"
     return stored(docs.select("doc_id", "text", "train").mapInArrow(read, schema).withColumn("block", F.monotonically_increasing_id()), "tokens")
 
 
@@ -101,12 +122,12 @@ def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndar
         yield block, np.concatenate(parts)
 
 
-def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(tokens, their pairs, where texts begin, distinct hashes of both, train)."""
-    tokens = np.cumsum(_values(row["words"], np.uint64), dtype=np.uint64)[_values(row["tokens"], np.uint32)]
+def _unpacked(row: dict) -> tuple[Ngrams, np.ndarray, np.ndarray, np.ndarray]:
+    """(n-grams, where texts begin, distinct hashes of all n-grams, train)."""
+    tokens = _values(row["words"], np.uint64)[_values(row["tokens"], np.uint32)]
     of_text = np.append(0, np.cumsum(_values(row["sizes"], np.int64)))
-    pairs = _ngrams(tokens, of_text)
-    return tokens, pairs, of_text, np.unique(np.concatenate([tokens, pairs])), np.array(row["train"], bool)
+    ngrams = _ngrams(tokens, of_text)
+    return ngrams, of_text, np.unique(np.concatenate(ngrams[:ORDER])), np.array(row["train"], bool)
 
 
 def _by_range(keys: np.ndarray, ranges: int) -> tuple[np.ndarray, list[slice]]:
@@ -121,24 +142,25 @@ def score_texts(docs: DataFrame, prior: float = PRIOR) -> DataFrame:
     each row of ``docs(doc_id, text, train)``. Tokens are words without case of
     A-Z and one end a text; null is read as an empty text. ``base_score`` uses
     single tokens with half a count added, ``score`` the automaton; both are
-    log10 probabilities. A next word counts as if it had followed ``prior`` more
-    times in proportion to its own frequency."""
+    log10 probabilities. A next word counts as if it had followed a state ``prior``
+    more times, in proportion to its probability in the next shorter one."""
     blocks = _blocks(docs)
-    lengths = F.aggregate(F.col("train"), F.lit(0), lambda n, _: n + 1)
-    total = blocks.agg(F.sum(F.length("tokens") / 4), F.sum(lengths)).first()[0] or 0
-    ranges = max(16, int(total // RANGE_WORDS) + 1)
+    total = blocks.agg(F.sum("n_tokens")).first()[0] or 0
+    ranges = max(16, ORDER * total // RANGE_NGRAMS + 1)
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            tokens, pairs, of_text, keys, train = _unpacked(row)
+            ngrams, of_text, keys, train = _unpacked(row)
             learned = np.repeat(train, np.diff(of_text))
             single = np.zeros(len(keys), bool)
-            single[np.searchsorted(keys, tokens)] = True
-            counts = np.bincount(np.searchsorted(keys, np.concatenate([tokens[learned], pairs[learned]])), minlength=len(keys))
+            single[np.searchsorted(keys, ngrams.words)] = True
+            counts = np.zeros(len(keys), np.int64)
+            for own, of_training in ((ngrams.words, learned), (ngrams.pairs, learned), (ngrams.triples, learned[ngrams.third])):
+                counts += np.bincount(np.searchsorted(keys, own[of_training]), minlength=len(keys))
             found, parts = _by_range(keys, ranges)
-            steps = [_planes(np.diff(keys[part], prepend=np.uint64(0))) for part in parts]
-            # The lowest bit tells words from pairs.
-            held = [_planes((counts[part] * 2 + single[part]).astype(np.uint32)) for part in parts]
+            steps = [_packed(np.diff(keys[part], prepend=np.uint64(0))) for part in parts]
+            # The lowest bit tells words from longer n-grams.
+            held = [_packed((counts[part] * 2 + single[part]).astype(np.uint32)) for part in parts]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([row["block"]] * len(found)), pa.array(found), pa.array(steps, pa.binary()), pa.array(held, pa.binary())],
                 ["block", "range", "keys", "counts"],
@@ -156,7 +178,7 @@ def score_texts(docs: DataFrame, prior: float = PRIOR) -> DataFrame:
         # The sums over all words are told once a range.
         once = np.append(1, np.zeros(len(keys) - 1, np.int64))
         return pa.table({
-            "block": table["block"], "range": table["range"], "counts": pa.array([_planes(a) for a in answers], pa.binary()),
+            "block": table["block"], "range": table["range"], "counts": pa.array([_packed(a) for a in answers], pa.binary()),
             "n": once * sums[single].sum(), "v": once * (sums[single] > 0).sum(),
         })
 
@@ -167,21 +189,23 @@ def score_texts(docs: DataFrame, prior: float = PRIOR) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, counts in _answered(batches):
-            tokens, pairs, of_text, keys, _ = _unpacked(row)
-            counts = counts.astype(float)
-            own = counts[np.searchsorted(keys, tokens)]
+            ngrams, of_text, keys, _ = _unpacked(row)
+            own, pair, triple = (counts[np.searchsorted(keys, k)].astype(float) for k in ngrams[:ORDER])
             single = (own + 0.5) / (train_tokens + 0.5 * (distinct + 1))
-            state = np.roll(own, 1)  # how often the word before is known
-            state[of_text[:-1]] = counts[np.searchsorted(keys, END)]
-            arc = counts[np.searchsorted(keys, pairs)]
-            weight = np.log10((arc + prior * single) / (state + prior))
+            word = np.roll(own, 1)  # how often the word before is known
+            word[of_text[:-1]] = counts[np.searchsorted(keys, END)]
+            # An arc that was never seen has count 0: what is left is the price of the
+            # failure arc times the probability in the shorter state.
+            weight = (pair + prior * single) / (word + prior)
+            third = ngrams.third
+            weight[third] = (triple + prior * weight[third]) / (pair[third - 1] + prior)
             texts = np.repeat(np.arange(len(of_text) - 1), np.diff(of_text))
             n = len(of_text) - 1
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(row["doc_ids"], id_type), pa.array(row["train"], pa.bool_()),
                     pa.array(np.diff(of_text)), pa.array(np.bincount(texts, own > 0, n).astype(np.int64)), pa.array(np.full(n, train_tokens)),
-                    pa.array(np.bincount(texts, np.log10(single), n)), pa.array(np.bincount(texts, weight, n)),
+                    pa.array(np.bincount(texts, np.log10(single), n)), pa.array(np.bincount(texts, np.log10(weight), n)),
                 ],
                 ["doc_id", "train", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
             )

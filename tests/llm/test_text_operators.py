@@ -4,7 +4,7 @@ import hashlib
 import os
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from math import ceil, log10
 
 import numpy as np
@@ -343,23 +343,59 @@ def test_quality_on_held_out_rows(spark, odd_docs):
     assert {r[0] for r in odd_docs.select(quality.quality(F.col("text"), unfitted)).collect()} == {0.5}
 
 
+def automaton(texts, single, prior):
+    """Arcs and failure prices of each state, from the words of training texts."""
+    follow = defaultdict(Counter)
+    for words in texts:
+        path = ["\n", *words]
+        for i in range(1, len(path)):
+            for state in {(path[i - 1],), tuple(path[max(i - 2, 0) : i])}:
+                follow[state][path[i]] += 1
+    arcs, fail = {}, {}
+    for state in sorted(follow, key=len):
+        total = follow[state].total()
+        fail[state] = prior / (total + prior)
+        for word, n in follow[state].items():
+            shorter = arcs[state[1:]][word] if len(state) > 1 else single(word)
+            arcs.setdefault(state, {})[word] = n / (total + prior) + fail[state] * shorter
+    return arcs, fail
+
+
+def traversed(words, arcs, fail, single):
+    """The log10 probability of a text in one pass from left to right."""
+    state, total = ("\n",), 0.0
+    for word in words:
+        at = state if state in arcs else ()
+        while at and word not in arcs[at]:
+            total += log10(fail[at])
+            at = at[1:]
+        total += log10(arcs[at][word] if at else single(word))
+        state = (*state, word)[-2:]
+        while state and state not in arcs:
+            state = state[1:]
+    return total
+
+
 def test_probabilities(spark, odd_docs, no_docs):
     docs = odd_docs.where("doc_id is not null").withColumn("train", F.col("doc_id") % 4 != 1)
-    texts = [*enumerate(ODD), (3, "one")]
+    # One more text to score, of known and unknown successions of words.
+    more = spark.createDataFrame([(101, "b c a b x b c one two a b c a", False), (102, "a b c b c a", True)], "doc_id long, text string, train boolean")
+    texts = [*enumerate(ODD), (3, "one"), *((r.doc_id, r.text) for r in more.collect())]
     tokens = [(i, WORD.findall(lower(t)) + ["\n"]) for i, t in texts]
-    counts = Counter(w for i, ws in tokens if i % 4 != 1 for w in ws)
-    pairs = Counter(p for i, ws in tokens if i % 4 != 1 for p in zip(["\n", *ws], ws))
+    training = [ws for i, ws in tokens if i % 4 != 1]
+    counts = Counter(w for ws in training for w in ws)
     n, v = sum(counts.values()), len(counts)
 
     def single(w):
         return (counts[w] + 0.5) / (n + 0.5 * (v + 1))
 
-    rows = {r.doc_id: r for r in scoring.score_texts(docs, prior=20.0).collect()}
+    rows = {r.doc_id: r for r in scoring.score_texts(docs.unionByName(more, allowMissingColumns=True), prior=20.0).collect()}
+    arcs, fail = automaton(training, single, 20)
     for i, words in tokens:
         r = rows[i]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(counts[w] > 0 for w in words), n)
         assert r.base_score == pytest.approx(sum(log10(single(w)) for w in words))
-        assert r.score == pytest.approx(sum(log10((pairs[p] + 20 * single(p[1])) / (counts[p[0]] + 20)) for p in zip(["\n", *words], words)))
+        assert r.score == pytest.approx(traversed(words, arcs, fail, single))
     assert scoring.score_texts(no_docs.withColumn("train", F.lit(True))).count() == 0
 
 
