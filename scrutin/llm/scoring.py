@@ -51,21 +51,22 @@ def _values(data: bytes, kind: type) -> np.ndarray:
 
 
 class Ngrams(NamedTuple):
-    """The n-grams that end at each token of a block. A text starts as if after one
-    end, so its first token ends no triple."""
+    """The words, pairs and triples that end at each token of a block."""
 
-    words: np.ndarray
-    pairs: np.ndarray
-    triples: np.ndarray
+    keys: np.ndarray  # the distinct hashes of all, sorted
+    of_token: list[np.ndarray]  # which key each has: words, pairs, triples
     third: np.ndarray  # the tokens that end a triple
 
 
-def _ngrams(tokens: np.ndarray, of_text: np.ndarray) -> Ngrams:
+def _ngrams(tokens: np.ndarray, of_text: np.ndarray, order: int) -> Ngrams:
+    """A text starts as if after one end, so its first token ends no triple."""
     before = np.roll(tokens, 1)
     before[of_text[:-1]] = END
     pairs = tx.joined(before, tokens) & NGRAM_BITS
     third = np.delete(np.arange(len(tokens)), of_text[:-1])
-    return Ngrams(tokens, pairs, tx.joined(pairs[third - 1], tokens[third]) & NGRAM_BITS, third)
+    levels = [tokens, pairs, tx.joined(pairs[third - 1], tokens[third]) & NGRAM_BITS][:order]
+    keys, which = np.unique(np.concatenate(levels), return_inverse=True)
+    return Ngrams(keys, np.split(which, np.cumsum([len(level) for level in levels])[:-1]), third)
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
@@ -122,12 +123,11 @@ def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndar
         yield block, np.concatenate(parts)
 
 
-def _unpacked(row: dict) -> tuple[Ngrams, np.ndarray, np.ndarray, np.ndarray]:
-    """(n-grams, where texts begin, distinct hashes of all n-grams, train)."""
+def _unpacked(row: dict, order: int) -> tuple[Ngrams, np.ndarray]:
+    """The n-grams of a block, and where its texts begin."""
     tokens = _values(row["words"], np.uint64)[_values(row["tokens"], np.uint32)]
     of_text = np.append(0, np.cumsum(_values(row["sizes"], np.int64)))
-    ngrams = _ngrams(tokens, of_text)
-    return ngrams, of_text, np.unique(np.concatenate(ngrams[:ORDER])), np.array(row["train"], bool)
+    return _ngrams(tokens, of_text, order), of_text
 
 
 def _by_range(keys: np.ndarray, ranges: int) -> tuple[np.ndarray, list[slice]]:
@@ -137,26 +137,27 @@ def _by_range(keys: np.ndarray, ranges: int) -> tuple[np.ndarray, list[slice]]:
     return own.astype(np.int64), [slice(a, b) for a, b in zip(begin, np.append(begin[1:], len(keys)))]
 
 
-def score_texts(docs: DataFrame, prior: float = PRIOR) -> DataFrame:
+def score_texts(docs: DataFrame, prior: float = PRIOR, order: int = ORDER) -> DataFrame:
     """``(doc_id, train, n_tokens, n_known, train_tokens, base_score, score)`` for
     each row of ``docs(doc_id, text, train)``. Tokens are words without case of
     A-Z and one end a text; null is read as an empty text. ``base_score`` uses
     single tokens with half a count added, ``score`` the automaton; both are
     log10 probabilities. A next word counts as if it had followed a state ``prior``
-    more times, in proportion to its probability in the next shorter one."""
+    more times, in proportion to its probability in the next shorter one. States hold
+    one word with ``order`` 2, and up to two with 3."""
     blocks = _blocks(docs)
     total = blocks.agg(F.sum("n_tokens")).first()[0] or 0
-    ranges = max(16, ORDER * total // RANGE_NGRAMS + 1)
+    ranges = max(16, order * total // RANGE_NGRAMS + 1)
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            ngrams, of_text, keys, train = _unpacked(row)
-            learned = np.repeat(train, np.diff(of_text))
+            (keys, of_token, third), of_text = _unpacked(row, order)
+            learned = np.repeat(np.array(row["train"], bool), np.diff(of_text))
             single = np.zeros(len(keys), bool)
-            single[np.searchsorted(keys, ngrams.words)] = True
+            single[of_token[0]] = True
             counts = np.zeros(len(keys), np.int64)
-            for own, of_training in ((ngrams.words, learned), (ngrams.pairs, learned), (ngrams.triples, learned[ngrams.third])):
-                counts += np.bincount(np.searchsorted(keys, own[of_training]), minlength=len(keys))
+            for which, of_training in zip(of_token, (learned, learned, learned[third])):
+                counts += np.bincount(which[of_training], minlength=len(keys))
             found, parts = _by_range(keys, ranges)
             steps = [_packed(np.diff(keys[part], prepend=np.uint64(0))) for part in parts]
             # The lowest bit tells words from longer n-grams.
@@ -189,16 +190,16 @@ def score_texts(docs: DataFrame, prior: float = PRIOR) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, counts in _answered(batches):
-            ngrams, of_text, keys, _ = _unpacked(row)
-            own, pair, triple = (counts[np.searchsorted(keys, k)].astype(float) for k in ngrams[:ORDER])
+            (keys, of_token, third), of_text = _unpacked(row, order)
+            own, pair, *triple = (counts[which].astype(float) for which in of_token)
             single = (own + 0.5) / (train_tokens + 0.5 * (distinct + 1))
             word = np.roll(own, 1)  # how often the word before is known
             word[of_text[:-1]] = counts[np.searchsorted(keys, END)]
             # An arc that was never seen has count 0: what is left is the price of the
             # failure arc times the probability in the shorter state.
             weight = (pair + prior * single) / (word + prior)
-            third = ngrams.third
-            weight[third] = (triple + prior * weight[third]) / (pair[third - 1] + prior)
+            for arc in triple:
+                weight[third] = (arc + prior * weight[third]) / (pair[third - 1] + prior)
             texts = np.repeat(np.arange(len(of_text) - 1), np.diff(of_text))
             n = len(of_text) - 1
             yield pa.RecordBatch.from_arrays(

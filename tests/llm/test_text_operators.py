@@ -343,13 +343,13 @@ def test_quality_on_held_out_rows(spark, odd_docs):
     assert {r[0] for r in odd_docs.select(quality.quality(F.col("text"), unfitted)).collect()} == {0.5}
 
 
-def automaton(texts, single, prior):
+def automaton(texts, single, prior, order):
     """Arcs and failure prices of each state, from the words of training texts."""
     follow = defaultdict(Counter)
     for words in texts:
         path = ["\n", *words]
         for i in range(1, len(path)):
-            for state in {(path[i - 1],), tuple(path[max(i - 2, 0) : i])}:
+            for state in {(path[i - 1],), tuple(path[max(i - order + 1, 0) : i])}:
                 follow[state][path[i]] += 1
     arcs, fail = {}, {}
     for state in sorted(follow, key=len):
@@ -389,13 +389,15 @@ def test_probabilities(spark, odd_docs, no_docs):
     def single(w):
         return (counts[w] + 0.5) / (n + 0.5 * (v + 1))
 
-    rows = {r.doc_id: r for r in scoring.score_texts(docs.unionByName(more, allowMissingColumns=True), prior=20.0).collect()}
-    arcs, fail = automaton(training, single, 20)
-    for i, words in tokens:
-        r = rows[i]
-        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(counts[w] > 0 for w in words), n)
-        assert r.base_score == pytest.approx(sum(log10(single(w)) for w in words))
-        assert r.score == pytest.approx(traversed(words, arcs, fail, single))
+    docs = docs.unionByName(more, allowMissingColumns=True)
+    for order in (2, 3):
+        rows = {r.doc_id: r for r in scoring.score_texts(docs, prior=20.0, order=order).collect()}
+        arcs, fail = automaton(training, single, 20, order)
+        for i, words in tokens:
+            r = rows[i]
+            assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(counts[w] > 0 for w in words), n)
+            assert r.base_score == pytest.approx(sum(log10(single(w)) for w in words))
+            assert r.score == pytest.approx(traversed(words, arcs, fail, single))
     assert scoring.score_texts(no_docs.withColumn("train", F.lit(True))).count() == 0
 
 
