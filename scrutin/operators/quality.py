@@ -136,18 +136,23 @@ def record_key() -> Column:
     return F.when(J.is_json_string(city) & (text != ""), text).otherwise(F.lit(UNKNOWN_KEY))
 
 
+def _feed_columns(outcome: str) -> list[Column]:
+    """What the feed of an outcome holds of a classified message, next to its key."""
+    if outcome == VALID:
+        return [record_key().alias("key"), F.col("payload").alias("value")]
+    if outcome == REJECTED:
+        return [*[wire_field(f).alias(f) for f in REJECT_FIELDS], F.col("error_reason")]
+    return [F.col("key"), F.col("value")]
+
+
 def valid_feed(classified: DataFrame) -> DataFrame:
     """Valid messages re-keyed by commune, payload forwarded unchanged."""
-    return classified.where(F.col("outcome") == VALID).select(
-        *MESSAGE_KEY, record_key().alias("key"), F.col("payload").alias("value")
-    )
+    return classified.where(F.col("outcome") == VALID).select(*MESSAGE_KEY, *_feed_columns(VALID))
 
 
 def rejected_feed(classified: DataFrame) -> DataFrame:
     """Rejected messages as the reject projection plus ``error_reason``."""
-    return classified.where(F.col("outcome") == REJECTED).select(
-        *MESSAGE_KEY, *[wire_field(f).alias(f) for f in REJECT_FIELDS], "error_reason"
-    )
+    return classified.where(F.col("outcome") == REJECTED).select(*MESSAGE_KEY, *_feed_columns(REJECTED))
 
 
 def rejected_records(classified: DataFrame) -> DataFrame:
@@ -166,7 +171,20 @@ def rejected_records(classified: DataFrame) -> DataFrame:
 
 def quarantined_feed(classified: DataFrame) -> DataFrame:
     """Malformed messages with their raw key and value bytes."""
-    return classified.where(F.col("outcome") == QUARANTINED).select(*MESSAGE_KEY, "key", "value")
+    return classified.where(F.col("outcome") == QUARANTINED).select(*MESSAGE_KEY, *_feed_columns(QUARANTINED))
+
+
+def routed_messages(classified: DataFrame) -> DataFrame:
+    """Every message with its outcome and, in the column named after that outcome,
+    its row of the feed. Holds each payload at most once and nothing parsed that no
+    feed needs, so it can be stored and each feed be read from it by ``routed_feed``."""
+    feeds = [F.when(F.col("outcome") == o, F.struct(*_feed_columns(o))).alias(o) for o in (VALID, REJECTED, QUARANTINED)]
+    return classified.select(*MESSAGE_KEY, "outcome", "error_reason", *feeds)
+
+
+def routed_feed(routed: DataFrame, outcome: str) -> DataFrame:
+    """The feed of one outcome out of ``routed_messages``."""
+    return routed.where(F.col("outcome") == outcome).select(*MESSAGE_KEY, f"{outcome}.*")
 
 
 def valid_events(classified: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scrutin.operators import quality as Q
 from scrutin.schemas import MESSAGE_KEY, REJECT_FIELDS, VOTE_SCHEMA
+from scrutin.sinks.files import stored_meanwhile
 from scrutin.sinks.keyed import KeyedTable
 from scrutin.streaming import with_trigger
 
@@ -76,18 +77,15 @@ def start_validation(
 
     Its counters are stored with it, exact copies counted once.
     """
-    classified = Q.classify_messages(records, known_ids)
+    routed = Q.routed_messages(Q.classify_messages(records, known_ids))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            tables.outcomes.write_batch(Q.outcomes(batch), batch_id)
-            tables.valid.write_batch(Q.valid_feed(batch), batch_id)
-            tables.rejected.write_batch(Q.rejected_feed(batch), batch_id)
-            tables.quarantined.write_batch(Q.quarantined_feed(batch), batch_id)
-            tables.metrics.write_batch(Q.batch_metrics(batch).withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = classified.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+        with stored_meanwhile(batch, f"{tables.outcomes.root}/routed") as routed:
+            tables.outcomes.write_batch(Q.outcomes(routed), batch_id)
+            tables.valid.write_batch(Q.routed_feed(routed, Q.VALID), batch_id)
+            tables.rejected.write_batch(Q.routed_feed(routed, Q.REJECTED), batch_id)
+            tables.quarantined.write_batch(Q.routed_feed(routed, Q.QUARANTINED), batch_id)
+            tables.metrics.write_batch(Q.batch_metrics(routed).withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
+
+    writer = routed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()

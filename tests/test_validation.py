@@ -174,6 +174,19 @@ def test_counters_are_stored_with_each_batch(spark, sf_small, scratch):
     assert sum(m.messages for m in tables.metrics.read().collect()) == tables.outcomes.read().count()
 
 
+def test_batches_are_not_cached(spark, sf_small, scratch, monkeypatch):
+    """A cached batch is read back whole by one task for each of its partitions."""
+    frame = type(spark.range(1))
+    monkeypatch.setattr(frame, "persist", lambda self, *level: pytest.fail(f"cached {self.columns}"))
+    landing = os.path.join(scratch, "landing")
+    land_in_files(sf_small, "vote_records", landing, parts=1)
+    ids = spark.read.parquet(f"{sf_small}/candidates.parquet").select("candidate_id").distinct()
+    tables = ValidationTables.at(spark, os.path.join(scratch, "out"))
+    start_validation(stream_records(spark, landing), ids, tables, os.path.join(scratch, "ckpt")).awaitTermination()
+    assert tables.valid.read().count() > 0
+    assert os.listdir(os.path.join(scratch, "out", "outcomes", "routed")) == []
+
+
 def test_rejection_kpis_rate(spark):
     counts = spark.createDataFrame([(10, 9, 1, 0), (0, 0, 0, 0)], "messages long, valid long, rejected long, quarantined long")
     rows = Q.rejection_kpis(counts).collect()
