@@ -3,6 +3,7 @@
 import json
 import os
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import bruteforce as B
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from streams import hide, land_in_files, reveal
 from scrutin.operators import changelog as L
 from scrutin.operators import quality as Q
 from scrutin.operators.charts import own_colors
+from scrutin.operators.profile import message_shapes
 from scrutin.operators.report import serving_rollup
 from scrutin.plans import counting, report, validation
-from scrutin.schemas import CITY_MINUTE_SCHEMA, VOTE_FIELDS
+from scrutin.schemas import CITY_MINUTE_SCHEMA, RECORD_SCHEMA, VOTE_FIELDS
 from scrutin.sources.records import stream_records
 from scrutin.streaming.closing import ClosingCounts, start_closing
 from scrutin.streaming.refresh import ReportTotals
@@ -155,3 +157,14 @@ def test_field_profile(spark, odd_dir):
     assert {(r.field, r.json_type): (r.messages, r.empty) for r in rows} == {k: (n, empty[k]) for k, n in want.items()}
     decoded = validation.decode_vote_events(spark, odd_dir).count()
     assert all(sum(r.messages for r in rows if r.field == f) == decoded for f in VOTE_FIELDS)
+
+
+def test_profile_keeps_little_of_a_message(spark):
+    """Copies are looked for among shapes, which hold no name of a declared field."""
+    # Payloads made up for the test.
+    values = [b'{"vote_id": "", "city_code": null, "rank": 1, "rank": "x"}', b'{"vote_id": "7", "signature_ok": true}', b"[]"]
+    rows = [(None, v, "votes", 0, i, datetime(2027, 4, 11)) for i, v in enumerate(values)]
+    shapes = message_shapes(spark.createDataFrame(rows, RECORD_SCHEMA)).orderBy("offset").collect()
+    letters = [dict(zip(VOTE_FIELDS, r.declared, strict=True)) for r in shapes]
+    assert [{f: x for f, x in one.items() if x != "-"} for one in letters] == [{"vote_id": "e", "city_code": "v"}, {"vote_id": "s", "signature_ok": "b"}]
+    assert [list(map(tuple, r.others)) for r in shapes] == [[("rank", "s")], []]
