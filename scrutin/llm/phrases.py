@@ -13,6 +13,7 @@ counts find those first, and what cannot be frequent never leaves its task.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -29,6 +30,7 @@ LONGEST = 5
 LEAST = 100
 FILTER_BITS = 26  # a filter has 2 to this number of slots, 8 MB
 TASK_KEYS = 2_000_000
+SENT_ROWS = 50_000  # a task hands its results on in pieces of this size
 
 _STOPS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _CLASSES = np.where(_STOPS | np.isin(np.arange(256), list(b" \t")), 0, 1).astype(np.uint8)
@@ -62,7 +64,7 @@ def read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
 
 
 class Counts:
-    """Sums by 64-bit code, kept sorted; the automaton's states of one task."""
+    """Sums by 64-bit code, kept sorted."""
 
     def __init__(self) -> None:
         self.codes, self.sums = np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -80,6 +82,46 @@ class Counts:
         return own[~old], first[~old]
 
 
+class Automaton:
+    """The states of one task and how they are spelled. The phrases lie one after
+    another in one buffer, since an object for each would take several times the
+    memory of its text."""
+
+    def __init__(self) -> None:
+        self.counts = Counts()
+        self.langs: list[str] = []
+        self._text, self._ends, self._codes, self._of_lang, self._lengths = bytearray(), array("q", [0]), array("Q"), array("i"), array("b")
+
+    def __len__(self) -> int:
+        return len(self._codes)
+
+    def add(self, words: Words, paths: np.ndarray, at: np.ndarray, length: int) -> None:
+        """Count ``paths``, the phrases of ``length`` words that begin at ``at``."""
+        new, first = self.counts.add(paths)
+        at = at[first]
+        for i in at.tolist():
+            spans = zip(words.starts[i : i + length].tolist(), words.ends[i : i + length].tolist())
+            self._text += b" ".join([words.data[a:b] for a, b in spans]).lower()
+            self._ends.append(len(self._text))
+        self.langs += [name for name in words.names if name not in self.langs]
+        places = np.array([self.langs.index(name) for name in words.names], np.int32)
+        self._codes.frombytes(new.tobytes())
+        self._of_lang.frombytes(places[words.langs[at]].astype(np.int32).tobytes())
+        self._lengths.frombytes(np.full(len(new), length, np.int8).tobytes())
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        """``(lang, phrase, length, n)`` of every state, in pieces."""
+        for first in range(0, len(self), SENT_ROWS):
+            piece = slice(first, first + SENT_ROWS)
+            ends = np.array(self._ends[first : first + SENT_ROWS + 1])
+            text = pa.py_buffer(bytes(self._text[ends[0] : ends[-1]]))
+            phrases = pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends - ends[0]), text).cast(pa.string())
+            langs = pa.array(self.langs, pa.string()).take(pa.array(np.array(self._of_lang[piece])))
+            n = self.counts.sums[np.searchsorted(self.counts.codes, np.array(self._codes[piece]))]
+            lengths = np.array(self._lengths[piece], np.int32)
+            yield pa.RecordBatch.from_arrays([langs, phrases, pa.array(lengths), pa.array(n)], ["lang", "phrase", "length", "n"])
+
+
 def possible(frequent: DataFrame) -> np.ndarray:
     """A filter of fixed size that holds every ``code`` of ``frequent``, and few
     others while these are fewer than its slots."""
@@ -109,15 +151,17 @@ def _summed(docs: DataFrame, codes_of: Callable[[Words], np.ndarray], purpose: s
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = Counts()
 
-        def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(held.codes.view(np.int64)), pa.array(held.sums)], ["code", "n"])
+        def rows() -> Iterator[pa.RecordBatch]:
+            for first in range(0, len(held.codes), SENT_ROWS):
+                piece = slice(first, first + SENT_ROWS)
+                yield pa.RecordBatch.from_arrays([pa.array(held.codes[piece].view(np.int64)), pa.array(held.sums[piece])], ["code", "n"])
 
         for words in read_words(batches):
             held.add(codes_of(words))
             if len(held.codes) > TASK_KEYS:
-                yield rows()
+                yield from rows()
                 held = Counts()
-        yield rows()
+        yield from rows()
 
     sums = docs.mapInArrow(counted, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
     return stored(sums.filter(F.col("n") >= least), purpose)
@@ -128,14 +172,8 @@ def _automata(docs: DataFrame, frequent_words: np.ndarray, frequent_pairs: np.nd
     the empty phrase, where reading starts, has the number of all words."""
 
     def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        states, spelled = Counts(), {}
+        states = Automaton()
         total: dict[str, int] = {}
-
-        def rows() -> pa.RecordBatch:
-            langs, phrases, lengths = zip(*(spelled[c] for c in states.codes.tolist())) if len(states.codes) else ((), (), ())
-            columns = [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(lengths, pa.int32()), pa.array(states.sums)]
-            return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "length", "n"])
-
         for words in read_words(batches):
             for name, n in zip(words.names, np.bincount(words.langs, minlength=len(words.names)).tolist()):
                 total[name] = total.get(name, 0) + n
@@ -143,18 +181,15 @@ def _automata(docs: DataFrame, frequent_words: np.ndarray, frequent_pairs: np.nd
             paired &= _holds(frequent_pairs, tx.joined(words.codes[:-1], words.codes[1:]))
             paths, at = words.codes[single], np.flatnonzero(single)
             for length in range(1, LONGEST + 1):
-                new, first = states.add(paths)
-                for code, i in zip(new.tolist(), at[first].tolist()):
-                    spans = zip(words.starts[i : i + length].tolist(), words.ends[i : i + length].tolist())
-                    spelled[code] = words.names[words.langs[i]], b" ".join([words.data[a:b] for a, b in spans]).lower(), length
+                states.add(words, paths, at, length)
                 # Paths that go on with the next word of the piece.
                 on = at + length - 1 < len(paired)
                 on[on] = paired[at[on] + length - 1]
                 paths, at = tx.joined(paths[on], words.codes[at[on] + length]), at[on]
-            if len(states.codes) > TASK_KEYS:
-                yield rows()
-                states, spelled = Counts(), {}
-        yield rows()
+            if len(states) > TASK_KEYS:
+                yield from states.rows()
+                states = Automaton()
+        yield from states.rows()
         none = len(total)
         start = [pa.array(total, pa.string()), pa.array([""] * none, pa.string()), pa.array([0] * none, pa.int32()), pa.array(total.values(), pa.int64())]
         yield pa.RecordBatch.from_arrays(start, ["lang", "phrase", "length", "n"])

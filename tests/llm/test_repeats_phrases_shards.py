@@ -3,9 +3,12 @@ for the tests."""
 
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +107,22 @@ def test_collocations_match_brute_force(spark, least, most):
     assert phrases.collocations(docs.limit(0)).count() == 0
 
 
+def test_states_take_little_more_memory_than_their_text():
+    texts = [" ".join(f"word{i}" for i in range(k, k + 20_000)) for k in range(0, 100_000, 20_000)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 5, "text": texts})
+    (words,) = phrases.read_words(iter([batch]))
+    states = phrases.Automaton()
+    tracemalloc.start()
+    try:
+        states.add(words, words.codes, np.arange(len(words.codes)), 1)
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(states) == 100_000 and held < 80 * len(states)
+    sent = pa.Table.from_batches(states.rows())
+    assert sorted(sent["phrase"].to_pylist()) == sorted(" ".join(texts).split()) and set(sent["n"].to_pylist()) == {1}
+
+
 def test_scores_beyond_64_bits(spark, monkeypatch):
     big = 3 * 10**12
     states = [("en", "", 0, 10 * big), ("en", "a", 1, big), ("en", "b", 1, big + 1), ("en", "a b", 2, big - 1)]
