@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scrutin.operators.changelog import latest_per_key
+from scrutin.session import spread_by_key
 
 
 BUCKETS = 32
@@ -172,7 +173,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """Current state: one row per key, the latest version."""
         if self.identical_versions:
-            return self.versions().select(*self.columns).distinct()
+            return spread_by_key(self.versions().select(*self.columns), self.keys).distinct()
         return latest_per_key(self.versions(), self.keys, self.order).select(*self.columns)
 
     def rows_of(self, *bucket_key) -> DataFrame:

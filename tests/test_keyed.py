@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,3 +109,19 @@ def test_a_ledger_takes_each_message_once(spark, scratch):
     ranges = ledger.ranges().collect()
     assert {(r.topic, r.partition, o) for r in ranges for o in range(r["first"], r["last"] + 1)} == seen
     assert sum(r["last"] - r["first"] + 1 for r in ranges) == len(seen)
+
+
+def test_a_read_of_large_tables_is_spread_over_more_tasks(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/messages", T.StructType([T.StructField("id", T.LongType())]), ["id"], identical_versions=True)
+    for batch_id in range(2):
+        table.write_batch(spark.range(0, 1000, 1, 6), batch_id)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes")}
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        rows = table.read()
+        assert rows.select(F.spark_partition_id()).distinct().count() > 2
+        assert sorted(r.id for r in rows.collect()) == list(range(1000))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
