@@ -183,14 +183,10 @@ def resume_election_night(spark: SparkSession, data_dir: str, stop_at: str = "20
             place = session * 1_000_000_000 + batch_id
             events = Q.decoded_outcomes(Q.classify_messages(batch, ids))
             entries = F.when(F.col("outcome") == Q.VALID, C.count_entries((C.BY_CITY_MINUTE,))).alias("entries")
-            fresh = ledger.fresh(events.select(*MESSAGE_KEY, "outcome", entries), place).persist()
-            try:
+            with ledger.taking(events.select(*MESSAGE_KEY, "outcome", entries), place) as fresh:
                 judged.write_batch(Q.validation_counts(fresh).withColumn("session", F.lit(session)), place)
                 added = C.one_count(C.combined_counts(fresh), C.BY_CITY_MINUTE)
                 minutes.write_batch(added.select("city_code", F.col("window_start").cast("string").alias("minute_bucket"), "candidate_id", F.col("votes_in_minute").alias("votes_count")), place)
-                ledger.record(fresh, place)
-            finally:
-                fresh.unpersist()
 
         records = stream_table(spark, data_dir, "vote_records").where(offered)
         writer = records.writeStream.foreachBatch(count).option("checkpointLocation", f"{root}/checkpoints/{number}")

@@ -7,12 +7,16 @@ under its own number, so a replayed batch takes up the same ones again.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scrutin.operators.quality import distinct_messages
 from scrutin.operators.ranges import merged_ranges, offset_block, offset_ranges
+from scrutin.sinks.files import stored_meanwhile
 from scrutin.sinks.keyed import KeyedTable
 
 LOG = ["topic", "partition"]
@@ -60,6 +64,14 @@ class MessageLedger:
         taken = F.exists("_seen", lambda r: (F.col("offset") >= r["first"]) & (F.col("offset") <= r["last"]))
         return once.select("*", block).join(seen, [*LOG, "_block"], "left").where(~F.coalesce(taken, F.lit(False))).select(*messages.columns)
 
+    @contextmanager
+    def taking(self, messages: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """``fresh`` messages, stored for the ``with`` block, at whose end they are
+        recorded as taken up unless it fails."""
+        with stored_meanwhile(self.fresh(messages, batch_id), f"{self.table.root}/taking") as fresh:
+            yield fresh
+            self.record(fresh, batch_id)
+
     def record(self, taken: DataFrame, batch_id: int) -> None:
         """Note the messages that a batch has taken up."""
         self.table.write_batch(offset_ranges(taken), batch_id)

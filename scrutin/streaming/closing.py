@@ -78,8 +78,7 @@ class ClosingCounts:
         """Take up one batch of classified messages."""
         votes = votes.withColumn("valid", F.col("outcome") == Q.VALID)
         votes = votes.select(*MESSAGE_KEY, "timestamp", "valid", "city_code", "candidate_id", "minute", "closes", "late")
-        fresh = self.ledger.fresh(votes, batch_id).persist()
-        try:
+        with self.ledger.taking(votes, batch_id) as fresh:
             seconds = (F.unix_micros("timestamp") - F.unix_micros("closes")) / 1_000_000
             self.late.write_batch(fresh.where("valid AND late").withColumn("seconds_late", seconds), batch_id)
             start = F.unix_millis("minute").alias("window_start")
@@ -88,9 +87,6 @@ class ClosingCounts:
             self.counted.write_batch(added, batch_id)
             self.clock.write_batch(fresh.groupBy(*LOG).agg(F.max("timestamp").alias("newest")), batch_id)
             self._publish(batch_id)
-            self.ledger.record(fresh, batch_id)
-        finally:
-            fresh.unpersist()
 
     def _publish(self, batch_id: int) -> None:
         before, now = self._time(batch_id), self._time(batch_id + 1)

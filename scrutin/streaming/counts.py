@@ -22,6 +22,7 @@ from scrutin.operators import counts as C
 from scrutin.operators import quality as Q
 from scrutin.operators.enrich import enrich_votes
 from scrutin.schemas import MESSAGE_KEY
+from scrutin.sinks.files import stored_meanwhile
 from scrutin.sinks.keyed import KeyedTable, SumTable
 from scrutin.sinks.ledger import MessageLedger
 from scrutin.streaming import with_trigger
@@ -70,14 +71,9 @@ def start_counting(
         if dimensions:
             events = enrich_votes(events, *dimensions)
         entries = F.when(F.col("outcome") != Q.QUARANTINED, C.count_entries(counts)).alias("entries")
-        fresh = ledger.fresh(events.select(*MESSAGE_KEY, entries), batch_id).persist()
-        added = C.combined_counts(fresh).persist()
-        try:
-            write(added, batch_id)
-            ledger.record(fresh, batch_id)
-        finally:
-            added.unpersist()
-            fresh.unpersist()
+        with ledger.taking(events.select(*MESSAGE_KEY, entries), batch_id) as fresh:
+            with stored_meanwhile(C.combined_counts(fresh), f"{ledger.table.root}/added") as added:
+                write(added, batch_id)
         if compact_every and batch_id % compact_every == 0:
             for table in (ledger.table, *tables):
                 table.compact(before=batch_id)

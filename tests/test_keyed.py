@@ -125,3 +125,17 @@ def test_a_read_of_large_tables_is_spread_over_more_tasks(spark, scratch):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_messages_taken_up_are_recorded_unless_that_fails(spark, scratch):
+    ledger = MessageLedger(spark, f"{scratch}/ledger")
+    messages = spark.range(5).select(F.lit("votes").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"))
+    with pytest.raises(ValueError), ledger.taking(messages, 0):
+        raise ValueError
+    assert ledger.ranges().count() == 0
+    with ledger.taking(messages.union(messages), 0) as fresh:
+        assert fresh.count() == 5
+    with ledger.taking(messages, 1) as fresh:
+        assert fresh.count() == 0
+    assert [(r["first"], r["last"]) for r in ledger.ranges().collect()] == [(0, 4)]
+    assert os.listdir(f"{scratch}/ledger/taking") == []

@@ -3,6 +3,7 @@
 import os
 
 import bruteforce as B
+import pytest
 from streams import land_in_files
 from scrutin.plans import report
 from scrutin.plans.common import candidate_dimension, commune_dimension
@@ -52,3 +53,14 @@ def test_live_report_totals(spark, sf_small):
     # Per-minute counts leave out valid votes without a commune code.
     located = [o for _, o, _ in B.valid_votes(recs, cands) if B.as_text(o.get("city_code")) is not None]
     assert rows[("total_valid_votes", "total")] == len(located)
+
+
+@pytest.mark.parametrize("job", [report.live_election_report])
+def test_counted_batches_are_not_cached(spark, sf_small, monkeypatch, job):
+    """A cached batch is read back whole by one task for each of its partitions."""
+
+    def persist(self, *level):
+        raise AssertionError(f"cached {self.columns}")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", persist)
+    assert job(spark, sf_small).count() > 0
