@@ -239,16 +239,12 @@ def replay_rejected_votes(spark: SparkSession, data_dir: str, candidate_id: str
     rejected = outcomes.where(F.col("error_reason") == Q.UNKNOWN_CANDIDATE).select(*MESSAGE_KEY)
     records = vote_records(spark, data_dir).join(rejected, MESSAGE_KEY, "left_semi")
     votes = Q.valid_events(Q.classify_messages(records, bounded_broadcast(registered)))
-    fresh = ledger.fresh(votes.select(*MESSAGE_KEY, "timestamp", "event_time", "city_code", "candidate_id"), batch_id).persist()
-    try:
+    with ledger.taking(votes.select(*MESSAGE_KEY, "timestamp", "event_time", "city_code", "candidate_id"), batch_id) as fresh:
         added = KeyedTable(spark, f"{run.root}/added", MINUTE_COUNT_SCHEMA, ["city_code", "candidate_id", "window_start"])
         added.write_batch(C.votes_by_city_minute(fresh), batch_id)
         now = added.versions().where(F.col("batch_id") == batch_id).select(*added.columns)
         for table in serving:
             table.write_batch(_serving_rows(now), batch_id)
-        ledger.record(fresh, batch_id)
-    finally:
-        fresh.unpersist()
     return now
 
 

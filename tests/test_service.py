@@ -5,7 +5,7 @@ import os
 import bruteforce as B
 import pytest
 from streams import land_in_files
-from scrutin.plans import report
+from scrutin.plans import counting, report
 from scrutin.plans.common import candidate_dimension, commune_dimension
 from scrutin.sources.records import stream_records
 from scrutin.streaming.service import start_election_night
@@ -55,7 +55,7 @@ def test_live_report_totals(spark, sf_small):
     assert rows[("total_valid_votes", "total")] == len(located)
 
 
-@pytest.mark.parametrize("job", [report.live_election_report])
+@pytest.mark.parametrize("job", [report.live_election_report, counting.replay_rejected_votes])
 def test_counted_batches_are_not_cached(spark, sf_small, monkeypatch, job):
     """A cached batch is read back whole by one task for each of its partitions."""
 
