@@ -123,6 +123,20 @@ def test_states_take_little_more_memory_than_their_text():
     assert sorted(sent["phrase"].to_pylist()) == sorted(" ".join(texts).split()) and set(sent["n"].to_pylist()) == {1}
 
 
+def test_a_word_is_sent_in_one_pair_and_one_passage():
+    draw = random.Random(6)
+    texts = [" ".join(draw.choices([f"word{i}" for i in range(50)], k=4000)) for _ in range(5)]
+    (words,) = phrases.read_words(iter([pa.RecordBatch.from_pydict({"lang": ["en"] * 5, "text": texts})]))
+    codes = np.unique(words.codes)
+    passages = phrases._passages(words, phrases.Vocabulary(codes, np.arange(1, len(codes) + 1, dtype=np.uint32)))
+    sent = phrases._by_range(passages, 7)
+    assert len(set(sent["range"].to_pylist())) == sent.num_rows <= 7
+    *found, n = np.concatenate([phrases._unpacked(part.as_py(), phrases.LONGEST + 1) for part in sent["passages"]], axis=1)
+    # All phrases of up to five words are frequent here: about 100,000 occurrences.
+    assert len(n) <= 2 * len(words.codes)
+    assert n[found[2] == 0].sum() == 5 * 3999 and n[found[2] > 0].sum() == 5 * 3998
+
+
 def test_scores_beyond_64_bits(spark, monkeypatch):
     big = 3 * 10**12
     states = [("en", "", 0, 10 * big), ("en", "a", 1, big), ("en", "b", 1, big + 1), ("en", "a b", 2, big - 1)]
